@@ -275,3 +275,19 @@ WITH c AS (SELECT sample_id, [cpu_pct, mem_pct, iowait_pct, net_mbps, load_1m] A
            FROM host_metrics WHERE {_COMPLETE})
 SELECT sample_id, CASE WHEN l1 = 0 THEN f ELSE [x / l1 FOR x IN f] END AS normalized FROM c
 """
+
+
+# Feature files ------------------------------------------------------------------------
+
+def labeled_points_table(spark: SparkSession, path: str) -> DataFrame:
+    """``label,f1 f2 ...`` lines as (label, features array<double>)."""
+    from fleetops.sources.files import read_labeled_points
+
+    return read_labeled_points(spark, path)
+
+
+def libsvm_table(spark: SparkSession, path: str, num_features: int = len(FEATURES)) -> DataFrame:
+    """LIBSVM lines as (label, dense features array<double>); omitted entries are 0."""
+    from fleetops.sources.files import read_libsvm
+
+    return read_libsvm(spark, path, num_features).select("label", as_array("features").alias("features"))
