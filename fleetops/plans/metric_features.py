@@ -107,10 +107,14 @@ def binarize_iowait(spark: SparkSession, sf_dir: str, threshold: float = 0.5) ->
     return binarizer.transform(host_metrics(spark, sf_dir)).select("sample_id", "flag")
 
 
-def fit_label_indexer(df: DataFrame, col: str, out: str) -> StringIndexerModel:
-    """Codes by descending frequency, ties by value; null and unseen values get the label count."""
+def fit_label_indexer(df: DataFrame, col: str, out: str, keep_invalid: bool = True) -> StringIndexerModel:
+    """Codes by descending frequency, ties by value.
+
+    With ``keep_invalid`` null and unseen values get the label count as code
+    (and the code space has one extra slot); without it they are an error.
+    """
     return StringIndexer(inputCol=col, outputCol=out, stringOrderType="frequencyDesc",
-                         handleInvalid="keep").fit(df)
+                         handleInvalid="keep" if keep_invalid else "error").fit(df)
 
 
 def index_os(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,7 +143,7 @@ def restore_os(spark: SparkSession, sf_dir: str) -> DataFrame:
 def one_hot_os(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-hot operating system vectors with the last category dropped (all zeros)."""
     metrics = host_metrics(spark, sf_dir).where(F.col("os").isNotNull())
-    coded = fit_label_indexer(metrics, "os", "os_index").transform(metrics)
+    coded = fit_label_indexer(metrics, "os", "os_index", keep_invalid=False).transform(metrics)
     encoder = OneHotEncoder(inputCol="os_index", outputCol="os_onehot", dropLast=True).fit(coded)
     return encoder.transform(coded).select("sample_id", as_array("os_onehot").alias("os_vec"))
 
@@ -195,7 +199,7 @@ def assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame
 
 # Reference SQL (DuckDB dialect) -----------------------------------------------------
 
-_COMPLETE = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in FEATURES)
+_COMPLETE = " AND ".join(f"{c} IS NOT NULL AND CAST({c} AS VARCHAR) <> 'nan'" for c in FEATURES)
 
 METRIC_FEATURE_TABLE_SQL = f"""
 SELECT sample_id, [cpu_pct, mem_pct, iowait_pct, net_mbps, load_1m] AS features, latency_ms AS label
@@ -221,17 +225,17 @@ FROM host_metrics
 
 IMPUTE_METRICS_SQL = """
 WITH m AS (
-  SELECT quantile_disc(cpu_pct, 0.5) FILTER (WHERE cpu_pct IS NOT NULL AND NOT isnan(cpu_pct)) AS cpu_med,
-         quantile_disc(mem_pct, 0.5) FILTER (WHERE mem_pct IS NOT NULL AND NOT isnan(mem_pct)) AS mem_med
+  SELECT quantile_disc(cpu_pct, 0.5) FILTER (WHERE cpu_pct IS NOT NULL AND CAST(cpu_pct AS VARCHAR) <> 'nan') AS cpu_med,
+         quantile_disc(mem_pct, 0.5) FILTER (WHERE mem_pct IS NOT NULL AND CAST(mem_pct AS VARCHAR) <> 'nan') AS mem_med
   FROM host_metrics)
 SELECT sample_id,
-       CASE WHEN cpu_pct IS NULL OR isnan(cpu_pct) THEN cpu_med ELSE cpu_pct END AS cpu_pct,
-       CASE WHEN mem_pct IS NULL OR isnan(mem_pct) THEN mem_med ELSE mem_pct END AS mem_pct
+       CASE WHEN cpu_pct IS NULL OR CAST(cpu_pct AS VARCHAR) = 'nan' THEN cpu_med ELSE cpu_pct END AS cpu_pct,
+       CASE WHEN mem_pct IS NULL OR CAST(mem_pct AS VARCHAR) = 'nan' THEN mem_med ELSE mem_pct END AS mem_pct
 FROM host_metrics, m
 """
 
 BINARIZE_IOWAIT_SQL = """
-SELECT sample_id, CASE WHEN NOT isnan(iowait_pct) AND iowait_pct > 0.5 THEN 1.0 ELSE 0.0 END AS flag
+SELECT sample_id, CASE WHEN CAST(iowait_pct AS VARCHAR) <> 'nan' AND iowait_pct > 0.5 THEN 1.0 ELSE 0.0 END AS flag
 FROM host_metrics
 """
 
