@@ -75,7 +75,8 @@ class SeriesFit(StatefulProcessor):
         batch = pd.concat(list(rows), ignore_index=True)
         # Within the batch, keep the winner per collection time first.
         batch = batch.sort_values(["ct_us", "loaded_us", "reading_id"]).drop_duplicates("ct_us", keep="last")
-        if self.sums.exists():
+        known = self.sums.exists()
+        if known:
             x0, y0, n, sx, sy, sxx, sxy, syy = self.sums.get()
         else:
             first = batch.iloc[0]
@@ -85,8 +86,10 @@ class SeriesFit(StatefulProcessor):
                                          batch["x"], batch["y"]):
             ct, loaded, rid, x, y = int(ct), int(loaded), int(rid), int(x), float(y)
             dx = float(x - x0)
-            if self.points.containsKey((ct,)):
-                old_loaded, old_rid, old_y = self.points.getValue((ct,))
+            # A series seen for the first time has no stored points to look up.
+            old = self.points.getValue((ct,)) if known else None
+            if old is not None:
+                old_loaded, old_rid, old_y = old
                 if (loaded, rid) <= (old_loaded, old_rid):
                     continue
                 ody = old_y - y0
