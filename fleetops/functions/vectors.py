@@ -37,9 +37,7 @@ def dense_from_sparse(size: Column, indices: Column, values: Column) -> Column:
     """Rebuild the dense array of length ``size`` from (indices, values); other slots are 0."""
     return F.transform(
         F.sequence(F.lit(0), size - 1),
-        lambda j: F.coalesce(
-            F.element_at(values, F.greatest(F.array_position(indices, j).cast("int"), F.lit(1)))
-            * F.when(F.array_contains(indices, j), F.lit(1.0)),
-            F.lit(0.0),
-        ),
+        lambda j: F.when(F.array_contains(indices, j),
+                         F.element_at(values, F.array_position(indices, j).cast("int")))
+        .otherwise(F.lit(0.0)),
     )
