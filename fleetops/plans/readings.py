@@ -172,22 +172,30 @@ def ingest_readings(spark: SparkSession, source: DataFrame, target: str, quarant
 
     Idempotent: readings already present in the target or the quarantine are
     skipped (a left anti join on the reading id; for the target it also keys
-    on ``day`` so only the days in this load are scanned).  Each append is
-    one committed Spark job, so a stopped run leaves nothing half-written and
-    rerunning it resumes where it stopped.
+    on ``day`` so only the days in this load are scanned).  The validated
+    rows are computed once (one scan, one shuffle on the reading id) and kept
+    for the two appends.  Before the day-partitioned write the rows are
+    rebalanced by day, so AQE cuts each day into files of the advisory size
+    (a busy day becomes several files, quiet days are combined) instead of
+    every task writing a small file for every day.  Each append is one
+    committed job, so a stopped run leaves nothing half-written and rerunning
+    it resumes where it stopped.
     """
-    tagged = one_per_reading(source).withColumn("reason", rejection_reason())
-    good = tagged.where(F.col("reason").isNull()).drop("reason").withColumn(
-        "day", utc_day("collectiontime"))
-    bad = tagged.where(F.col("reason").isNotNull())
-    if path_exists(spark, target):
-        loaded = spark.read.parquet(target).select("day", "reading_id")
-        good = good.join(loaded, on=["day", "reading_id"], how="left_anti")
-    if path_exists(spark, quarantine):
-        held = spark.read.parquet(quarantine).select("reading_id")
-        bad = bad.join(held, on="reading_id", how="left_anti")
-    good.write.mode("append").partitionBy("day").parquet(target)
-    bad.write.mode("append").parquet(quarantine)
+    tagged = one_per_reading(source).withColumn("reason", rejection_reason()).withColumn(
+        "day", utc_day("collectiontime")).persist()
+    try:
+        good = tagged.where(F.col("reason").isNull()).drop("reason")
+        bad = tagged.where(F.col("reason").isNotNull()).drop("day")
+        if path_exists(spark, target):
+            loaded = spark.read.parquet(target).select("day", "reading_id")
+            good = good.join(loaded, on=["day", "reading_id"], how="left_anti")
+        if path_exists(spark, quarantine):
+            held = spark.read.parquet(quarantine).select("reading_id")
+            bad = bad.join(held, on="reading_id", how="left_anti")
+        good.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(target)
+        bad.write.mode("append").parquet(quarantine)
+    finally:
+        tagged.unpersist()
 
 
 def readings_ingest(spark: SparkSession, sf_dir: str, target: str | None = None,
@@ -236,7 +244,7 @@ def merge_batches(spark: SparkSession, batches: DataFrame, batch_ids: list[str],
                 *READING_COLUMNS, "ct_day")
             rows = rows.select(*READING_COLUMNS, "ct_day").unionByName(current)
         merged = _winners(rows).checkpoint()
-        (merged.write.mode("overwrite")
+        (merged.hint("rebalance", "ct_day").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("ct_day")
          .parquet(target))
