@@ -4,9 +4,9 @@
 arrive, late rows and corrections included.  Per series it keeps, in the
 state store (RocksDB, checkpointed with the query):
 
-* a map from collection time to the winning reading (load time, reading id,
-  value), so a correction or a repeat arriving any number of batches later
-  is recognised, and
+* the winning reading (load time, reading id, value) of every collection
+  time, grouped by collection day, so a correction or a repeat arriving any
+  number of batches later is recognised, and
 * the running sums of the least-squares fit (count, sums of x, y, x², xy, y²
   about the series' first point), so a batch costs O(rows in the batch)
   whatever the length of the history.
@@ -22,6 +22,7 @@ import math
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -63,56 +64,93 @@ def forecast_from_sums(n: int, x0: int, y0: float, sx: float, sy: float, sxx: fl
     return n, slope * MS_PER_DAY, r2, rmse, trend, exhaustion
 
 
+US_PER_DAY = 86_400_000_000
+# Points of a series are stored in spans of this many collection days: one
+# state read and write per span a batch touches.
+SPAN_DAYS = 7
+SERIES_BUCKETS = 256
+
+
 class SeriesFit(StatefulProcessor):
-    """Per-series state: winning point per collection time and the fit's running sums."""
+    """Per-series fit state, for the series of one hash bucket.
+
+    Grouping by a bucket of the series key (not by the series itself) pays
+    the per-group cost of the Python state API once per bucket and micro-batch.
+    For each series the state holds the running sums of the fit (map entry
+    keyed by series) and the winning point of every collection time (map
+    entries keyed by series and a span of ``SPAN_DAYS`` collection days, each
+    holding that span's points as arrays).  A micro-batch reads and writes one
+    entry per series and span it touches; late rows and corrections arrive
+    within days of collection, so one or two spans are touched per batch.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.points = handle.getMapState("points", "ct_us long", "loaded_us long, reading_id long, y double")
-        self.sums = handle.getValueState(
-            "sums", "x0 long, y0 double, n long, sx double, sy double, sxx double, sxy double, syy double")
+        self.days = handle.getMapState(
+            "days", "ci_code string, disk_logic_name string, day long",
+            "cts array<long>, loaded array<long>, rids array<long>, ys array<double>")
+        self.sums = handle.getMapState(
+            "sums", "ci_code string, disk_logic_name string",
+            "x0 long, y0 double, n long, sx double, sy double, sxx double, sxy double, syy double")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True)
-        # Within the batch, keep the winner per collection time first.
-        batch = batch.sort_values(["ct_us", "loaded_us", "reading_id"]).drop_duplicates("ct_us", keep="last")
-        known = self.sums.exists()
+        # Keep the winner per (series, collection time) within the batch first.
+        batch = batch.sort_values(["ci_code", "disk_logic_name", "ct_us", "loaded_us", "reading_id"])
+        batch = batch.drop_duplicates(["ci_code", "disk_logic_name", "ct_us"], keep="last")
+        out = []
+        for (ci, disk), series in batch.groupby(["ci_code", "disk_logic_name"], sort=False):
+            out.append((ci, disk) + self._update(ci, disk, series))
+        yield pd.DataFrame(out, columns=FORECAST_COLUMNS)
+
+    def _update(self, ci: str, disk: str, series: pd.DataFrame) -> tuple:
+        stored_sums = self.sums.getValue((ci, disk))
+        known = stored_sums is not None
         if known:
-            x0, y0, n, sx, sy, sxx, sxy, syy = self.sums.get()
+            x0, y0, n, sx, sy, sxx, sxy, syy = stored_sums
         else:
-            first = batch.iloc[0]
-            x0, y0 = int(first["x"]), float(first["y"])
+            x0, y0 = int(series["x"].iloc[0]), float(series["y"].iloc[0])
             n, sx, sy, sxx, sxy, syy = 0, 0.0, 0.0, 0.0, 0.0, 0.0
-        for ct, loaded, rid, x, y in zip(batch["ct_us"], batch["loaded_us"], batch["reading_id"],
-                                         batch["x"], batch["y"]):
-            ct, loaded, rid, x, y = int(ct), int(loaded), int(rid), int(x), float(y)
-            dx = float(x - x0)
-            # A series seen for the first time has no stored points to look up.
-            old = self.points.getValue((ct,)) if known else None
-            if old is not None:
-                old_loaded, old_rid, old_y = old
-                if (loaded, rid) <= (old_loaded, old_rid):
-                    continue
-                ody = old_y - y0
-                n, sx, sy = n - 1, sx - dx, sy - ody
-                sxx, sxy, syy = sxx - dx * dx, sxy - dx * ody, syy - ody * ody
-            dy = y - y0
-            n, sx, sy = n + 1, sx + dx, sy + dy
-            sxx, sxy, syy = sxx + dx * dx, sxy + dx * dy, syy + dy * dy
-            self.points.updateValue((ct,), (loaded, rid, y))
-        self.sums.update((x0, y0, n, sx, sy, sxx, sxy, syy))
-        fit = forecast_from_sums(n, x0, y0, sx, sy, sxx, sxy, syy)
-        yield pd.DataFrame([{
-            "ci_code": key[0], "disk_logic_name": key[1], "n_points": fit[0], "slope_per_day": fit[1],
-            "r2": fit[2], "rmse": fit[3], "trend": fit[4], "exhaustion_ms": fit[5],
-        }])
+        ct_all = series["ct_us"].to_numpy()
+        day_all = ct_all // (US_PER_DAY * SPAN_DAYS)
+        cols = (ct_all, series["loaded_us"].to_numpy(), series["reading_id"].to_numpy(),
+                series["x"].to_numpy(), series["y"].to_numpy())
+        for day in np.unique(day_all):
+            sel = day_all == day
+            stored = self.days.getValue((ci, disk, int(day))) if known else None
+            points = {} if stored is None else {
+                int(c): (int(lo), int(r), float(v)) for c, lo, r, v in zip(*stored)}
+            keep_x, keep_y = [], []
+            for ct, loaded, rid, x, y in zip(*(c[sel] for c in cols)):
+                ct, loaded, rid = int(ct), int(loaded), int(rid)
+                old = points.get(ct)
+                if old is not None:
+                    if (loaded, rid) <= old[:2]:
+                        continue
+                    dx, ody = float(int(x) - x0), old[2] - y0
+                    n, sx, sy = n - 1, sx - dx, sy - ody
+                    sxx, sxy, syy = sxx - dx * dx, sxy - dx * ody, syy - ody * ody
+                points[ct] = (loaded, rid, float(y))
+                keep_x.append(int(x) - x0)
+                keep_y.append(float(y) - y0)
+            if keep_x:
+                dx, dy = np.array(keep_x, dtype=float), np.array(keep_y, dtype=float)
+                n += len(keep_x)
+                sx, sy = sx + float(dx.sum()), sy + float(dy.sum())
+                sxx, sxy, syy = sxx + float(dx @ dx), sxy + float(dx @ dy), syy + float(dy @ dy)
+                cts = sorted(points)
+                self.days.updateValue((ci, disk, int(day)), (
+                    cts, [points[c][0] for c in cts], [points[c][1] for c in cts], [points[c][2] for c in cts]))
+        self.sums.updateValue((ci, disk), (x0, y0, n, sx, sy, sxx, sxy, syy))
+        return forecast_from_sums(n, x0, y0, sx, sy, sxx, sxy, syy)
 
     def close(self) -> None:
         pass
 
 
-def fit_inputs(readings: DataFrame) -> DataFrame:
-    """Timed readings reduced to what the per-series state needs."""
+def fit_inputs(readings: DataFrame, buckets: int = SERIES_BUCKETS) -> DataFrame:
+    """Timed readings reduced to what the per-series state needs, with the series' bucket."""
     return readings.where(F.col("collectiontime").isNotNull()).select(
+        F.pmod(F.xxhash64(*SERIES_KEY), F.lit(buckets)).alias("bucket"),
         *SERIES_KEY,
         F.unix_micros("collectiontime").alias("ct_us"),
         F.unix_micros("loaded_at").alias("loaded_us"),
@@ -133,7 +171,7 @@ def latest_forecast(spark: SparkSession, out: str) -> DataFrame:
 def forecast_stream(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Run the streaming forecast over everything available and return the forecast table."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    updates = fit_inputs(readings).groupBy(*SERIES_KEY).transformWithStateInPandas(
+    updates = fit_inputs(readings).groupBy("bucket").transformWithStateInPandas(
         SeriesFit(), FORECAST_SCHEMA, "Update", "None")
     run_available(updates, checkpoint, output_mode="update",
                   each_batch=lambda batch, batch_id: write_batch(batch, out, batch_id))

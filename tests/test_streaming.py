@@ -93,12 +93,16 @@ def test_streaming_forecast_matches_batch_with_late_corrections(spark, scratch):
           _reading(6, "d", 30, None, 301),         # missing value counts as 0
           _reading(7, "e", 0, 7, 302),             # correction of the only point of e
           _reading(8, "f", 5, 1, 303)]
-    b2 = [_reading(9, "d", 10, 60, 200)]           # older load than the correction: ignored
-    for i, rows in enumerate([b0, b1, b2]):
+    b2 = [_reading(9, "d", 10, 60, 200),           # older load than the correction: ignored
+          _reading(10, "g", 0, 50, 1), _reading(11, "g", 60 * 24 * 8, 40, 60 * 24 * 8),
+          _reading(12, "g", 60 * 24 * 20, 30, 60 * 24 * 20)]
+    b3 = [_reading(13, "g", 60 * 24 * 8, 45, 60 * 24 * 30),   # correction in an older span
+          _reading(14, "g", 60 * 24 * 15, 35, 60 * 24 * 30)]
+    for i, rows in enumerate([b0, b1, b2, b3]):
         _drop(spark, rows, DISK_READINGS, src, f"b{i}")
     out, ck = f"{scratch}/out", f"{scratch}/ck"
     streamed = sreadings.forecast_stream(spark, folder_stream(spark, src, "disk_readings", 1), out, ck)
-    batch = forecast_exhaustion(spark.createDataFrame(b0 + b1 + b2, DISK_READINGS))
+    batch = forecast_exhaustion(spark.createDataFrame(b0 + b1 + b2 + b3, DISK_READINGS))
     got = {(r.ci_code, r.disk_logic_name): r for r in streamed.collect()}
     want = {(r.ci_code, r.disk_logic_name): r for r in batch.collect()}
     assert got.keys() == want.keys()
