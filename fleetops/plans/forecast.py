@@ -258,6 +258,53 @@ def late_readings_report(spark: SparkSession, sf_dir: str, allowed_seconds: int
                  (F.max("_delay_us") / F.lit(1e6)).alias("max_delay_s")))
 
 
+def host_exhaustion_summary(spark: SparkSession, sf_dir: str,
+                            as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per host: its disks, how many are losing space, and the earliest zero crossing ahead.
+
+    For on-call triage: ``first_exhaustion_ms`` is the soonest forecast
+    exhaustion at or after ``as_of`` among the host's depleting disks (null
+    when none is due), with the host's name and data centre from the inventory.
+    """
+    now = F.lit(_as_of_ms(as_of)).cast("double")
+    forecast = forecast_exhaustion(_readings(spark, sf_dir))
+    depleting = F.col("trend") == "depleting"
+    per_host = forecast.groupBy("ci_code").agg(
+        F.count(F.lit(1)).alias("disks"),
+        F.count(F.when(depleting, 1)).alias("depleting"),
+        F.min(F.when(depleting & (F.col("exhaustion_ms") >= now), F.col("exhaustion_ms"))).alias(
+            "first_exhaustion_ms"))
+    hosts = host_datacenters(read_table(spark, sf_dir, "hosts"))
+    return per_host.join(hosts, on="ci_code", how="left").select(
+        "ci_code", "hostname", "datacenter", "disks", "depleting", "first_exhaustion_ms")
+
+
+BACKTEST_CUTOFF = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+
+
+def forecast_backtest(spark: SparkSession, sf_dir: str, cutoff: dt.datetime = BACKTEST_CUTOFF) -> DataFrame:
+    """How well lines fitted before ``cutoff`` predict each disk's readings after it.
+
+    Each series is fitted on its counted readings before the cut-off; every
+    later reading is scored against that line.  One row per series with a
+    fitted line and at least one later reading: training and test counts,
+    mean absolute error, root mean squared error and mean error (bias,
+    actual minus predicted).  The per-series lines meet the later readings
+    in a join AQE plans from their runtime size.
+    """
+    history = counted_history(_readings(spark, sf_dir), columns=["disk_space"])
+    points = fit_points(history)
+    before = F.col("collectiontime") < F.lit(cutoff)
+    lines = fit_trends(points.where(before), SERIES_KEY).where(F.col("slope").isNotNull()).select(
+        *SERIES_KEY, F.col("n_points").alias("n_train"), "slope", "intercept")
+    err = F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x"))
+    return (points.where(~before).join(lines, on=SERIES_KEY, how="inner")
+            .groupBy(*SERIES_KEY)
+            .agg(F.first("n_train").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
+                 F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
+                 F.avg(err).alias("bias")))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over views
 # named like the tables.  The tests run each one and compare it with the job.
 
@@ -414,3 +461,40 @@ SELECT ci_code, count(*) AS n_rows,
        max(epoch_us(loaded_at) - epoch_us(collectiontime)) / 1e6 AS max_delay_s
 FROM r GROUP BY ci_code
 """
+
+HOST_EXHAUSTION_SUMMARY_SQL = "WITH " + COUNTED_HISTORY_SQL + """
+SELECT f.ci_code, h.hostname, h.datacenter, count(*) AS disks,
+       count(*) FILTER (WHERE f.trend = 'depleting') AS depleting,
+       min(f.exhaustion_ms) FILTER (WHERE f.trend = 'depleting'
+           AND f.exhaustion_ms >= CAST(epoch_ms(TIMESTAMP '2026-04-01 00:00:00') AS DOUBLE)) AS first_exhaustion_ms
+FROM forecast f LEFT JOIN hosts h USING (ci_code)
+GROUP BY f.ci_code, h.hostname, h.datacenter
+"""
+
+FORECAST_BACKTEST_SQL = """
+WITH history AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY ci_code, disk_logic_name, collectiontime
+      ORDER BY loaded_at DESC, reading_id DESC) AS rn
+    FROM disk_readings WHERE collectiontime IS NOT NULL) WHERE rn = 1
+),
+points AS (
+  SELECT ci_code, disk_logic_name, collectiontime,
+         CAST(floor(epoch(collectiontime)) AS BIGINT) * 1000 AS x,
+         coalesce(CAST(disk_space AS DOUBLE), 0.0) AS y
+  FROM history
+),
+lines AS (
+  SELECT ci_code, disk_logic_name, count(*) AS n_train, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept
+  FROM points WHERE collectiontime < TIMESTAMPTZ '2026-03-01 00:00:00+00'
+  GROUP BY ci_code, disk_logic_name HAVING regr_sxx(y, x) > 0
+)
+SELECT p.ci_code, p.disk_logic_name, any_value(l.n_train) AS n_train, count(*) AS n_test,
+       avg(abs(p.y - (l.intercept + l.slope * p.x))) AS mae,
+       sqrt(avg((p.y - (l.intercept + l.slope * p.x)) ^ 2)) AS rmse,
+       avg(p.y - (l.intercept + l.slope * p.x)) AS bias
+FROM points p JOIN lines l USING (ci_code, disk_logic_name)
+WHERE p.collectiontime >= TIMESTAMPTZ '2026-03-01 00:00:00+00'
+GROUP BY p.ci_code, p.disk_logic_name
+"""

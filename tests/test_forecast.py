@@ -81,7 +81,7 @@ def test_exhaustion_text_rounding_and_range(spark):
     "disk_exhaustion_forecast", "disk_trend_fit", "disk_trend_quality", "disk_trend_residuals",
     "single_disk_forecast", "disk_space_at_offset", "fleet_capacity_report", "disks_at_risk_top",
     "daily_disk_summary", "reading_points", "shift_reading_days", "collect_disk_series",
-    "latest_free_space", "late_readings_report",
+    "latest_free_space", "late_readings_report", "host_exhaustion_summary", "forecast_backtest",
 ])
 def test_against_reference_sql(spark, sf_dir, name):
     df = getattr(fc, name)(spark, sf_dir)
