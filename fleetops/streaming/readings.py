@@ -195,7 +195,9 @@ def low_space_alerts(spark: SparkSession, readings: DataFrame, out: str, checkpo
 
     Repeated deliveries of a reading are dropped with state bounded by the
     watermark on load time; each micro-batch's alerts go to their own batch
-    folder (replays overwrite), and to the topic when a broker is given.
+    folder (replays overwrite) and are published keyed by ci_code: to the
+    topic when a broker is given, otherwise to a per-batch topic log under
+    ``out``/topic.
     """
     per = F.col("disk_space_per")
     alerts = (readings.where(F.col("collectiontime").isNotNull() & (per >= 0) & (per < threshold))
@@ -204,11 +206,17 @@ def low_space_alerts(spark: SparkSession, readings: DataFrame, out: str, checkpo
               .select("reading_id", "ci_code", "disk_logic_name", "collectiontime", "disk_space_per"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/alerts", batch_id)
-        if bootstrap_servers:
-            (batch.select(F.col("ci_code").alias("key"), F.to_json(F.struct("*")).alias("value"))
-             .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-             .option("topic", topic).save())
+        batch.persist()
+        try:
+            write_batch(batch, f"{out}/alerts", batch_id)
+            records = batch.select(F.col("ci_code").alias("key"), F.to_json(F.struct("*")).alias("value"))
+            if bootstrap_servers:
+                (records.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+                 .option("topic", topic).save())
+            else:
+                write_batch(records.withColumn("topic", F.lit(topic)), f"{out}/topic", batch_id)
+        finally:
+            batch.unpersist()
 
     run_available(alerts, checkpoint, each_batch=each)
     rows = read_batches(spark, f"{out}/alerts",

@@ -11,7 +11,7 @@ minima and maxima, ordered pieces), and readers merge the partials.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetops.plans.forecast import host_datacenters
@@ -122,7 +122,9 @@ def tee_log(spark: SparkSession, records: DataFrame, log_out: str, counts_out: s
             batch.unpersist()
 
     run_available(unique_records(records), checkpoint, each_batch=each)
-    return read_batches(spark, log_out).select("batch_start", *RECORD_ID, "key", "value")
+    log_schema = ("batch_start timestamp, topic string, partition int, offset bigint, "
+                  "key string, value string")
+    return read_batches(spark, log_out, log_schema).select("batch_start", *RECORD_ID, "key", "value")
 
 
 def stream_tee_log(spark: SparkSession, sf_dir: str, out: str | None = None,
@@ -202,6 +204,28 @@ def mirror_topic_records(spark: SparkSession, sf_dir: str, topic: str = "message
     return spark.read.parquet(target).select("key", "value")
 
 
+def top_keys(records: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent non-null keys, each record counted once.
+
+    Records are de-duplicated on their identity, then counted per key with a
+    partial (map-side) aggregate whose per-task memory is bounded and spills;
+    ``orderBy().limit()`` keeps only ``n`` candidates per task.  The counts
+    are exact, so they meet any error bound asked of an estimate.
+    """
+    counted = (records.where(F.col("key").isNotNull()).select(*RECORD_ID, "key")
+               .dropDuplicates(RECORD_ID)
+               .groupBy("key").agg(F.count(F.lit(1)).alias("n_est")))
+    top = counted.orderBy(F.desc("n_est"), "key").limit(n)
+    ranked = top.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.desc("n_est"), "key")).cast("int"))
+    return ranked.select("rank", "key", "n_est")
+
+
+def top_message_keys_approx(spark: SparkSession, sf_dir: str, n: int = 10) -> DataFrame:
+    """The ten most frequent record keys of the message stream with their counts."""
+    return top_keys(read_table(spark, sf_dir, "messages"), n)
+
+
 # Reference SQL (DuckDB dialect) -----------------------------------------------------
 
 _UNIQUE = "(SELECT DISTINCT * FROM messages)"
@@ -239,3 +263,8 @@ FROM {_UNIQUE} m LEFT JOIN hosts h ON h.ci_code = m.key
 """
 
 MIRROR_TOPIC_RECORDS_SQL = f"SELECT key, value FROM {_UNIQUE}"
+
+TOP_MESSAGE_KEYS_APPROX_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, key) AS INTEGER) AS rank, key, count(*) AS n_est
+FROM {_UNIQUE} WHERE key IS NOT NULL GROUP BY key ORDER BY rank LIMIT 10
+"""

@@ -139,3 +139,17 @@ def test_document_stream_quarantines_and_dedupes(spark, scratch):
     assert sorted(r.doc_id for r in index.collect()) == ["a", "d"]
     quarantined = spark.read.parquet(f"{scratch}/o/quarantine").select("doc_id").collect()
     assert sorted(r.doc_id for r in quarantined) == ["b", "c"]
+
+
+def test_top_keys_against_reference_sql(spark, sf_dir):
+    from tests.oracle import check_against_sql
+
+    check_against_sql(srecords.top_message_keys_approx(spark, sf_dir),
+                      srecords.TOP_MESSAGE_KEYS_APPROX_SQL, sf_dir, ordered=True)
+
+
+def test_top_keys_counts_each_record_once(spark):
+    rows = [("t", 0, i, k, "v", T0) for i, k in enumerate("aabbbc")] + [("t", 0, 0, "a", "v", T0),
+                                                                        ("t", 0, 9, None, "v", T0)]
+    got = [tuple(r) for r in srecords.top_keys(spark.createDataFrame(rows, MESSAGES), 2).collect()]
+    assert got == [(1, "b", 3), (2, "a", 2)]
