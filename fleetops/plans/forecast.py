@@ -28,7 +28,7 @@ from fleetops.operators.history import (
 )
 from fleetops.operators.trends import fit_trends, fitted_values
 from fleetops.session import prepare_session, run_folder
-from fleetops.sources.files import write_parquet
+from fleetops.sources.versions import read_latest_version, write_version
 from fleetops.sources.tables import read_table
 
 # End of the disk history the jobs were built for: the default "now".
@@ -72,10 +72,14 @@ def host_datacenters(hosts: DataFrame) -> DataFrame:
 # Queries over a folder of tables ---------------------------------------------------
 
 def disk_exhaustion_forecast(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Fit every disk's trend, write the forecast table (replacing it) and return it."""
+    """Fit every disk's trend, write the forecast table and return it.
+
+    Each run writes a new version of the table at ``target``; readers of the
+    table (``read_latest_version``) see the newest, which replaces the previous run.
+    """
     target = target or run_folder(spark, "disk_exhaustion_forecast")
-    write_parquet(forecast_exhaustion(_readings(spark, sf_dir)), target, mode="overwrite")
-    return spark.read.parquet(target)
+    write_version(forecast_exhaustion(_readings(spark, sf_dir)), target)
+    return read_latest_version(spark, target)
 
 
 def disk_trend_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -165,8 +169,8 @@ def fleet_capacity_report(spark: SparkSession, sf_dir: str, as_of: dt.datetime =
         )
     )
     target = target or run_folder(spark, "fleet_capacity_report")
-    write_parquet(report, target, mode="overwrite")
-    return spark.read.parquet(target)
+    write_version(report, target)
+    return read_latest_version(spark, target)
 
 
 def disks_at_risk_top(spark: SparkSession, sf_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,

@@ -27,7 +27,7 @@ from fleetops.operators.models import (
 )
 from fleetops.plans.metric_features import FEATURES, host_metrics, with_feature_vector
 from fleetops.session import run_folder
-from fleetops.sources.files import write_parquet
+from fleetops.sources.versions import read_latest_version, write_version
 
 log = logging.getLogger("fleetops")
 
@@ -160,8 +160,8 @@ def score_incident_risk(spark: SparkSession, sf_dir: str, cutoff: dt.datetime =
         "sample_id", F.col("prediction").cast("int").alias("predicted"),
         as_array("probability")[1].alias("probability"))
     target = target or run_folder(spark, "incident_scores")
-    write_parquet(scores, target, mode="overwrite")
-    return spark.read.parquet(target)
+    write_version(scores, target)
+    return read_latest_version(spark, target)
 
 
 # Linear models -----------------------------------------------------------------

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetops.operators.models import regression_error, split_rows
 from fleetops.session import prepare_session, run_folder, shared_root
-from fleetops.sources.files import write_parquet
+from fleetops.sources.versions import read_latest_version, write_version
 from fleetops.sources.tables import read_table
 
 log = logging.getLogger("fleetops")
@@ -69,5 +69,5 @@ def dashboard_recommendations(spark: SparkSession, sf_dir: str, n: int = 5, seed
                         F.col("r.item").cast("bigint").alias("item_id"),
                         F.col("r.rating").cast("double").alias("score"))
     target = target or run_folder(spark, "dashboard_recommendations")
-    write_parquet(table, target, mode="overwrite")
-    return spark.read.parquet(target)
+    write_version(table, target)
+    return read_latest_version(spark, target)

@@ -20,6 +20,7 @@ from fleetops.sources.files import (
     query_file, read_merged, write_parquet, write_partitions,
 )
 from fleetops.sources.tables import DISK_READINGS, table_path
+from fleetops.sources.versions import GenerationTable
 
 READING_COLUMNS = [f.name for f in DISK_READINGS.fields]
 
@@ -228,31 +229,36 @@ def merge_batches(spark: SparkSession, batches: DataFrame, batch_ids: list[str],
     """Merge loads into the target keyed by (ci_code, disk_logic_name, collectiontime).
 
     The target is partitioned by the collection day, and a key lives in
-    exactly one day, so only the days the loads touch are read, merged and
-    overwritten (dynamic partition overwrite).  The merged rows are
-    checkpointed first, cutting the lineage to the partitions being replaced.
-    Keeping the latest ``loaded_at`` per key is associative and commutative,
-    so merging several pending batches in one pass equals merging them one by
-    one, and re-merging a batch changes nothing.  The merged batch ids are
-    recorded after the data is committed, so a restart resumes at the next one.
+    exactly one day, so only the days the loads touch are read and merged;
+    the merged days are written as a new generation of those partitions
+    (earlier generations stay, unread).  Keeping the latest ``loaded_at`` per
+    key is associative and commutative, so merging several pending batches in
+    one pass equals merging them one by one, and re-merging a batch changes
+    nothing.  The merged batch ids are recorded after the data, so a restart
+    resumes at the next batch.
     """
-    rows = timed_readings(batches).withColumn("ct_day", utc_day("collectiontime"))
-    days = [r["ct_day"] for r in rows.select("ct_day").distinct().collect()]
+    table = GenerationTable(target, "ct_day")
+    rows = timed_readings(batches).withColumn("ct_day", utc_day("collectiontime")).select(
+        *READING_COLUMNS, "ct_day")
+    days = [str(r["ct_day"]) for r in rows.select("ct_day").distinct().collect()]
+    current = table.read(spark, days) if days else None
+    if current is not None:
+        rows = rows.unionByName(current.select(*READING_COLUMNS, F.col("ct_day").cast("date")))
     if days:
-        if path_exists(spark, target):
-            current = spark.read.parquet(target).where(F.col("ct_day").isin(days)).select(
-                *READING_COLUMNS, "ct_day")
-            rows = rows.select(*READING_COLUMNS, "ct_day").unionByName(current)
-        merged = _winners(rows).checkpoint()
-        (merged.hint("rebalance", "ct_day").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ct_day")
-         .parquet(target))
+        table.replace(spark, _winners(rows))
     if batch_ids:
         spark.createDataFrame([(b,) for b in batch_ids], "batch string").coalesce(1).write.mode(
             "append").json(f"{target}/_merged_batches")
 
 
+def read_upserted(spark: SparkSession, target: str) -> DataFrame:
+    """The current rows of an upsert target."""
+    current = GenerationTable(target, "ct_day").read(spark)
+    if current is None:
+        return spark.createDataFrame([], DISK_READINGS)
+    return current.select(*READING_COLUMNS)
+
+
 def upsert_pending(spark: SparkSession, readings: DataFrame, target: str,
                    batch_col: F.Column | None = None) -> list[str]:
     """Merge every load batch (UTC day of ``loaded_at``) not yet recorded as merged."""
@@ -270,7 +276,7 @@ def readings_upsert(spark: SparkSession, sf_dir: str, target: str | None = None)
     """The current disk history after merging all load batches, one row per point key."""
     target = target or run_folder(spark, "readings_current")
     upsert_pending(spark, _readings(spark, sf_dir), target)
-    return spark.read.parquet(target).select(*READING_COLUMNS)
+    return read_upserted(spark, target)
 
 
 # Sketches --------------------------------------------------------------------------

@@ -195,7 +195,7 @@ def low_space_alerts(spark: SparkSession, readings: DataFrame, out: str, checkpo
 
     Repeated deliveries of a reading are dropped with state bounded by the
     watermark on load time; each micro-batch's alerts go to their own batch
-    folder (replays overwrite) and are published keyed by ci_code: to the
+    folder (a replayed batch writes nothing) and are published keyed by ci_code: to the
     topic when a broker is given, otherwise to a per-batch topic log under
     ``out``/topic.
     """

@@ -115,8 +115,8 @@ def test_upsert_order_and_restart(spark, scratch):
     at_once = f"{scratch}/b"
     merged = rd.upsert_pending(spark, all_rows, at_once)
     assert merged and rd.upsert_pending(spark, all_rows, at_once) == []
-    a = sorted(tuple(r) for r in spark.read.parquet(one_by_one).select(*rd.READING_COLUMNS).collect())
-    b = sorted(tuple(r) for r in spark.read.parquet(at_once).select(*rd.READING_COLUMNS).collect())
+    a = sorted(tuple(r) for r in rd.read_upserted(spark, one_by_one).collect())
+    b = sorted(tuple(r) for r in rd.read_upserted(spark, at_once).collect())
     assert a == b
     assert sorted(r[0] for r in b) == [3, 4, 7]
 
