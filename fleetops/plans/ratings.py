@@ -41,20 +41,26 @@ def dashboard_als_evaluate(spark: SparkSession, sf_dir: str, seed: int = 11) ->
     """Hold-out predictions of a rank-10 factorisation (60/40 keyed split by rating row).
 
     Logs train and test MSE and how many test ratings were dropped because
-    their user or item never occurs in training.
+    their user or item never occurs in training.  Test rows are scored with
+    NaN for an unseen user or item, so one aggregate yields the test error
+    and the dropped count; the returned rows are the scored ones.
     """
     shared_root(spark)  # ALS checkpoints its factor lineage into the shared folder
     ratings = _as_ids(_ratings(spark, sf_dir))
     train, test = split_rows(ratings, row_key(), 0.6, seed)
     model = als(seed=seed).fit(train)
-    scored = model.transform(test).select("user_id", "item_id", "rated_at", "rating",
-                                          F.col("prediction").cast("double").alias("prediction"))
-    train_err = regression_error(model.transform(train), "rating", "prediction").first()
-    test_err = regression_error(scored, "rating", "prediction").first()
-    dropped = test.count() - test_err["n"]
+    model.setColdStartStrategy("nan")
+    scored = model.transform(test).select(
+        "user_id", "item_id", "rated_at", "rating", F.col("prediction").cast("double").alias("prediction"))
+    seen = ~F.isnan("prediction")
+    test_err = scored.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(seen, 1)).alias("scored"),
+        F.avg(F.when(seen, F.pow(F.col("rating") - F.col("prediction"), 2))).alias("mse")).first()
+    train_err = regression_error(model.setColdStartStrategy("drop").transform(train), "rating", "prediction").first()
     log.info("ALS: train MSE %s, test MSE %s, test ratings dropped (unseen user/item) %d",
-             train_err["mse"], test_err["mse"], dropped)
-    return scored
+             train_err["mse"], test_err["mse"], test_err["n"] - test_err["scored"])
+    return scored.where(seen)
 
 
 def dashboard_recommendations(spark: SparkSession, sf_dir: str, n: int = 5, seed: int = 11,
