@@ -38,6 +38,22 @@ def split_rows(df: DataFrame, key: Column | str, train_weight: float, seed: int)
             sided.where(F.col("_side") == "test").drop("_side"))
 
 
+def join_predictions(actual: DataFrame, predicted: DataFrame, keys: list[str]) -> DataFrame:
+    """Pair actual rows with predictions made for their keys (inner equi-join).
+
+    Predictions are reduced to one per key first, so a key that occurs in
+    several actual rows never multiplies them: each actual row is scored once.
+    """
+    others = [c for c in predicted.columns if c not in keys]
+    one = predicted.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others])
+    return actual.join(one, on=keys, how="inner")
+
+
+def align_predictions(predicted: DataFrame, labels: DataFrame, row_id: str) -> DataFrame:
+    """Pair predictions with labels kept in a separate table by a shared row id."""
+    return predicted.join(labels, on=row_id, how="inner")
+
+
 def accuracy(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """One row: n, accuracy (share of exact matches) and test error (1 - accuracy)."""
     hit = (F.col(label) == F.col(prediction)).cast("double")

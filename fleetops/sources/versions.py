@@ -26,7 +26,8 @@ def new_version_id() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
-def _children(spark: SparkSession, root: str) -> list[str]:
+def child_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the sub-folders of ``root`` (none when it does not exist)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -44,7 +45,7 @@ def write_version(df: DataFrame, root: str) -> str:
 
 def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
     """The newest completely written version of the table at ``root``."""
-    names = sorted(n for n in _children(spark, root) if n.startswith("v="))
+    names = sorted(n for n in child_folders(spark, root) if n.startswith("v="))
     for name in reversed(names):
         folder = f"{root.rstrip('/')}/{name}"
         if path_exists(spark, f"{folder}/_SUCCESS"):

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from fleetops.functions.numeric import decimal_or_zero
 from fleetops.operators.history import SERIES_KEY
 from fleetops.plans.forecast import FORECAST_COLUMNS
-from fleetops.session import run_folder
+from fleetops.session import path_exists, run_folder
 from fleetops.streaming.runner import read_batches, run_available, table_stream, write_batch
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -168,10 +168,27 @@ def latest_forecast(spark: SparkSession, out: str) -> DataFrame:
     return rows.groupBy(*SERIES_KEY).agg(newest).select(*SERIES_KEY, *[f"r.{c}" for c in others])
 
 
+def bucket_count(spark: SparkSession, out: str) -> int:
+    """Number of series buckets of a streaming forecast, fixed at its first start.
+
+    Twice the session's shuffle partitions (at least ``SERIES_BUCKETS``), so
+    every state partition has work on a large cluster.  It is recorded under
+    ``out`` and reused on restarts: state is keyed by bucket, so the bucketing
+    must never change for an existing checkpoint.
+    """
+    record = f"{out}/_buckets"
+    if path_exists(spark, record):
+        return int(spark.read.json(record).first()["buckets"])
+    buckets = max(SERIES_BUCKETS, 2 * int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("error").json(record)
+    return buckets
+
+
 def forecast_stream(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Run the streaming forecast over everything available and return the forecast table."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    updates = fit_inputs(readings).groupBy("bucket").transformWithStateInPandas(
+    buckets = bucket_count(spark, out)
+    updates = fit_inputs(readings, buckets).groupBy("bucket").transformWithStateInPandas(
         SeriesFit(), FORECAST_SCHEMA, "Update", "None")
     run_available(updates, checkpoint, output_mode="update",
                   each_batch=lambda batch, batch_id: write_batch(batch, out, batch_id))

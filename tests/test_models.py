@@ -139,3 +139,17 @@ def test_als_holdout_rows_are_finite_and_seen(spark, sf_dir):
         assert len({x.item_id for x in items}) == len(items)
         scores = [x.score for x in sorted(items, key=lambda x: x.rank)]
         assert scores == sorted(scores, reverse=True)
+
+
+def test_join_predictions_scores_each_rating_once(spark):
+    from fleetops.operators.models import align_predictions, join_predictions
+
+    actual = spark.createDataFrame([(1, 10, 4.0), (1, 10, 5.0), (2, 20, 3.0), (3, 30, 1.0)],
+                                   "user int, item int, rating double")
+    predicted = spark.createDataFrame([(1, 10, 4.5), (2, 20, 2.5)], "user int, item int, prediction double")
+    got = sorted(tuple(r) for r in join_predictions(actual, predicted, ["user", "item"]).collect())
+    assert got == [(1, 10, 4.0, 4.5), (1, 10, 5.0, 4.5), (2, 20, 3.0, 2.5)]
+    labels = spark.createDataFrame([(0, 1.0), (1, 0.0)], "row_id long, label double")
+    preds = spark.createDataFrame([(0, 1.0), (1, 1.0)], "row_id long, prediction double")
+    assert sorted(tuple(r) for r in align_predictions(preds, labels, "row_id").collect()) == [
+        (0, 1.0, 1.0), (1, 1.0, 0.0)]
