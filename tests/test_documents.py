@@ -33,11 +33,13 @@ def test_canonical_sorts_by_key_not_pair(spark):
 
 
 def test_lenient_utf8(spark):
+    # Deliberately corrupted bytes, made up for the test.
     df = spark.createDataFrame([(bytearray(b"ok"),), (bytearray(b"a\xffb"),), (bytearray(b""),)], "b binary")
     assert [r[0] for r in df.select(utf8_text("b")).collect()] == ["ok", "a�b", ""]
 
 
 def test_json_fields(spark):
+    # Made-up document bodies, including a truncated one.
     bodies = ['{"host": "h", "cpu_status": "12.5"}', '{"host": 5, "cpu_status": 7}', '{"cpu_status": "n/a"}',
               "[1]", '{"cpu_status": null}', '{"cpu"']
     df = spark.createDataFrame([(b,) for b in bodies], "body string").withColumn("doc", json_object("body"))
@@ -69,7 +71,9 @@ def test_cells_against_python(spark, sf_dir):
     import pyarrow.parquet as pq
 
     t = pq.read_table(f"{sf_dir}/web_cells.parquet").to_pylist()
-    dec = lambda b: bytes(b).decode("utf-8", "replace")
+    def dec(b):
+        return bytes(b).decode("utf-8", "replace")
+
     flat = {(dec(r["row_key"]), dec(r["family"]), dec(r["qualifier"]), r["ts"], dec(r["value"])) for r in t}
     got = [tuple(r) for r in documents.flatten_web_cells(spark, sf_dir).collect()]
     assert len(got) == len(set(got)) and set(got) == flat

@@ -19,6 +19,7 @@ T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _row(rid, disk, hours, space, per, loaded_hours, host="h"):
+    """A disk reading made up for the test."""
     return (rid, host, disk, None if hours is None else T0 + dt.timedelta(hours=hours),
             None if space is None else Decimal(str(space)), None if per is None else Decimal(str(per)),
             T0 + dt.timedelta(hours=loaded_hours))

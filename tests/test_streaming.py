@@ -21,7 +21,10 @@ T0 = dt.datetime(2026, 3, 1, 8, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _drop(spark, rows, schema, folder, name):
-    """Write one file of rows into a landing folder: one file is one micro-batch."""
+    """Write one file of rows into a landing folder: one file is one micro-batch.
+
+    All stream rows in these tests are made up for the test.
+    """
     os.makedirs(folder, exist_ok=True)
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/.{name}")
     part = [f for f in os.listdir(f"{folder}/.{name}") if f.endswith(".parquet")][0]
@@ -69,7 +72,9 @@ def test_offsets_concat_and_ingest(spark, scratch):
           MESSAGES, src, "b0")
     _drop(spark, [("t", 0, 9, "k", "b", T0 + dt.timedelta(seconds=2)), ("t", 0, 7, "k", "a", T0)],
           MESSAGES, src, "b1")
-    stream = lambda: folder_stream(spark, src, "messages", 1)
+    def stream():
+        return folder_stream(spark, src, "messages", 1)
+
     ranges = srecords.offset_ranges(spark, stream(), f"{scratch}/r", f"{scratch}/rck").collect()
     assert sorted((r.partition, r.from_offset, r.until_offset) for r in ranges) == [(0, 7, 10), (1, 5, 6)]
     joined = srecords.concat_by_key(spark, stream(), f"{scratch}/c", f"{scratch}/cck").collect()
@@ -98,9 +103,13 @@ def test_streaming_forecast_matches_batch_with_late_corrections(spark, scratch):
           _reading(12, "g", 60 * 24 * 20, 30, 60 * 24 * 20)]
     b3 = [_reading(13, "g", 60 * 24 * 8, 45, 60 * 24 * 30),   # correction in an older span
           _reading(14, "g", 60 * 24 * 15, 35, 60 * 24 * 30)]
-    for i, rows in enumerate([b0, b1, b2, b3]):
-        _drop(spark, rows, DISK_READINGS, src, f"b{i}")
     out, ck = f"{scratch}/out", f"{scratch}/ck"
+    # Stop after two files, then resume once the later files have landed.
+    for i, rows in enumerate([b0, b1]):
+        _drop(spark, rows, DISK_READINGS, src, f"b{i}")
+    sreadings.forecast_stream(spark, folder_stream(spark, src, "disk_readings", 1), out, ck)
+    for i, rows in enumerate([b2, b3], start=2):
+        _drop(spark, rows, DISK_READINGS, src, f"b{i}")
     streamed = sreadings.forecast_stream(spark, folder_stream(spark, src, "disk_readings", 1), out, ck)
     batch = forecast_exhaustion(spark.createDataFrame(b0 + b1 + b2 + b3, DISK_READINGS))
     got = {(r.ci_code, r.disk_logic_name): r for r in streamed.collect()}

@@ -14,6 +14,7 @@ from tests.oracle import check_against_sql
 
 
 def _notes(spark, texts):
+    """Notes with the given texts; all note texts in this module are made up for the test."""
     return spark.createDataFrame(list(enumerate(texts)), "note_id long, text string")
 
 
