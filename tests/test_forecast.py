@@ -95,8 +95,9 @@ def test_single_disk_filter_reaches_scan(spark, sf_dir):
     assert "PushedFilters" in plan and "EqualTo(ci_code,ci-x)" in plan
 
 
-def test_exhaustion_text_matches_own_millis(spark, sf_dir):
-    rows = fc.exhaustion_time_text(spark, sf_dir).collect()
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_exhaustion_text_matches_own_millis(spark, request, folder):
+    rows = fc.exhaustion_time_text(spark, request.getfixturevalue(folder)).collect()
     assert rows
     for r in rows:
         ms = r["exhaustion_ms"]

@@ -41,7 +41,9 @@ def test_kmeans_six_points(spark):
     assert sum(sizes) == 6 and len(sizes) == 3
 
 
-def test_kmeans_laws(spark, sf_dir):
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_kmeans_laws(spark, request, folder):
+    sf_dir = request.getfixturevalue(folder)
     assigned = {r.sample_id: r.cluster for r in mm.kmeans_assign(spark, sf_dir).collect()}
     summary = {r.cluster: r for r in mm.kmeans_summary(spark, sf_dir).collect()}
     assert sum(r.size for r in summary.values()) == len(assigned)

@@ -72,7 +72,9 @@ def test_export_refuses_existing_target(spark, sf_dir, scratch):
     assert spark.read.parquet(target).count() == first
 
 
-def test_documents_parse_back(spark, sf_dir):
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_documents_parse_back(spark, request, folder):
+    sf_dir = request.getfixturevalue(folder)
     docs = {r.reading_id: json.loads(r.doc) for r in rd.readings_to_documents(spark, sf_dir).collect()}
     source = {r.reading_id: r for r in read_table(spark, sf_dir, "disk_readings").collect()}
     assert docs.keys() == source.keys()
