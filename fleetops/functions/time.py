@@ -51,8 +51,3 @@ def shift_days(ts: Column | str, days: int) -> Column:
 def utc_day(ts: Column | str) -> Column:
     """Calendar date of a timestamp in the (UTC) session zone."""
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
-
-
-def ten_second_start(ts: Column | str) -> Column:
-    """Start of the epoch-aligned 10-second interval holding ``ts``."""
-    return F.window(F.col(ts) if isinstance(ts, str) else ts, "10 seconds").start

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetops.functions.time import epoch_millis, utc_day
+from fleetops.functions.time import utc_day
 from fleetops.operators.history import POINT_KEY, one_per_reading, timed_readings
 from fleetops.plans.forecast import _readings, busiest_host, busiest_series
 from fleetops.session import path_exists, run_folder

@@ -117,3 +117,17 @@ def test_categorical_slots_rule(spark, sf_dir):
         assert [v for v, _ in sorted(pairs, key=lambda p: p[1])] == expected
     # Six data centres make slot 0 categorical; load_1m takes far more than ten values.
     assert 0 in by_slot and 2 not in by_slot
+
+
+def test_feature_table_and_assemble(spark):
+    from fleetops.sources.files import to_feature_table
+
+    df = spark.createDataFrame([(1, [1.0, 2.0], 3), (2, [0.0, -1.5], 0)], "id long, a array<double>, y int")
+    table = to_feature_table(df, "a", label="y")
+    assert table.columns == ["id", "label", "features"]
+    got = sorted((r.id, r.label, list(r.features.toArray())) for r in table.collect())
+    assert got == [(1, 3.0, [1.0, 2.0]), (2, 0.0, [0.0, -1.5])]
+    unlabelled = to_feature_table(df.drop("y"), "a")
+    assert unlabelled.columns == ["id", "features"]
+    assembled = mf.assemble(spark.createDataFrame([(1.0, 2.0)], "p double, q double"), ["p", "q"])
+    assert list(assembled.first().features.toArray()) == [1.0, 2.0]
