@@ -82,23 +82,48 @@ class GenerationTable:
         return {r["part"]: r["gen"] for r in rows}
 
     def read(self, spark: SparkSession, parts: list[str] | None = None) -> DataFrame | None:
-        """Rows of the current generations (of ``parts`` only, when given); None if empty."""
+        """Rows of the current generations (of ``parts`` only, when given); None if empty.
+
+        Each generation in use is read with one glob over its partitions and
+        filtered to the partitions for which it is current.
+        """
         current = self.current(spark)
         wanted = current if parts is None else {p: g for p, g in current.items() if p in set(parts)}
         if not wanted:
             return None
-        escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-        paths = [f"{self.data}/{self.part_col}={escape(p)}/gen={g}" for p, g in sorted(wanted.items())]
-        return spark.read.option("basePath", self.data).parquet(*paths).drop("gen")
+        by_gen: dict[str, list[str]] = {}
+        for part, gen in wanted.items():
+            by_gen.setdefault(gen, []).append(part)
+        frames = [
+            spark.read.option("basePath", self.data).parquet(f"{self.data}/{self.part_col}=*/gen={gen}")
+            .where(F.col(self.part_col).cast("string").isin(members)).drop("gen")
+            for gen, members in sorted(by_gen.items())
+        ]
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return out
+
+    def is_empty(self, spark: SparkSession) -> bool:
+        return not path_exists(spark, self.manifest)
 
     def replace(self, spark: SparkSession, rows: DataFrame) -> list[str]:
-        """Write ``rows`` as the new generation of every partition they contain."""
+        """Write ``rows`` as the new generation of every partition they contain.
+
+        The partitions written are read back from the generation's folders
+        (a listing, not another pass over the rows) and then recorded.
+        """
         gen = new_version_id()
-        parts = [str(r[0]) for r in rows.select(self.part_col).distinct().collect()]
-        if not parts:
-            return []
         (rows.withColumn("gen", F.lit(gen)).hint("rebalance", self.part_col)
          .write.mode("append").partitionBy(self.part_col, "gen").parquet(self.data))
-        spark.createDataFrame([(p, gen) for p in parts], "part string, gen string").coalesce(1).write.mode(
-            "append").json(self.manifest)
+        jvm = spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.data}/{self.part_col}=*/gen={gen}")
+        fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+        prefix = f"{self.part_col}="
+        parts = sorted(unescape(status.getPath().getParent().getName()[len(prefix):])
+                       for status in (fs.globStatus(pattern) or []))
+        if parts:
+            spark.createDataFrame([(p, gen) for p in parts], "part string, gen string").coalesce(1).write.mode(
+                "append").json(self.manifest)
         return parts
