@@ -30,9 +30,19 @@ def timed_readings(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("collectiontime").isNotNull())
 
 
-def one_per_reading(readings: DataFrame) -> DataFrame:
-    """One row per ``reading_id`` (repeated deliveries are identical copies)."""
-    return readings.dropDuplicates(["reading_id"])
+def one_per_reading(readings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``reading_id``, with ``columns`` (default: all of them).
+
+    Rows sharing a reading id are whole-row copies (repeated deliveries), so
+    they agree on every projection that keeps the id, and ``distinct`` over
+    the needed columns gives one row per id while shuffling only those
+    columns.  It plans as a hash aggregate, where ``dropDuplicates`` on the
+    id with string columns falls back to a sort-based one.
+    """
+    if columns is not None:
+        keep = ["reading_id"] + [c for c in columns if c != "reading_id"]
+        readings = readings.select(*keep)
+    return readings.distinct()
 
 
 def counted_history(readings: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -219,14 +219,14 @@ def exhaustion_time_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def reading_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each timed reading as a fit point (x_ms, y), a missing value read as 0."""
-    rows = one_per_reading(timed_readings(_readings(spark, sf_dir)))
+    rows = one_per_reading(timed_readings(_readings(spark, sf_dir)), ["collectiontime", "disk_space"])
     return rows.select("reading_id", epoch_millis("collectiontime").alias("x_ms"),
                        decimal_or_zero("disk_space").alias("y"))
 
 
 def shift_reading_days(spark: SparkSession, sf_dir: str, days: int = -1011) -> DataFrame:
     """Each timed reading's time moved by ``days`` calendar days."""
-    rows = one_per_reading(timed_readings(_readings(spark, sf_dir)))
+    rows = one_per_reading(timed_readings(_readings(spark, sf_dir)), ["collectiontime"])
     return rows.select("reading_id", "collectiontime",
                        shift_days("collectiontime", days).alias("shifted"))
 
@@ -253,7 +253,7 @@ def latest_free_space(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def late_readings_report(spark: SparkSession, sf_dir: str, allowed_seconds: int = 3600) -> DataFrame:
     """Per host: timed readings, those loaded more than the allowed delay late, and the worst delay."""
-    rows = one_per_reading(timed_readings(_readings(spark, sf_dir)))
+    rows = one_per_reading(timed_readings(_readings(spark, sf_dir)), ["ci_code", "collectiontime", "loaded_at"])
     delay_us = F.unix_micros("loaded_at") - F.unix_micros("collectiontime")
     return (rows.withColumn("_delay_us", delay_us)
             .groupBy("ci_code")

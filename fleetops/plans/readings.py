@@ -120,8 +120,8 @@ def reading_documents(readings: DataFrame) -> DataFrame:
         F.date_format("collectiontime", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("collectiontime"),
         "disk_space",
     )
-    return one_per_reading(readings).select(
-        "reading_id", F.to_json(body, {"ignoreNullFields": "false"}).alias("doc"))
+    rows = one_per_reading(readings, ["ci_code", "disk_logic_name", "collectiontime", "disk_space"])
+    return rows.select("reading_id", F.to_json(body, {"ignoreNullFields": "false"}).alias("doc"))
 
 
 def readings_to_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -306,7 +306,8 @@ def approx_distinct_disks(spark: SparkSession, sf_dir: str, lg_k: int = 14) -> D
 
 def approx_free_space_percentiles(spark: SparkSession, sf_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of reported free percentage per data centre."""
-    values = one_per_reading(_readings(spark, sf_dir).where(F.col("disk_space_per").isNotNull()))
+    values = one_per_reading(_readings(spark, sf_dir).where(F.col("disk_space_per").isNotNull()),
+                             ["ci_code", "disk_space_per"])
     pct = F.col("disk_space_per").cast("double")
     return (values.select("ci_code", pct.alias("v"))
             .join(_hosts(spark, sf_dir), on="ci_code", how="left")

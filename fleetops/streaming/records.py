@@ -197,7 +197,8 @@ def mirror_topic_records(spark: SparkSession, sf_dir: str, topic: str = "message
                          target: str | None = None, bootstrap_servers: str | None = None) -> DataFrame:
     """Publish each record's key and value once to another topic; the published pairs."""
     target = target or run_folder(spark, "mirror_topic")
-    records = read_table(spark, sf_dir, "messages").dropDuplicates(RECORD_ID)
+    # Redelivered records are whole-row copies: distinct keeps each record once.
+    records = read_table(spark, sf_dir, "messages").distinct()
     publish_records(records, topic, bootstrap_servers=bootstrap_servers, log_path=target)
     if bootstrap_servers:
         return records.select("key", "value")
@@ -207,13 +208,14 @@ def mirror_topic_records(spark: SparkSession, sf_dir: str, topic: str = "message
 def top_keys(records: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most frequent non-null keys, each record counted once.
 
-    Records are de-duplicated on their identity, then counted per key with a
+    Records are de-duplicated (redeliveries are whole-row copies, so the
+    identity and key columns suffice), then counted per key with a
     partial (map-side) aggregate whose per-task memory is bounded and spills;
     ``orderBy().limit()`` keeps only ``n`` candidates per task.  The counts
     are exact, so they meet any error bound asked of an estimate.
     """
     counted = (records.where(F.col("key").isNotNull()).select(*RECORD_ID, "key")
-               .dropDuplicates(RECORD_ID)
+               .distinct()
                .groupBy("key").agg(F.count(F.lit(1)).alias("n_est")))
     top = counted.orderBy(F.desc("n_est"), "key").limit(n)
     ranked = top.withColumn("rank", F.row_number().over(
