@@ -131,3 +131,33 @@ def test_feature_table_and_assemble(spark):
     assert unlabelled.columns == ["id", "features"]
     assembled = mf.assemble(spark.createDataFrame([(1.0, 2.0)], "p double, q double"), ["p", "q"])
     assert list(assembled.first().features.toArray()) == [1.0, 2.0]
+
+
+def test_binarizer_threshold_and_nan(spark):
+    from pyspark.ml.feature import Binarizer
+
+    df = spark.createDataFrame([(0.1,), (0.8,), (0.2,), (0.5,), (float("nan"),)], "v double")
+    out = Binarizer(threshold=0.5, inputCol="v", outputCol="b").transform(df)
+    assert [r.b for r in out.collect()] == [0.0, 1.0, 0.0, 0.0, 0.0]
+
+
+def test_label_round_trip(spark):
+    df = spark.createDataFrame([(v,) for v in ["a", "a", "c", "c", "aaa", "b"]], "s string")
+    model = mf.fit_label_indexer(df, "s", "i")
+    assert list(model.labels) == ["a", "c", "aaa", "b"]
+    back = model.transform(df).select("s", mf.restore_labels(F.col("i"), list(model.labels)).alias("r"))
+    assert all(r.s == r.r for r in back.collect())
+
+
+def test_one_hot_drops_last_label(spark):
+    from pyspark.ml.feature import OneHotEncoder
+
+    values = ["a", "a", "abb", "abb", "abn", "abn", "c", "c", "ab", "abm", "b"]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    model = mf.fit_label_indexer(df, "s", "i", keep_invalid=False)
+    assert list(model.labels) == ["a", "abb", "abn", "c", "ab", "abm", "b"]
+    coded = model.transform(df)
+    enc = OneHotEncoder(inputCol="i", outputCol="v", dropLast=True).fit(coded).transform(coded)
+    rows = {r.s: r.a for r in enc.select("s", as_array("v").alias("a")).collect()}
+    assert all(len(a) == 6 for a in rows.values())
+    assert rows["b"] == [0.0] * 6 and rows["a"][0] == 1.0

@@ -38,7 +38,8 @@ def test_kmeans_six_points(spark):
     pts = [(Vectors.dense([v, v, v]),) for v in (0.0, 0.1, 0.2, 9.0, 9.1, 9.2)]
     model = mm.fit_kmeans(spark.createDataFrame(pts, ["features"]), k=3, seed=1)
     sizes = sorted(model.summary.clusterSizes)
-    assert sum(sizes) == 6 and len(sizes) == 3
+    assert sizes == [1, 2, 3]
+    assert model.summary.trainingCost == pytest.approx(0.075, abs=1e-9)
 
 
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])

@@ -152,3 +152,13 @@ def test_scan_prunes_columns_and_pushes_host_filter(spark, sf_dir):
     plan = rd.sorted_host_readings(spark, sf_dir, host)._jdf.queryExecution().executedPlan().toString()
     assert f"EqualTo(ci_code,{host})" in plan
     assert "loaded_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_clean_table_prunes_day_partitions(spark, scratch):
+    rows = [_row(1, "/", 1, 10, 50, 2), _row(2, "/", 30, 10, 50, 31)]
+    target = f"{scratch}/clean"
+    rd.ingest_readings(spark, spark.createDataFrame(rows, DISK_READINGS), target, f"{scratch}/q")
+    one_day = spark.read.parquet(target).where(F.col("day") == dt.date(2026, 1, 2))
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert [r.reading_id for r in one_day.collect()] == [2]

@@ -78,3 +78,11 @@ def test_total_length_counts_code_points(spark):
 @pytest.mark.parametrize("name", ["split_log_words", "total_line_length"])
 def test_logs_against_reference_sql(spark, sf_dir, name):
     check_against_sql(getattr(logs, name)(spark, sf_dir), getattr(logs, name.upper() + "_SQL"), sf_dir)
+
+
+def test_regex_token_counts(spark):
+    texts = ["Hi I heard about Spark", "I wish Java could use case classes", "Logistic,regression,models,are,neat"]
+    tokens = [r.tokens for r in notes.word_tokens(_notes(spark, texts)).orderBy("note_id").collect()]
+    assert [len(t) for t in tokens] == [5, 7, 5]
+    ws = [r.tokens for r in notes.whitespace_tokens(_notes(spark, texts)).orderBy("note_id").collect()]
+    assert [len(t) for t in ws] == [5, 7, 1]
