@@ -55,9 +55,10 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a folder every executor can reach (HDFS, S3, ...).  Only
-    when the session has none, as in a local test session, is a fresh local
-    folder created and registered as the checkpoint folder.
+    A cluster names a folder every executor can reach (HDFS, S3, ...); on a
+    cluster without one this raises.  Only a local session without one (a
+    test or a laptop) gets a fresh local folder, registered as its
+    checkpoint folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
@@ -67,6 +68,10 @@ def shared_root(spark: SparkSession) -> str:
         if current:
             root = current
     if not root:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor can reach "
+                             "(HDFS, S3, ...) before running jobs on a cluster")
         root = tempfile.mkdtemp(prefix="fleetops-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
