@@ -309,6 +309,33 @@ def forecast_backtest(spark: SparkSession, sf_dir: str, cutoff: dt.datetime = BA
                  F.avg(err).alias("bias")))
 
 
+def forecast_accuracy_by_datacenter(spark: SparkSession, sf_dir: str,
+                                    cutoff: dt.datetime = BACKTEST_CUTOFF) -> DataFrame:
+    """Backtest errors rolled up per data centre and training trend.
+
+    Shows where the linear forecast can be trusted: per (datacenter, trend of
+    the line fitted before ``cutoff``) the number of series and test readings
+    and the mean of the per-series MAE, RMSE and bias.  Series of hosts
+    missing from the inventory count under a null data centre.
+    """
+    history = counted_history(_readings(spark, sf_dir), columns=["disk_space"])
+    points = fit_points(history)
+    before = F.col("collectiontime") < F.lit(cutoff)
+    lines = fit_trends(points.where(before), SERIES_KEY).where(F.col("slope").isNotNull()).select(
+        *SERIES_KEY, "trend", "slope", "intercept")
+    err = F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x"))
+    per_series = (points.where(~before).join(lines, on=SERIES_KEY, how="inner")
+                  .groupBy(*SERIES_KEY, "trend")
+                  .agg(F.count(F.lit(1)).alias("n_test"), F.avg(F.abs(err)).alias("mae"),
+                       F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(err).alias("bias")))
+    hosts = host_datacenters(read_table(spark, sf_dir, "hosts")).select("ci_code", "datacenter")
+    return (per_series.join(hosts, on="ci_code", how="left")
+            .groupBy("datacenter", "trend")
+            .agg(F.count(F.lit(1)).alias("series"), F.sum("n_test").alias("test_readings"),
+                 F.avg("mae").alias("mean_mae"), F.avg("rmse").alias("mean_rmse"),
+                 F.avg("bias").alias("mean_bias")))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over views
 # named like the tables.  The tests run each one and compare it with the job.
 
@@ -502,3 +529,40 @@ FROM points p JOIN lines l USING (ci_code, disk_logic_name)
 WHERE p.collectiontime >= TIMESTAMPTZ '2026-03-01 00:00:00+00'
 GROUP BY p.ci_code, p.disk_logic_name
 """
+
+FORECAST_ACCURACY_BY_DATACENTER_SQL = """
+WITH history AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY ci_code, disk_logic_name, collectiontime
+      ORDER BY loaded_at DESC, reading_id DESC) AS rn
+    FROM disk_readings WHERE collectiontime IS NOT NULL) WHERE rn = 1
+),
+points AS (
+  SELECT ci_code, disk_logic_name, collectiontime,
+         CAST(floor(epoch(collectiontime)) AS BIGINT) * 1000 AS x,
+         coalesce(CAST(disk_space AS DOUBLE), 0.0) AS y
+  FROM history
+),
+lines AS (
+  SELECT ci_code, disk_logic_name, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept
+  FROM points WHERE collectiontime < TIMESTAMPTZ '2026-03-01 00:00:00+00'
+  GROUP BY ci_code, disk_logic_name HAVING regr_sxx(y, x) > 0
+),
+per_series AS (
+  SELECT p.ci_code, p.disk_logic_name,
+         CASE WHEN any_value(l.slope) < 0 THEN 'depleting' WHEN any_value(l.slope) > 0 THEN 'growing'
+              ELSE 'flat' END AS trend,
+         count(*) AS n_test,
+         avg(abs(p.y - (l.intercept + l.slope * p.x))) AS mae,
+         sqrt(avg((p.y - (l.intercept + l.slope * p.x)) ^ 2)) AS rmse,
+         avg(p.y - (l.intercept + l.slope * p.x)) AS bias
+  FROM points p JOIN lines l USING (ci_code, disk_logic_name)
+  WHERE p.collectiontime >= TIMESTAMPTZ '2026-03-01 00:00:00+00'
+  GROUP BY p.ci_code, p.disk_logic_name
+)
+SELECT h.datacenter, s.trend, count(*) AS series, sum(s.n_test) AS test_readings,
+       avg(s.mae) AS mean_mae, avg(s.rmse) AS mean_rmse, avg(s.bias) AS mean_bias
+FROM per_series s LEFT JOIN hosts h USING (ci_code)
+GROUP BY h.datacenter, s.trend
+"""
