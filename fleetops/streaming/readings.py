@@ -1,12 +1,13 @@
 """Streaming jobs over disk readings arriving in load order.
 
 ``streaming_disk_forecast`` keeps every series' forecast current as readings
-arrive, late rows and corrections included.  Per series it keeps, in the
-state store (RocksDB, checkpointed with the query):
+arrive, late rows and corrections included.  Per series (grouped into
+hash buckets of series) it keeps, in the state store (RocksDB, checkpointed
+with the query):
 
 * the winning reading (load time, reading id, value) of every collection
-  time, grouped by collection day, so a correction or a repeat arriving any
-  number of batches later is recognised, and
+  time, stored in spans of collection days, so a correction or a repeat
+  arriving any number of batches later is recognised, and
 * the running sums of the least-squares fit (count, sums of x, y, x², xy, y²
   about the series' first point), so a batch costs O(rows in the batch)
   whatever the length of the history.
