@@ -261,6 +261,20 @@ SELECT h.sample_id,
 FROM host_metrics h JOIN labels l USING (os) CROSS JOIN n
 """
 
+CATEGORICAL_SLOTS_SQL = """
+WITH m AS (SELECT * FROM host_metrics WHERE cpu_pct IS NOT NULL AND CAST(cpu_pct AS VARCHAR) <> 'nan'),
+dc AS (SELECT datacenter, CAST(row_number() OVER (ORDER BY count(*) DESC, datacenter) - 1 AS DOUBLE) AS code
+       FROM m GROUP BY datacenter),
+v AS (SELECT 0 AS slot, dc.code AS value FROM m JOIN dc USING (datacenter)
+      UNION ALL SELECT 1, CAST(floor(cpu_pct / 10) AS DOUBLE) FROM m
+      UNION ALL SELECT 2, load_1m FROM m),
+d AS (SELECT DISTINCT slot, value FROM v),
+cat AS (SELECT slot FROM d GROUP BY slot HAVING count(*) <= 10)
+SELECT slot, value,
+       CAST(row_number() OVER (PARTITION BY slot ORDER BY value <> 0.0, value) - 1 AS INTEGER) AS code
+FROM d JOIN cat USING (slot)
+"""
+
 STANDARDIZE_METRICS_SQL = f"""
 WITH c AS (SELECT * FROM host_metrics WHERE {_COMPLETE}),
 s AS (SELECT stddev_samp(cpu_pct) a, stddev_samp(mem_pct) b, stddev_samp(iowait_pct) c3,

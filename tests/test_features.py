@@ -99,7 +99,7 @@ def test_label_codes_ties_alphabetical(spark):
 
 @pytest.mark.parametrize("name", [
     "metric_feature_table", "sparse_metric_vectors", "bucketize_net", "impute_metrics", "binarize_iowait",
-    "index_os", "restore_os", "one_hot_os", "standardize_metrics", "normalize_metrics",
+    "index_os", "restore_os", "one_hot_os", "standardize_metrics", "normalize_metrics", "categorical_slots",
 ])
 def test_against_reference_sql(spark, sf_dir, name):
     check_against_sql(getattr(mf, name)(spark, sf_dir), getattr(mf, name.upper() + "_SQL"), sf_dir)
