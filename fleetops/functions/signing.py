@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 
 def canonical_query(params: Column | str) -> Column:
+    """The canonical query string of a parameter map (see the module notes)."""
     params = F.col(params) if isinstance(params, str) else params
     by_key = F.array_sort(F.map_entries(params), lambda a, b: F.when(
         a["key"] < b["key"], F.lit(-1)).when(a["key"] > b["key"], F.lit(1)).otherwise(F.lit(0)))
@@ -22,4 +23,5 @@ def canonical_query(params: Column | str) -> Column:
 
 
 def request_signature(qt: Column, canonical: Column, secret: str) -> Column:
+    """Lower-case hex MD5 of request time, canonical query and secret, concatenated."""
     return F.md5(F.concat(qt.cast("string"), canonical, F.lit(secret)))

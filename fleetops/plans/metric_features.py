@@ -30,6 +30,7 @@ DEFAULT_NET_SPLITS = [float("-inf"), -0.5, 0.0, 0.5, float("inf")]
 
 
 def host_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The host metric samples, read with their declared schema."""
     prepare_session(spark)
     return read_table(spark, sf_dir, "host_metrics")
 
@@ -43,6 +44,7 @@ def complete_rows(metrics: DataFrame) -> DataFrame:
 
 
 def feature_array() -> F.Column:
+    """F as an array of doubles, in feature order."""
     return F.array(*[F.col(c).cast("double") for c in FEATURES])
 
 

@@ -51,6 +51,7 @@ def keyed_split(spark: SparkSession, sf_dir: str, train_weight: float = 0.6,
 # Clustering --------------------------------------------------------------------
 
 def fit_kmeans(vectors: DataFrame, k: int = 3, seed: int = 1, max_iter: int = 20):
+    """k-means on unscaled F with squared Euclidean distance (k-means|| start, seeded)."""
     return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                   predictionCol="cluster", distanceMeasure="euclidean").fit(vectors)
 
@@ -95,6 +96,7 @@ def _tree_split(spark: SparkSession, sf_dir: str, seed: int = SPLIT_SEED):
 
 
 def fit_incident_tree(train: DataFrame, seed: int = SPLIT_SEED):
+    """Depth-5, 32-bin Gini decision tree predicting incidents from F."""
     return DecisionTreeClassifier(labelCol="incident_d", featuresCol="features", maxDepth=5,
                                   maxBins=32, impurity="gini", seed=seed).fit(
         train.withColumn("incident_d", F.col("incident").cast("double")))

@@ -68,10 +68,12 @@ class GenerationTable:
 
     @property
     def data(self) -> str:
+        """Folder holding the generations of every partition."""
         return f"{self.root}/data"
 
     @property
     def manifest(self) -> str:
+        """Append-only record of the current generation of each partition."""
         return f"{self.root}/_manifest"
 
     def current(self, spark: SparkSession) -> dict[str, str]:
@@ -105,6 +107,7 @@ class GenerationTable:
         return out
 
     def is_empty(self, spark: SparkSession) -> bool:
+        """True when no generation has been recorded yet."""
         return not path_exists(spark, self.manifest)
 
     def replace(self, spark: SparkSession, rows: DataFrame) -> list[str]:

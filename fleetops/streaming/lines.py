@@ -11,6 +11,7 @@ from fleetops.streaming.runner import batch_start, read_batches, run_available,
 
 
 def word_count_partials(lines: DataFrame) -> DataFrame:
+    """Word counts per interval within one micro-batch (summed across batches on read)."""
     words = lines.select(batch_start("received_at").alias("batch_start"),
                          F.explode(single_space_words("value")).alias("word"))
     return words.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("n"))

@@ -26,25 +26,30 @@ from fleetops.streaming.runner import (
 # Per-batch partials and their merges ---------------------------------------------------
 
 def value_count_partials(batch: DataFrame) -> DataFrame:
+    """Counts per (interval, value) within one micro-batch."""
     return batch.groupBy(batch_start("timestamp").alias("batch_start"), "value").agg(
         F.count(F.lit(1)).alias("n"))
 
 
 def merge_value_counts(partials: DataFrame) -> DataFrame:
+    """Sum the per-batch counts of each (interval, value)."""
     return partials.groupBy("batch_start", "value").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def offset_range_partials(batch: DataFrame) -> DataFrame:
+    """Smallest offset and largest offset + 1 per (interval, topic, partition) in one micro-batch."""
     return batch.groupBy(batch_start("timestamp").alias("batch_start"), "topic", "partition").agg(
         F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"))
 
 
 def merge_offset_ranges(partials: DataFrame) -> DataFrame:
+    """Widest range over the micro-batches that saw an interval."""
     return partials.groupBy("batch_start", "topic", "partition").agg(
         F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"))
 
 
 def concat_partials(batch: DataFrame) -> DataFrame:
+    """The (topic, partition, offset, value) pieces of each (interval, key) in one micro-batch."""
     piece = F.struct("topic", "partition", "offset", "value")
     return batch.groupBy(batch_start("timestamp").alias("batch_start"), "key").agg(
         F.collect_list(piece).alias("pieces"))
@@ -71,6 +76,7 @@ def _folders(spark: SparkSession, name: str, out: str | None, checkpoint: str |
 # Jobs -----------------------------------------------------------------------------
 
 def value_counts(spark: SparkSession, records: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Run the per-interval value counts over a record stream; the merged counts."""
     _run_partials(spark, records, value_count_partials, out, checkpoint)
     return merge_value_counts(read_batches(spark, out, "batch_start timestamp, value string, n bigint"))
 
@@ -83,6 +89,7 @@ def stream_value_count(spark: SparkSession, sf_dir: str, out: str | None = None,
 
 
 def offset_ranges(spark: SparkSession, records: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Run the per-interval offset ranges over a record stream; the merged ranges."""
     _run_partials(spark, records, offset_range_partials, out, checkpoint)
     return merge_offset_ranges(read_batches(
         spark, out, "batch_start timestamp, topic string, partition int, from_offset bigint, until_offset bigint"))
@@ -96,6 +103,7 @@ def stream_offset_ranges(spark: SparkSession, sf_dir: str, out: str | None = Non
 
 
 def concat_by_key(spark: SparkSession, records: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Run the per-interval concatenation by key over a record stream; the joined values."""
     _run_partials(spark, records, concat_partials, out, checkpoint)
     return merge_concat(read_batches(
         spark, out, "batch_start timestamp, key string, "
