@@ -304,17 +304,27 @@ def approx_distinct_disks(spark: SparkSession, sf_dir: str, lg_k: int = 14) -> D
             .agg(F.hll_sketch_estimate(F.hll_union_agg("sk")).alias("disks_est")))
 
 
-def approx_free_space_percentiles(spark: SparkSession, sf_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of reported free percentage per data centre."""
+def approx_free_space_percentiles(spark: SparkSession, sf_dir: str, k: int = 2000) -> DataFrame:
+    """Approximate median and 90th percentile of reported free percentage per data centre.
+
+    One mergeable KLL quantile sketch per host is built map-side (partial
+    aggregation, so a hot host is spread over all map tasks); the per-host
+    sketches meet the inventory and are merged per data centre, where the
+    quantiles are read.  The readings are never joined row by row.  With
+    ``k`` = 2000 the rank error of a quantile is well under 1% of the group.
+    The value count per data centre is exact.
+    """
     values = one_per_reading(_readings(spark, sf_dir).where(F.col("disk_space_per").isNotNull()),
                              ["ci_code", "disk_space_per"])
-    pct = F.col("disk_space_per").cast("double")
-    return (values.select("ci_code", pct.alias("v"))
-            .join(_hosts(spark, sf_dir), on="ci_code", how="left")
-            .groupBy("datacenter")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.percentile_approx("v", 0.5, accuracy).alias("p50"),
-                 F.percentile_approx("v", 0.9, accuracy).alias("p90")))
+    per_host = values.groupBy("ci_code").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.kll_sketch_agg_double(F.col("disk_space_per").cast("double"), k).alias("sk"))
+    merged = (per_host.join(_hosts(spark, sf_dir), on="ci_code", how="left")
+              .groupBy("datacenter")
+              .agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sk").alias("sk")))
+    quantiles = F.kll_sketch_get_quantile_double("sk", F.array(F.lit(0.5), F.lit(0.9)))
+    return merged.select("datacenter", "n", quantiles.alias("q")).select(
+        "datacenter", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
 # Reference SQL (DuckDB dialect) ---------------------------------------------------
