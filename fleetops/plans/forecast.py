@@ -336,6 +336,34 @@ def forecast_accuracy_by_datacenter(spark: SparkSession, sf_dir: str,
                  F.avg("bias").alias("mean_bias")))
 
 
+def disk_fill_rate_change(spark: SparkSession, sf_dir: str, cutoff: dt.datetime = BACKTEST_CUTOFF) -> DataFrame:
+    """Per disk, the daily slope of free space before and after ``cutoff`` and their ratio.
+
+    Flags disks whose consumption suddenly accelerates (ratio well above 1
+    for a depleting disk) or reverses.  Both lines come from one pass: the
+    regression aggregates of each side see only that side's points (the other
+    side's values are null, which ``regr_*`` skip).  A side with fewer than
+    two distinct times has no slope; the ratio needs both slopes and a
+    non-zero earlier one.
+    """
+    history = counted_history(_readings(spark, sf_dir), columns=["disk_space"])
+    points = fit_points(history).withColumn("_before", F.col("collectiontime") < F.lit(cutoff))
+
+    def side(flag: F.Column, name: str) -> list[F.Column]:
+        x, y = F.when(flag, F.col("x").cast("double")), F.when(flag, F.col("y"))
+        return [F.count(F.when(flag, 1)).alias(f"n_{name}"),
+                F.regr_slope(y, x).alias(f"_s_{name}"), F.regr_sxx(y, x).alias(f"_sxx_{name}")]
+
+    fits = points.groupBy(*SERIES_KEY).agg(*side(F.col("_before"), "before"), *side(~F.col("_before"), "after"))
+    day = float(MS_PER_DAY)
+    before = F.when(F.col("_sxx_before") > 0, F.col("_s_before") * day)
+    after = F.when(F.col("_sxx_after") > 0, F.col("_s_after") * day)
+    return fits.select(
+        *SERIES_KEY, "n_before", "n_after",
+        before.alias("slope_before_per_day"), after.alias("slope_after_per_day"),
+        F.when(before != 0, F.try_divide(after, before)).alias("ratio"))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over views
 # named like the tables.  The tests run each one and compare it with the job.
 
@@ -566,3 +594,24 @@ SELECT h.datacenter, s.trend, count(*) AS series, sum(s.n_test) AS test_readings
 FROM per_series s LEFT JOIN hosts h USING (ci_code)
 GROUP BY h.datacenter, s.trend
 """
+
+DISK_FILL_RATE_CHANGE_SQL = "WITH " + COUNTED_HISTORY_SQL + """,
+sides AS (
+  SELECT ci_code, disk_logic_name,
+         count(*) FILTER (WHERE collectiontime < TIMESTAMPTZ '2026-03-01 00:00:00+00') AS n_before,
+         count(*) FILTER (WHERE collectiontime >= TIMESTAMPTZ '2026-03-01 00:00:00+00') AS n_after,
+         regr_slope(y, x) FILTER (WHERE collectiontime < TIMESTAMPTZ '2026-03-01 00:00:00+00') AS sb,
+         regr_sxx(y, x) FILTER (WHERE collectiontime < TIMESTAMPTZ '2026-03-01 00:00:00+00') AS xb,
+         regr_slope(y, x) FILTER (WHERE collectiontime >= TIMESTAMPTZ '2026-03-01 00:00:00+00') AS sa,
+         regr_sxx(y, x) FILTER (WHERE collectiontime >= TIMESTAMPTZ '2026-03-01 00:00:00+00') AS xa
+  FROM points GROUP BY ci_code, disk_logic_name
+),
+rates AS (
+  SELECT ci_code, disk_logic_name, n_before, n_after,
+         CASE WHEN xb > 0 THEN sb * 86400000 END AS slope_before_per_day,
+         CASE WHEN xa > 0 THEN sa * 86400000 END AS slope_after_per_day
+  FROM sides
+)
+SELECT *, CASE WHEN slope_before_per_day <> 0 THEN slope_after_per_day / slope_before_per_day END AS ratio
+FROM rates
+"""

@@ -86,3 +86,26 @@ def test_regex_token_counts(spark):
     assert [len(t) for t in tokens] == [5, 7, 5]
     ws = [r.tokens for r in notes.whitespace_tokens(_notes(spark, texts)).orderBy("note_id").collect()]
     assert [len(t) for t in ws] == [5, 7, 1]
+
+
+def _python_words(line):
+    trimmed = line.rstrip(" ")
+    if trimmed == "" and line != "":
+        return []
+    return trimmed.split(" ")
+
+
+def test_single_space_words_matches_python(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    lines = st.text(alphabet=st.sampled_from(["a", "B", " ", "\t", "é", "故", "x"]), max_size=12)
+
+    @settings(max_examples=30, deadline=None)
+    @given(st.lists(lines, min_size=1, max_size=20))
+    def check(batch):
+        df = spark.createDataFrame([(v,) for v in batch], "v string")
+        got = [r[0] for r in df.select(single_space_words("v")).collect()]
+        assert got == [_python_words(v) for v in batch]
+
+    check()
