@@ -162,3 +162,12 @@ def test_clean_table_prunes_day_partitions(spark, scratch):
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
     assert [r.reading_id for r in one_day.collect()] == [2]
+
+
+def test_job_table_and_command_line(spark, sf_small, scratch):
+    from fleetops.__main__ import main
+    from fleetops.jobs import JOB_NAMES, jobs, run
+
+    assert set(jobs()) == set(JOB_NAMES)
+    assert run(spark, "host_reading_count", sf_small).first()["n"] > 0
+    assert main(["list"]) == 0
