@@ -496,7 +496,8 @@ FROM disk_readings WHERE collectiontime IS NOT NULL
 """
 
 SHIFT_READING_DAYS_SQL = """
-SELECT DISTINCT reading_id, collectiontime, collectiontime + INTERVAL (-1011) DAY AS shifted
+SELECT DISTINCT reading_id, collectiontime,
+       timezone('UTC', timezone('UTC', collectiontime) + INTERVAL (-1011) DAY) AS shifted
 FROM disk_readings WHERE collectiontime IS NOT NULL
 """
 

@@ -367,15 +367,16 @@ SELECT ci_code, disk_logic_name, collectiontime, disk_space FROM disk_readings
 
 EVOLVING_READINGS_MERGE_SQL = """
 SELECT reading_id, ci_code,
-       CASE WHEN month(collectiontime) = 1 THEN disk_space END AS disk_space,
-       CASE WHEN month(collectiontime) IN (2, 3) THEN disk_space_per END AS disk_space_per,
-       CAST(month(collectiontime) AS INTEGER) AS month
+       CASE WHEN month(timezone('UTC', collectiontime)) = 1 THEN disk_space END AS disk_space,
+       CASE WHEN month(timezone('UTC', collectiontime)) IN (2, 3) THEN disk_space_per END AS disk_space_per,
+       CAST(month(timezone('UTC', collectiontime)) AS INTEGER) AS month
 FROM disk_readings
-WHERE collectiontime IS NOT NULL AND year(collectiontime) = 2026 AND month(collectiontime) IN (1, 2, 3)
+WHERE collectiontime IS NOT NULL AND year(timezone('UTC', collectiontime)) = 2026
+  AND month(timezone('UTC', collectiontime)) IN (1, 2, 3)
 """
 
 READINGS_INGEST_SQL = """
-SELECT DISTINCT *, CAST(collectiontime AS DATE) AS day FROM disk_readings
+SELECT DISTINCT *, CAST(timezone('UTC', collectiontime) AS DATE) AS day FROM disk_readings
 WHERE collectiontime IS NOT NULL AND NOT coalesce(disk_space < 0, false)
   AND NOT coalesce(disk_space_per < 0 OR disk_space_per > 100, false)
 """
