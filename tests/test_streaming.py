@@ -162,3 +162,21 @@ def test_top_keys_counts_each_record_once(spark):
                                                                         ("t", 0, 9, None, "v", T0)]
     got = [tuple(r) for r in srecords.top_keys(spark.createDataFrame(rows, MESSAGES), 2).collect()]
     assert got == [(1, "b", 3), (2, "a", 2)]
+
+
+def test_continuous_query_processes_new_files(spark, scratch):
+    from fleetops.streaming.runner import start_continuous, unique_records, write_batch
+
+    src, out = f"{scratch}/msgs", f"{scratch}/out"
+    _drop(spark, [("t", 0, 0, "k", "v", T0)], MESSAGES, src, "b0")
+    stream = unique_records(folder_stream(spark, src, "messages", 1))
+    query = start_continuous(stream, f"{scratch}/ck", every="1 second",
+                             each_batch=lambda b, i: write_batch(srecords.value_count_partials(b), out, i))
+    try:
+        query.processAllAvailable()
+        _drop(spark, [("t", 0, 1, "k", "v", T0)], MESSAGES, src, "b1")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    merged = srecords.merge_value_counts(spark.read.parquet(out)).collect()
+    assert [(r.value, r.n) for r in merged] == [("v", 2)]
