@@ -172,33 +172,45 @@ def ingest_readings(spark: SparkSession, source: DataFrame, target: str, quarant
     """Validate raw readings; append new good rows by day and new bad rows to the quarantine.
 
     Idempotent: readings already present in the target or the quarantine are
-    skipped (a left anti join on the reading id; for the target it also keys
-    on ``day`` so only the days in this load are scanned).  The validated
-    rows are computed once (one scan, one shuffle on the reading id) and kept
-    for the two appends.  Before the day-partitioned write the rows are
-    rebalanced by day, so AQE cuts each day into files of the advisory size
-    (a busy day becomes several files, quiet days are combined) instead of
-    every task writing a small file for every day.  Each append is one
-    committed job, so a stopped run leaves nothing half-written and rerunning
-    it resumes where it stopped.
+    skipped by a left anti join on (day, reading id).  Both tables are
+    partitioned by the collection day (bad rows without a time go to the
+    null-day partition), and only the days present in this load are read
+    from them, so a load costs its own size plus the days it touches, not the
+    whole history.  The validated rows are computed once (one scan, one
+    shuffle on the reading id) and kept for the two appends.  Before each
+    write the rows are rebalanced by day, so AQE cuts each day into files of
+    the advisory size instead of every task writing a small file per day.
+    Each append is one committed job: a stopped run leaves nothing
+    half-written, and rerunning it resumes where it stopped.
     """
     tagged = one_per_reading(source).withColumn("reason", rejection_reason()).withColumn(
         "day", utc_day("collectiontime")).persist()
     try:
+        days = [r["day"] for r in tagged.select("day").distinct().collect()]
         good = tagged.where(F.col("reason").isNull()).drop("reason")
-        bad = tagged.where(F.col("reason").isNotNull()).drop("day")
-        if path_exists(spark, target):
-            loaded = spark.read.parquet(target).select("day", "reading_id")
-            good = good.join(loaded, on=["day", "reading_id"], how="left_anti")
-        if path_exists(spark, quarantine):
-            held = spark.read.parquet(quarantine).select("reading_id")
-            bad = bad.join(held, on="reading_id", how="left_anti")
+        bad = tagged.where(F.col("reason").isNotNull())
+        good = _skip_loaded(spark, good, target, days)
+        bad = _skip_loaded(spark, bad, quarantine, days)
         good.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(target)
-        bad.write.mode("append").parquet(quarantine)
+        bad.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(quarantine)
     finally:
         tagged.unpersist()
 
 
+def _skip_loaded(spark: SparkSession, rows: DataFrame, table: str, days: list) -> DataFrame:
+    """``rows`` minus the readings ``table`` already holds, reading only the given days."""
+    if not path_exists(spark, table):
+        return rows
+    known = [d for d in days if d is not None]
+    touched = F.col("day").isin(known) if known else F.lit(False)
+    if any(d is None for d in days):
+        touched = touched | F.col("day").isNull()
+    loaded = spark.read.parquet(table).where(touched).select(
+        F.col("day").alias("_day"), F.col("reading_id").alias("_rid"))
+    match = (rows["reading_id"] == loaded["_rid"]) & rows["day"].eqNullSafe(loaded["_day"])
+    return rows.join(loaded, on=match, how="left_anti")
+
+
 def readings_ingest(spark: SparkSession, sf_dir: str, target: str | None = None,
                     quarantine: str | None = None) -> DataFrame:
     """Load the disk history into a clean day-partitioned table and return its rows."""

@@ -171,3 +171,15 @@ def test_job_table_and_command_line(spark, sf_small, scratch):
     assert set(jobs()) == set(JOB_NAMES)
     assert run(spark, "host_reading_count", sf_small).first()["n"] > 0
     assert main(["list"]) == 0
+
+
+def test_repeat_load_reads_only_its_days(spark, scratch):
+    history = [_row(i, "/", 24 * i, 10, 50, 24 * i + 1) for i in range(1, 6)]
+    target = f"{scratch}/clean"
+    rd.ingest_readings(spark, spark.createDataFrame(history, DISK_READINGS), target, f"{scratch}/q")
+    load = spark.createDataFrame([_row(3, "/", 72, 10, 50, 73), _row(9, "/", 72, 11, 50, 80)], DISK_READINGS)
+    rows = load.withColumn("day", F.to_date("collectiontime"))
+    pending = rd._skip_loaded(spark, rows, target, [dt.date(2026, 1, 4)])
+    plan = pending._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "2026-01-04" in plan
+    assert [r.reading_id for r in pending.collect()] == [9]
