@@ -94,14 +94,16 @@ class SeriesFit(StatefulProcessor):
             "x0 long, y0 double, n long, sx double, sy double, sxx double, sxy double, syy double")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        # Keep the winner per (series, collection time) within the batch first.
-        batch = batch.sort_values(["ci_code", "disk_logic_name", "ct_us", "loaded_us", "reading_id"])
-        batch = batch.drop_duplicates(["ci_code", "disk_logic_name", "ct_us"], keep="last")
-        out = []
-        for (ci, disk), series in batch.groupby(["ci_code", "disk_logic_name"], sort=False):
-            out.append((ci, disk) + self._update(ci, disk, series))
-        yield pd.DataFrame(out, columns=FORECAST_COLUMNS)
+        # Chunks are applied one at a time, so memory stays at one Arrow batch:
+        # a point replaces a stored one only if its (loaded_at, reading_id) is
+        # greater, which makes the result independent of chunk order.
+        latest: dict[tuple[str, str], tuple] = {}
+        for chunk in rows:
+            chunk = chunk.sort_values(["ci_code", "disk_logic_name", "ct_us", "loaded_us", "reading_id"])
+            chunk = chunk.drop_duplicates(["ci_code", "disk_logic_name", "ct_us"], keep="last")
+            for (ci, disk), series in chunk.groupby(["ci_code", "disk_logic_name"], sort=False):
+                latest[(ci, disk)] = self._update(ci, disk, series)
+        yield pd.DataFrame([k + v for k, v in latest.items()], columns=FORECAST_COLUMNS)
 
     def _update(self, ci: str, disk: str, series: pd.DataFrame) -> tuple:
         stored_sums = self.sums.getValue((ci, disk))
@@ -197,11 +199,17 @@ def forecast_stream(spark: SparkSession, readings: DataFrame, out: str, checkpoi
 
 
 def streaming_disk_forecast(spark: SparkSession, sf_dir: str, out: str | None = None,
-                            checkpoint: str | None = None) -> DataFrame:
-    """The fleet forecast maintained from the disk history read as a stream."""
+                            checkpoint: str | None = None,
+                            max_bytes_per_trigger: int = 4 * 1024 ** 3) -> DataFrame:
+    """The fleet forecast maintained from the disk history read as a stream.
+
+    A backlog is taken in micro-batches of at most ``max_bytes_per_trigger``
+    bytes of files, which bounds the rows a state partition handles per batch.
+    """
     out = out or run_folder(spark, "streaming_disk_forecast")
     checkpoint = checkpoint or run_folder(spark, "streaming_disk_forecast-checkpoint")
-    return forecast_stream(spark, table_stream(spark, sf_dir, "disk_readings"), out, checkpoint)
+    readings = table_stream(spark, sf_dir, "disk_readings", max_bytes_per_trigger=max_bytes_per_trigger)
+    return forecast_stream(spark, readings, out, checkpoint)
 
 
 # Low-space alerts -------------------------------------------------------------------
