@@ -364,6 +364,33 @@ def disk_fill_rate_change(spark: SparkSession, sf_dir: str, cutoff: dt.datetime
         F.when(before != 0, F.try_divide(after, before)).alias("ratio"))
 
 
+def host_load_by_disk_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Host load summarised by whether the host has a disk that is losing space.
+
+    Each host gets ``depleting_disk``: true when any of its disk series has a
+    falling trend line, false when it has disks but none falling, null when
+    no disk history is known for it.  Per state: hosts with samples, samples,
+    mean CPU (NaN readings left out), mean I/O wait and the share of samples
+    flagged as incidents.  The per-host flags (one small row per host) meet
+    the samples in a join AQE plans from runtime sizes (a busy host's samples
+    are split by the skew-join handling); the final aggregate is partial.
+    """
+    forecast = forecast_exhaustion(_readings(spark, sf_dir))
+    per_code = forecast.groupBy("ci_code").agg(
+        F.max((F.col("trend") == "depleting").cast("int")).alias("_any"))
+    hosts = read_table(spark, sf_dir, "hosts").select("host_id", "ci_code")
+    flags = hosts.join(per_code, on="ci_code", how="left").select(
+        "host_id", (F.col("_any") == 1).alias("depleting_disk"))
+    metrics = read_table(spark, sf_dir, "host_metrics").select(
+        "host_id", "cpu_pct", "iowait_pct", "incident")
+    cpu = F.when(~F.isnan("cpu_pct"), F.col("cpu_pct"))
+    return (metrics.join(flags, on="host_id", how="left")
+            .groupBy("depleting_disk")
+            .agg(F.countDistinct("host_id").alias("hosts"), F.count(F.lit(1)).alias("samples"),
+                 F.avg(cpu).alias("mean_cpu_pct"), F.avg("iowait_pct").alias("mean_iowait_pct"),
+                 F.avg(F.col("incident").cast("double")).alias("incident_rate")))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over views
 # named like the tables.  The tests run each one and compare it with the job.
 
@@ -616,3 +643,13 @@ rates AS (
 SELECT *, CASE WHEN slope_before_per_day <> 0 THEN slope_after_per_day / slope_before_per_day END AS ratio
 FROM rates
 """
+
+HOST_LOAD_BY_DISK_STATE_SQL = "WITH " + COUNTED_HISTORY_SQL + """,
+per_code AS (SELECT ci_code, bool_or(trend = 'depleting') AS depleting_disk FROM forecast GROUP BY ci_code),
+flags AS (SELECT h.host_id, p.depleting_disk FROM hosts h LEFT JOIN per_code p USING (ci_code))
+SELECT f.depleting_disk, count(DISTINCT m.host_id) AS hosts, count(*) AS samples,
+       avg(CASE WHEN CAST(m.cpu_pct AS VARCHAR) <> 'nan' THEN m.cpu_pct END) AS mean_cpu_pct,
+       avg(m.iowait_pct) AS mean_iowait_pct, avg(CAST(m.incident AS DOUBLE)) AS incident_rate
+FROM host_metrics m LEFT JOIN flags f USING (host_id)
+GROUP BY f.depleting_disk
+"""

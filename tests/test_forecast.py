@@ -82,7 +82,7 @@ def test_exhaustion_text_rounding_and_range(spark):
     "single_disk_forecast", "disk_space_at_offset", "fleet_capacity_report", "disks_at_risk_top",
     "daily_disk_summary", "reading_points", "shift_reading_days", "collect_disk_series",
     "latest_free_space", "late_readings_report", "host_exhaustion_summary", "forecast_backtest",
-    "forecast_accuracy_by_datacenter", "disk_fill_rate_change",
+    "forecast_accuracy_by_datacenter", "disk_fill_rate_change", "host_load_by_disk_state",
 ])
 def test_against_reference_sql(spark, sf_dir, name):
     df = getattr(fc, name)(spark, sf_dir)
