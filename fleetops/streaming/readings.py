@@ -34,7 +34,9 @@ from fleetops.functions.numeric import decimal_or_zero
 from fleetops.operators.history import SERIES_KEY
 from fleetops.plans.forecast import FORECAST_COLUMNS
 from fleetops.session import path_exists, run_folder
-from fleetops.streaming.runner import read_batches, run_available, table_stream, write_batch
+from fleetops.streaming.runner import (
+    read_batches, run_available, state_partitions, table_stream, write_batch,
+)
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 MS_PER_DAY = 86_400_000.0
@@ -174,7 +176,7 @@ def latest_forecast(spark: SparkSession, out: str) -> DataFrame:
 def bucket_count(spark: SparkSession, out: str) -> int:
     """Number of series buckets of a streaming forecast, fixed at its first start.
 
-    Twice the session's shuffle partitions (at least ``SERIES_BUCKETS``), so
+    Twice the default state partitions (at least ``SERIES_BUCKETS``), so
     every state partition has work on a large cluster.  It is recorded under
     ``out`` and reused on restarts: state is keyed by bucket, so the bucketing
     must never change for an existing checkpoint.
@@ -182,7 +184,7 @@ def bucket_count(spark: SparkSession, out: str) -> int:
     record = f"{out}/_buckets"
     if path_exists(spark, record):
         return int(spark.read.json(record).first()["buckets"])
-    buckets = max(SERIES_BUCKETS, 2 * int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    buckets = max(SERIES_BUCKETS, 2 * state_partitions(spark))
     spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("error").json(record)
     return buckets
 
