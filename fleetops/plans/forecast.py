@@ -185,6 +185,7 @@ def disks_at_risk_top(spark: SparkSession, sf_dir: str, as_of: dt.datetime = DEF
     top = (forecast.where((F.col("trend") == "depleting") & (F.col("exhaustion_ms") >= now))
            .orderBy("exhaustion_ms", *SERIES_KEY).limit(n))
     hosts = host_datacenters(read_table(spark, sf_dir, "hosts")).select("ci_code", "hostname")
+    # The unpartitioned window only ever sees the n rows left after the top-n.
     ranked = top.join(hosts, on="ci_code", how="left").withColumn(
         "rank", F.row_number().over(Window.orderBy("exhaustion_ms", *SERIES_KEY)).cast("int"))
     return ranked.select("rank", *SERIES_KEY, "exhaustion_ms", "hostname")

@@ -226,6 +226,7 @@ def top_keys(records: DataFrame, n: int = 10) -> DataFrame:
                .distinct()
                .groupBy("key").agg(F.count(F.lit(1)).alias("n_est")))
     top = counted.orderBy(F.desc("n_est"), "key").limit(n)
+    # The unpartitioned window only ever sees the n rows left after the top-n.
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("n_est"), "key")).cast("int"))
     return ranked.select("rank", "key", "n_est")
