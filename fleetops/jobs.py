@@ -33,6 +33,7 @@ JOB_NAMES = [
     "daily_disk_summary", "exhaustion_time_text", "reading_points", "shift_reading_days",
     "collect_disk_series", "latest_free_space", "late_readings_report", "host_exhaustion_summary",
     "forecast_backtest", "forecast_accuracy_by_datacenter", "disk_fill_rate_change", "host_load_by_disk_state",
+    "disk_space_headroom_days",
     # disk history as a table
     "host_disk_points", "host_disk_points_global_view", "disk_history_lookup", "sorted_host_readings",
     "host_readings_preview", "host_reading_count", "readings_schema", "readings_per_host_file_sql",

@@ -392,6 +392,31 @@ def host_load_by_disk_state(spark: SparkSession, sf_dir: str) -> DataFrame:
                  F.avg(F.col("incident").cast("double")).alias("incident_rate")))
 
 
+def disk_space_headroom_days(spark: SparkSession, sf_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                             k: int = 2000) -> DataFrame:
+    """Days of headroom per data centre: how long its depleting disks have left.
+
+    For capacity planning: among series with a falling line whose zero
+    crossing is at or after ``as_of``, the count and the 10th, 50th and 90th
+    percentiles of the days left.  Quantiles come from KLL sketches built per
+    host and merged per data centre (approximate, observed values; the rank
+    error is well under 1% of a group at ``k`` = 2000).
+    """
+    now = float(_as_of_ms(as_of))
+    forecast = forecast_exhaustion(_readings(spark, sf_dir))
+    days_left = (F.col("exhaustion_ms") - F.lit(now)) / F.lit(float(MS_PER_DAY))
+    ahead = forecast.where((F.col("trend") == "depleting") & (F.col("exhaustion_ms") >= F.lit(now)))
+    per_host = ahead.groupBy("ci_code").agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double(days_left, k).alias("sk"))
+    hosts = host_datacenters(read_table(spark, sf_dir, "hosts")).select("ci_code", "datacenter")
+    merged = (per_host.join(hosts, on="ci_code", how="left").groupBy("datacenter")
+              .agg(F.sum("n").alias("disks"), F.kll_merge_agg_double("sk").alias("sk")))
+    q = F.kll_sketch_get_quantile_double("sk", F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9)))
+    return merged.select("datacenter", "disks", q.alias("q")).select(
+        "datacenter", "disks", F.col("q")[0].alias("p10_days"), F.col("q")[1].alias("p50_days"),
+        F.col("q")[2].alias("p90_days"))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over views
 # named like the tables.  The tests run each one and compare it with the job.
 

@@ -108,3 +108,26 @@ def test_exhaustion_text_matches_own_millis(spark, request, folder):
         whole = int(__import__("math").floor(ms + 0.5))
         want = (EPOCH + dt.timedelta(milliseconds=whole)).strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"
         assert r["exhaustion_text"] == want.rjust(24, "0")
+
+
+def test_headroom_quantiles_within_rank_error(spark, sf_dir):
+    import math as m
+
+    from fleetops.sources.tables import read_table
+
+    now = fc._as_of_ms(fc.DEFAULT_AS_OF)
+    forecast = fc.forecast_exhaustion(read_table(spark, sf_dir, "disk_readings")).collect()
+    hosts = {r.ci_code: r.datacenter for r in read_table(spark, sf_dir, "hosts").collect()}
+    groups = {}
+    for r in forecast:
+        if r.trend == "depleting" and r.exhaustion_ms >= now:
+            groups.setdefault(hosts.get(r.ci_code), []).append((r.exhaustion_ms - now) / 86_400_000)
+    got = fc.disk_space_headroom_days(spark, sf_dir).collect()
+    assert {r.datacenter for r in got} == set(groups)
+    for r in got:
+        values = sorted(groups[r.datacenter])
+        assert r.disks == len(values)
+        for q, v in ((0.1, r.p10_days), (0.5, r.p50_days), (0.9, r.p90_days)):
+            want = max(1, m.ceil(q * len(values)))
+            ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) <= 1e-9 * max(1.0, abs(x))]
+            assert ranks and min(abs(k - want) for k in ranks) <= 0.01 * len(values) + 1
