@@ -38,7 +38,7 @@ JOB_NAMES = [
     "host_disk_points", "host_disk_points_global_view", "disk_history_lookup", "sorted_host_readings",
     "host_readings_preview", "host_reading_count", "readings_schema", "readings_per_host_file_sql",
     "readings_to_documents", "readings_parquet_export", "evolving_readings_merge", "readings_ingest",
-    "readings_upsert", "approx_distinct_disks", "approx_free_space_percentiles",
+    "readings_upsert", "approx_distinct_disks", "approx_free_space_percentiles", "inventory_drift",
     # roster and inventory
     "adult_operators", "teen_operators", "operators_by_age", "operator_name_labels",
     "operator_age_next_year", "distinct_operators", "conform_operators",

@@ -14,12 +14,14 @@ from pyspark.sql import types as T
 
 from fleetops.functions.time import utc_day
 from fleetops.operators.history import POINT_KEY, one_per_reading, timed_readings
-from fleetops.plans.forecast import _readings, busiest_host, busiest_series
+import datetime as dt
+
+from fleetops.plans.forecast import DEFAULT_AS_OF, _readings, busiest_host, busiest_series
 from fleetops.session import path_exists, run_folder
 from fleetops.sources.files import (
     query_file, read_merged, write_parquet, write_partitions,
 )
-from fleetops.sources.tables import DISK_READINGS, table_path
+from fleetops.sources.tables import DISK_READINGS, read_table, table_path
 from fleetops.sources.versions import GenerationTable
 
 READING_COLUMNS = [f.name for f in DISK_READINGS.fields]
@@ -339,6 +341,29 @@ def approx_free_space_percentiles(spark: SparkSession, sf_dir: str, k: int = 200
         "datacenter", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+def inventory_drift(spark: SparkSession, sf_dir: str, as_of: dt.datetime | None = None,
+                    quiet_days: int = 7) -> DataFrame:
+    """Host codes where the disk history and the inventory disagree.
+
+    ``not_in_inventory``: a code with disk readings but no inventory row.
+    ``no_recent_readings``: an inventory host whose latest reading (by
+    collection time) is older than ``quiet_days`` before ``as_of``, or that
+    has none.  The readings are first reduced to one row per code (a partial
+    aggregate), so only per-host summaries meet the inventory.
+    """
+    as_of = as_of or DEFAULT_AS_OF
+    readings = _readings(spark, sf_dir)
+    per_code = readings.groupBy("ci_code").agg(F.max("collectiontime").alias("last_reading"))
+    hosts = read_table(spark, sf_dir, "hosts").select("ci_code").distinct()
+    missing = per_code.join(hosts, on="ci_code", how="left_anti").select(
+        "ci_code", F.lit("not_in_inventory").alias("issue"), "last_reading")
+    cutoff = F.lit(as_of) - F.expr(f"INTERVAL {int(quiet_days)} DAYS")
+    quiet = (hosts.join(per_code, on="ci_code", how="left")
+             .where(F.col("last_reading").isNull() | (F.col("last_reading") < cutoff))
+             .select("ci_code", F.lit("no_recent_readings").alias("issue"), "last_reading"))
+    return missing.unionByName(quiet)
+
+
 # Reference SQL (DuckDB dialect) ---------------------------------------------------
 
 _BUSIEST_HOST = """(SELECT ci_code FROM disk_readings GROUP BY ci_code
@@ -400,3 +425,14 @@ FROM (SELECT *, row_number() OVER (PARTITION BY ci_code, disk_logic_name, collec
       FROM disk_readings WHERE collectiontime IS NOT NULL)
 WHERE rn = 1
 """
+
+INVENTORY_DRIFT_SQL = """
+WITH per_code AS (SELECT ci_code, max(collectiontime) AS last_reading FROM disk_readings GROUP BY ci_code),
+inv AS (SELECT DISTINCT ci_code FROM hosts)
+SELECT p.ci_code, 'not_in_inventory' AS issue, p.last_reading
+FROM per_code p WHERE p.ci_code NOT IN (SELECT ci_code FROM inv)
+UNION ALL
+SELECT i.ci_code, 'no_recent_readings' AS issue, p.last_reading
+FROM inv i LEFT JOIN per_code p USING (ci_code)
+WHERE p.last_reading IS NULL OR p.last_reading < TIMESTAMPTZ '2026-03-25 00:00:00+00'
+"""

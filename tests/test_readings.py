@@ -35,6 +35,7 @@ def _row(rid, disk, hours, space, per, loaded_hours, host="h"):
     ("evolving_readings_merge", "EVOLVING_READINGS_MERGE_SQL"),
     ("readings_ingest", "READINGS_INGEST_SQL"),
     ("readings_upsert", "READINGS_UPSERT_SQL"),
+    ("inventory_drift", "INVENTORY_DRIFT_SQL"),
 ])
 def test_against_reference_sql(spark, sf_dir, name, sql):
     check_against_sql(getattr(rd, name)(spark, sf_dir), getattr(rd, sql), sf_dir)
