@@ -131,3 +131,39 @@ def test_headroom_quantiles_within_rank_error(spark, sf_dir):
             want = max(1, m.ceil(q * len(values)))
             ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) <= 1e-9 * max(1.0, abs(x))]
             assert ranks and min(abs(k - want) for k in ranks) <= 0.01 * len(values) + 1
+
+
+def test_fill_rate_change_on_made_up_rows(spark, scratch):
+    from fleetops.sources.tables import HOSTS
+
+    cut = 1_772_323_200_000  # 2026-03-01T00:00:00Z
+    day = 86_400_000
+    rows = [(1, "h", "d", cut - 2 * day, 100, cut), (2, "h", "d", cut - day, 99, cut),
+            (3, "h", "d", cut, 95, cut), (4, "h", "d", cut + day, 91, cut + day),
+            (5, "h", "e", cut - day, 5, cut), (6, "h", "e", cut + day, 5, cut + day)]
+    folder = f"{scratch}/tables"
+    _readings(spark, rows).write.parquet(f"{folder}/disk_readings.parquet")
+    spark.createDataFrame([], HOSTS).write.parquet(f"{folder}/hosts.parquet")
+    got = {r.disk_logic_name: r for r in fc.disk_fill_rate_change(spark, folder).collect()}
+    assert (got["d"].n_before, got["d"].n_after) == (2, 2)
+    assert got["d"].slope_before_per_day == pytest.approx(-1.0)
+    assert got["d"].slope_after_per_day == pytest.approx(-4.0)
+    assert got["d"].ratio == pytest.approx(4.0)
+    assert got["e"].slope_before_per_day is None and got["e"].ratio is None
+
+
+def test_inventory_drift_on_made_up_rows(spark, scratch):
+    from fleetops.plans.readings import inventory_drift
+    from fleetops.sources.tables import HOSTS
+
+    recent = 1_774_915_200_000  # 2026-03-31T00:00:00Z
+    rows = [(1, "known", "/", recent, 10, recent), (2, "stray", "/", recent, 10, recent),
+            (3, "quiet", "/", recent - 30 * 86_400_000, 10, recent)]
+    folder = f"{scratch}/tables"
+    _readings(spark, rows).write.parquet(f"{folder}/disk_readings.parquet")
+    inventory = [(i, code, f"{code}.example", "dc", None, None, EPOCH)
+                 for i, code in enumerate(["known", "quiet", "silent"])]
+    spark.createDataFrame(inventory, HOSTS).write.parquet(f"{folder}/hosts.parquet")
+    got = sorted((r.ci_code, r.issue) for r in inventory_drift(spark, folder).collect())
+    assert got == [("quiet", "no_recent_readings"), ("silent", "no_recent_readings"),
+                   ("stray", "not_in_inventory")]
