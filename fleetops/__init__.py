@@ -7,4 +7,5 @@ Subpackages:
 - ``operators``: reusable DataFrame operators (history rules, trend fits, sketches, models).
 - ``plans``: the jobs, each a function of (spark, folder of tables).
 - ``streaming``: Structured Streaming jobs and their exactly-once sinks.
+- ``jobs`` and ``python -m fleetops``: the runnable jobs by name, and the command line.
 """
