@@ -34,12 +34,16 @@ def millis_to_timestamp(ms: Column | str) -> Column:
     return F.when(inside, F.timestamp_millis(round_half_up(ms)))
 
 
-def format_millis(ms: Column | str) -> Column:
-    """Epoch ms rendered as ISO 8601 UTC text ``yyyy-MM-ddTHH:mm:ss.SSSZ``.
+ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
-    Needs the session zone set to UTC (see ``fleetops.session``).
+
+def format_millis(ms: Column | str, pattern: str = ISO_MILLIS) -> Column:
+    """Epoch ms rounded half up and rendered with a datetime pattern (ISO 8601 UTC by default).
+
+    Null outside years 1-9999.  Needs the session zone set to UTC (see
+    ``fleetops.session``) for the default pattern's ``Z``.
     """
-    return F.date_format(millis_to_timestamp(ms), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    return F.date_format(millis_to_timestamp(ms), pattern)
 
 
 def shift_days(ts: Column | str, days: int) -> Column:

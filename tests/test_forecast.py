@@ -167,3 +167,10 @@ def test_inventory_drift_on_made_up_rows(spark, scratch):
     got = sorted((r.ci_code, r.issue) for r in inventory_drift(spark, folder).collect())
     assert got == [("quiet", "no_recent_readings"), ("silent", "no_recent_readings"),
                    ("stray", "not_in_inventory")]
+
+
+def test_format_millis_custom_pattern(spark):
+    from fleetops.functions.time import format_millis
+
+    df = spark.createDataFrame([(1_700_000_000_000.4,)], "ms double")
+    assert df.select(format_millis("ms", "yyyy-MM-dd HH:mm")).first()[0] == "2023-11-14 22:13"
