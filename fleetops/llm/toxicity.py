@@ -1,6 +1,6 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over letter sequences that mark toxic
+Examples and texts are TF-IDF vectors over word openings that mark toxic
 labels.  The examples stand in a block-max inverted index: per feature and
 block of examples it keeps the largest weight, which bounds every cosine in the
 block.  Blocks are opened from the highest bound down until no unopened one can
@@ -68,9 +68,8 @@ class ExampleIndex:
 
 
 def grams(text: str) -> set[str]:
-    """Letter sequences inside a text's words: whole short words, else every five letters."""
-    return {word[at:at + GRAM] for word in set(WORD.findall(text.lower()))
-            for at in range(max(1, len(word) - GRAM + 1))}
+    """The openings of a text's words, which survive endings and inflection."""
+    return {word[:GRAM] for word in WORD.findall(text.lower())}
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
@@ -92,7 +91,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
 
 
 def marking_features(sample: DataFrame, limit: int, least_evidence: float = 30.0) -> list[str]:
-    """The letter sequences most tied to toxic labels, by log-likelihood ratio."""
+    """The word openings most tied to toxic labels, by log-likelihood ratio."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
@@ -125,16 +124,20 @@ def marking_features(sample: DataFrame, limit: int, least_evidence: float = 30.0
 
 
 def gram_counter(features: list[str]) -> Callable[[str], np.ndarray]:
-    """A function that counts each feature in a text, found in one pass."""
+    """A function that counts each word opening in a text, found in one pass."""
     automaton = ahocorasick.Automaton()
     for position, feature in enumerate(features):
-        automaton.add_word(feature, position)
+        automaton.add_word(feature, (position, len(feature)))
     if features:
         automaton.make_automaton()
 
     def count(text: str) -> np.ndarray:
-        found = [position for _, position in automaton.iter(text.lower())] if features else []
-        return np.bincount(np.array(found, np.int64), minlength=len(features)).astype(np.float32)
+        text, counts = text.lower(), np.zeros(len(features), np.float32)
+        for end, (position, length) in automaton.iter(text) if features else ():
+            begins = not text[end - length:end - length + 1].isalpha() or end < length
+            if begins and (length == GRAM or not text[end + 1:end + 2].isalpha()):
+                counts[position] += 1
+        return counts
 
     return count
 
