@@ -46,6 +46,8 @@ COUNTED = int(0.3 * (1 << 48))
 #: N-grams that a task compares at once.
 REGION_GRAMS = 5_000_000
 PIVOTS = 8
+#: Marks regions that hold a pair of blocks; they are not cut again.
+PAIR = "pair"
 MEMBER_BITS = 26
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                         0x85EBCA77C2B2AE63], np.uint64)
@@ -263,7 +265,9 @@ def split_regions(spark: SparkSession, texts: DataFrame) -> DataFrame:
         texts.write.option("compression", "none").parquet(folder)
         texts = spark.read.parquet(folder)
         large = {row["region"]: row["total"] for row in
-                 texts.groupBy("region").agg(total.alias("total")).where(F.col("total") > REGION_GRAMS).collect()}
+                 texts.where(~F.col("region").contains(PAIR)).groupBy("region")
+                 .agg(total.alias("total"), F.count("*").alias("texts"))
+                 .where((F.col("total") > REGION_GRAMS) & (F.col("texts") > 2)).collect()}
         if not large:
             return texts
         # A cell with most of its parent's texts shows that pivots do not separate them.
@@ -311,7 +315,7 @@ def block_pairs(texts: DataFrame, blocks: int) -> DataFrame:
     block = F.pmod(F.xxhash64("node", F.lit("block")), F.lit(blocks))
     every = F.explode(F.array(*map(F.lit, range(blocks))))
     dealt = texts.withColumn("block", block).withColumn("other", every)
-    name = F.concat_ws("/", "region", F.concat_ws("-", F.lit("pair"), "first", "second"))
+    name = F.concat_ws("/", "region", F.concat_ws("-", F.lit(PAIR), "first", "second"))
     at_home = dealt.where("home").withColumnsRenamed({"block": "first", "other": "second"})
     guests = dealt.withColumnsRenamed({"other": "first", "block": "second"}).where("first != second or not home")
     return (at_home.unionByName(guests.withColumn("home", F.lit(False)))
