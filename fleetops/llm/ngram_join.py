@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetops.llm.components import connected_components
-from fleetops.llm.words import raw_text, read_table, spaced_words
+from fleetops.llm.words import most_frequent, raw_text, read_table, spaced_words
 from fleetops.session import run_folder
 
 WORDS = 5
@@ -101,7 +101,7 @@ def write_sets(documents: DataFrame, folder: str) -> None:
      .write.option("compression", "none").parquet(folder))
 
 
-def common_ngrams(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def common_ngrams(spark: SparkSession, sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """N-grams of more than two texts with their frequencies, sorted; at most ``COMMON_LIMIT``."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,9 +110,11 @@ def common_ngrams(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             low = np.concatenate([grams[:np.searchsorted(grams, COUNTED)] for grams in found] or [np.empty(0)])
             yield pa.record_batch({"gram": low.astype(np.int64)})
 
-    rows = (sets.select("grams").mapInArrow(explode, "gram long").groupBy("gram").agg(F.count("*").alias("n"))
-            .where("n > 2").orderBy(F.desc("n"), "gram").limit(COMMON_LIMIT).toPandas().sort_values("gram"))
-    return rows["gram"].to_numpy(np.uint64), rows["n"].to_numpy(np.int64)
+    folder = run_folder(spark, "ngram-counts")
+    (sets.select("grams").mapInArrow(explode, "gram long").groupBy("gram").agg(F.count("*").alias("n"))
+     .where("n > 2").write.parquet(folder))
+    rows = most_frequent(spark.read.parquet(folder), COMMON_LIMIT).sort_by("gram")
+    return rows["gram"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
 
 
 def first_ngrams(grams: np.ndarray, common: np.ndarray, frequency: np.ndarray) -> np.ndarray:
@@ -126,9 +128,9 @@ def first_ngrams(grams: np.ndarray, common: np.ndarray, frequency: np.ndarray) -
     return grams[:count]
 
 
-def find_regions(sets: DataFrame) -> DataFrame:
+def find_regions(spark: SparkSession, sets: DataFrame) -> DataFrame:
     """``node, region`` of the texts that may have neighbours; linked texts share a region."""
-    common, frequency = common_ngrams(sets)
+    common, frequency = common_ngrams(spark, sets)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -332,7 +334,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     write_sets(documents, folder)
     listed = spark.read.parquet(folder)
     sets = listed.where("grams is not null")
-    found = join_regions(split_regions(spark, region_texts(sets, find_regions(sets))))
+    found = join_regions(split_regions(spark, region_texts(sets, find_regions(spark, sets))))
     target = run_folder(spark, "ngram-links")
     found.write.parquet(target)
     found = spark.read.parquet(target)

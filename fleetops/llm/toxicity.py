@@ -117,7 +117,7 @@ def marking_features(sample: DataFrame, limit: int, least_evidence: float = 30.0
     rows = (
         distinct.mapInArrow(count, "gram string, toxic int, n long")
         .groupBy("gram").agg(a.alias("a"), b.alias("b"))
-        .where((F.col("a") > 0) & (F.col("a") / bad > 4 * F.col("b") / good))
+        .where((F.col("a") > 0) & (F.col("a") / bad > 20 * F.col("b") / good))
         .withColumn("evidence", evidence).where(F.col("evidence") >= least_evidence)
         .orderBy(F.desc("evidence"), "gram").limit(limit).collect())
     return [row["gram"] for row in rows]
@@ -163,7 +163,7 @@ def fit_examples(documents: DataFrame, labels: DataFrame, per_label: int = 3000,
                                    pa.binary())})
 
     rows = (sample.select("doc_id", "toxic", "weight", "text")
-            .mapInArrow(vectors, "doc_id long, toxic int, weight double, counts binary").toPandas())
+            .mapInArrow(vectors, "doc_id long, toxic int, weight double, counts binary").toArrow().to_pandas())
     counts = np.frombuffer(b"".join(rows["counts"]), np.uint16).reshape(len(rows), len(features)).astype(np.float32)
     toxic, weight = (rows["toxic"].to_numpy() > 0).astype(float), rows["weight"].to_numpy(float)
     idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1

@@ -6,6 +6,7 @@ texts cost no decoding.  A null text has no words.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,3 +37,14 @@ def id_bucket(column: str, buckets: int) -> Column:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """Rows with the largest ``n``, at most ``limit`` of them; ties at the border all stay behind."""
+    total, least = 0, None
+    for row in counts.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n")).toLocalIterator():
+        total += row["rows"]
+        if total > limit:
+            break
+        least = row["n"]
+    return counts.where(F.col("n") >= least if least is not None else F.lit(False)).toArrow()
