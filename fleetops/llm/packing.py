@@ -18,8 +18,10 @@ from __future__ import annotations
 import bisect
 import os
 import random
+import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -39,8 +41,9 @@ ISLANDS = 2
 EPOCHS = 2
 POPULATION = 4
 GENERATIONS = 6
-#: Distinct words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+#: Distinct words whose ids a Python process remembers.
+REMEMBERED_WORDS = 800_000
+MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
 
 Packing = list[list[int]]
 
@@ -48,25 +51,35 @@ Packing = list[list[int]]
 class WordTokenizer:
     """Token ids of whole texts, from the remembered ids of their words.
 
-    The vocabulary never joins characters across white space, so the ids of a
-    text are those of its words in turn.
+    The vocabulary lower-cases text and never joins characters across white
+    space, so the ids of a text are those of its words in turn.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+    def encode(self, raw: bytes) -> bytes:
+        """The ids of UTF-8 text as little-endian unsigned 32-bit numbers."""
+        # A lone full stop or comma behind a letter is a token apart, so it can stand apart.
+        words = MARK.sub(rb" \1", raw.lower()).split()
         new = [word for word in set(words) if word not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = list(set(words))
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        if not new:
+            return b"".join(map(self.known.__getitem__, words))
+        listed = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in new],
+                                                  add_special_tokens=False)
+        found = {word: np.array(one.ids, "<u4").tobytes() for word, one in zip(new, listed)}
+        if len(self.known) + len(found) <= REMEMBERED_WORDS:
+            self.known.update(found)
+            return b"".join(map(self.known.__getitem__, words))
+        return b"".join(found[word] if word in found else self.known[word] for word in words)
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer a Python process, so that tasks share what it remembers."""
+    return WordTokenizer(path)
 
 
 def cut_pieces(documents: DataFrame, tokenizer_path: str, length: int = LENGTH) -> DataFrame:
@@ -74,13 +87,12 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, length: int = LENGTH)
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         uid = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows = []
             for doc_id, raw in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                text = (raw.as_py() or b"").decode("utf-8", "replace")
-                ids = tokenizer.encode(text) + end
+                ids = tokenizer.encode(raw.as_py() or b"") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at:at + 4 * length]
                     rows.append((uid, doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
