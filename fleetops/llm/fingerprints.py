@@ -1,7 +1,7 @@
 """SpotSigs fingerprints, in DataFrame functions only.
 
 Common words are anchors.  Behind every anchor, the next ``CHAIN`` content words
-form a chain, and the distinct chains of a text are its signatures.  Running
+before the next anchor form a chain, and the distinct chains of a text are its signatures.  Running
 text is full of anchors, navigation and other page furniture is not, so equal
 articles match in different surroundings.  Two texts are as alike as the
 Jaccard similarity of their signature sets.
@@ -27,21 +27,23 @@ ANCHORS = (
     "au avec dans des du en est et la le les par pas pour que qui sur un une "
     "al con de del el las lo los no para por se su y")
 CHAIN = 2
-
-_WORD, _GAP = r"[\p{L}\p{N}]+", r"[^\p{L}\p{N}]+"
-_ANCHOR = f"(?:{'|'.join(sorted(set(ANCHORS.split())))})"
-#: An anchor, and (as group 1, so that chains may overlap) the content words behind it.
-SPOT = (rf"(?<![\p{{L}}\p{{N}}]){_ANCHOR}(?=((?:{_GAP}(?:{_ANCHOR}{_GAP})*+(?!{_ANCHOR}(?![\p{{L}}\p{{N}}])){_WORD})"
-        rf"{{{CHAIN}}}))")
-BETWEEN = rf"{_GAP}(?:{_ANCHOR}{_GAP})*"
+#: Stands for an anchor in a text reduced to its words.
+MARK = "\x01"
 
 
 def signatures(text: Column) -> Column:
     """The sorted distinct signatures of a text."""
     plain = F.lower(F.coalesce(text, F.lit("")))
-    chains = F.array_distinct(F.regexp_extract_all(plain, F.lit(SPOT), F.lit(1)))
-    hashed = F.transform(chains, lambda chain: F.hash(F.regexp_replace(chain, BETWEEN, " ")))
-    return F.when(F.size(chains) > 0, F.array_sort(F.array_distinct(hashed))).otherwise(F.array(F.hash(plain)))
+    words = F.split(plain, r"[^\p{L}\p{N}]+")
+    marked = F.array_join(F.transform(
+        words, lambda word: F.when(word.isin(*sorted(set(ANCHORS.split()))), MARK).otherwise(word)), " ")
+    # Every part but the first stands behind an anchor.
+    parts = F.transform(F.split(marked, MARK), lambda part, at: F.when(at > 0, F.substring_index(F.trim(part), " ", CHAIN)))
+    chains = F.filter(parts, lambda part: F.length(part) - F.length(F.replace(part, F.lit(" "))) == CHAIN - 1)
+    hashed = F.array_sort(F.array_distinct(F.transform(chains, lambda chain: F.hash(chain))))
+    # A one-element array names the set, so that it is made once and used twice.
+    return F.get(F.transform(F.array(hashed), lambda found: F.when(F.size(found) > 0, found).otherwise(
+        F.array(F.hash(plain)))), F.lit(0))
 
 
 def fingerprint(found: Column) -> Column:
