@@ -40,7 +40,7 @@ def signatures(text: Column) -> Column:
     # Every part but the first stands behind an anchor.
     parts = F.transform(F.split(marked, MARK), lambda part, at: F.when(at > 0, F.substring_index(F.trim(part), " ", CHAIN)))
     chains = F.filter(parts, lambda part: F.length(part) - F.length(F.replace(part, F.lit(" "))) == CHAIN - 1)
-    hashed = F.array_sort(F.array_distinct(F.transform(chains, lambda chain: F.hash(chain))))
+    hashed = F.sort_array(F.array_distinct(F.transform(chains, lambda chain: F.hash(chain))))
     # A one-element array names the set, so that it is made once and used twice.
     return F.get(F.transform(F.array(hashed), lambda found: F.when(F.size(found) > 0, found).otherwise(
         F.array(F.hash(plain)))), F.lit(0))
