@@ -1,60 +1,36 @@
 """Exact order statistics without gathering a column.
 
-``exact_lower_median`` finds the k-th smallest value by distributed
-selection: an approximate quantile sketch (mergeable, bounded memory)
-brackets the wanted rank, one counting pass checks the bracket, and the
-bracket is narrowed until only a bounded number of values lie inside it.
-Only those few values are brought back to pick the exact one.  Each round is
-a pass with partial aggregation, never a full sort or a single-task
-aggregate of all values.
+``exact_lower_median`` finds the k-th smallest value from the counts of the
+distinct values, which are dealt out by range: partial aggregation keeps common
+values small, and only the ranges' totals reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-FINAL_SET = 50_000
-ACCURACY = 10_000
-
-
-def _pick(window: DataFrame, col: str, rank: int) -> float:
-    """The rank-th smallest value of a window of at most FINAL_SET values."""
-    return window.select(col).orderBy(col).limit(rank).agg(F.max(col).alias("v")).first()["v"]
+from fleetops.session import shared_root
 
 
 def kth_smallest(values: DataFrame, col: str, k: int) -> float | None:
-    """The k-th smallest (1-based) value of a column with no nulls or NaNs."""
-    v = F.col(col)
-    lo, hi = float("-inf"), float("inf")   # inclusive bounds of the current window
-    below = 0                              # values known to lie below ``lo``
-    for _ in range(40):
-        window = values.where((v >= lo) & (v <= hi))
-        n = window.count()
-        rank = k - below
-        if n == 0 or not 1 <= rank <= n:
-            return None
-        if n <= FINAL_SET:
-            return _pick(window, col, rank)
-        margin = 2.0 / ACCURACY
-        qs = window.agg(F.percentile_approx(
-            col, [max(rank / n - margin, 0.0), min(rank / n + margin, 1.0)], ACCURACY)).first()[0]
-        a, b = float(qs[0]), float(qs[1])
-        counts = window.agg(
-            F.count(F.when(v < a, 1)).alias("lt_a"),
-            F.count(F.when(v <= b, 1)).alias("le_b"),
-            F.count(F.when(v < b, 1)).alias("lt_b"),
-        ).first()
-        if counts["lt_a"] < rank <= counts["le_b"]:
-            if a == b:
-                return a
-            lo, hi, below = a, b, below + counts["lt_a"]
-        elif rank <= counts["lt_a"]:
-            hi = a
-        else:
-            lo, below = b, below + counts["lt_b"]
+    """The k-th smallest (1-based) value of a column with no nulls or NaNs.
+
+    Equal values are counted first.  The distinct ones are dealt out by range, so
+    the ranges' totals tell which of them holds the k-th value.
+    """
+    shared_root(values.sparkSession)
+    counts = (values.groupBy(col).agg(F.count("*").alias("n")).repartitionByRange(col)
+              .withColumn("part", F.spark_partition_id()).checkpoint())
+    below = 0
+    for row in counts.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect():
+        if below + row["n"] >= k:
+            upto = F.sum("n").over(Window.partitionBy("part").orderBy(col)) + below
+            return (counts.where(F.col("part") == row["part"]).withColumn("upto", upto)
+                    .where(F.col("upto") >= k).agg(F.min(col)).first()[0])
+        below += row["n"]
     return None
 
 

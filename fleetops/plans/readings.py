@@ -207,7 +207,7 @@ def _skip_loaded(spark: SparkSession, rows: DataFrame, table: str, days: list) -
     touched = F.col("day").isin(known) if known else F.lit(False)
     if any(d is None for d in days):
         touched = touched | F.col("day").isNull()
-    loaded = spark.read.parquet(table).where(touched).select(
+    loaded = spark.read.schema(rows.schema).parquet(table).where(touched).select(
         F.col("day").alias("_day"), F.col("reading_id").alias("_rid"))
     match = (rows["reading_id"] == loaded["_rid"]) & rows["day"].eqNullSafe(loaded["_day"])
     return rows.join(loaded, on=match, how="left_anti")
@@ -219,7 +219,8 @@ def readings_ingest(spark: SparkSession, sf_dir: str, target: str | None = None,
     target = target or run_folder(spark, "readings_clean")
     quarantine = quarantine or run_folder(spark, "readings_quarantine")
     ingest_readings(spark, _readings(spark, sf_dir), target, quarantine)
-    return spark.read.parquet(target).select(*READING_COLUMNS, "day")
+    schema = T.StructType([*DISK_READINGS.fields, T.StructField("day", T.DateType())])
+    return spark.read.schema(schema).parquet(target).select(*READING_COLUMNS, "day")
 
 
 # Keyed upsert ------------------------------------------------------------------
@@ -275,14 +276,24 @@ def read_upserted(spark: SparkSession, target: str) -> DataFrame:
 
 def upsert_pending(spark: SparkSession, readings: DataFrame, target: str,
                    batch_col: F.Column | None = None) -> list[str]:
-    """Merge every load batch (UTC day of ``loaded_at``) not yet recorded as merged."""
+    """Merge every load batch (UTC day of ``loaded_at``) not yet recorded as merged.
+
+    A batch is recorded with a checksum of its rows, so a day that received more
+    rows since is merged again.
+    """
     batch = batch_col if batch_col is not None else F.date_format("loaded_at", "yyyy-MM-dd")
     keyed = readings.withColumn("_batch", batch)
     done = _merged_log(spark, target)
-    pending = sorted(r["_batch"] for r in keyed.select("_batch").distinct().collect()
-                     if r["_batch"] not in done)
+    checksum = F.sum(F.xxhash64(*READING_COLUMNS).cast("decimal(38,0)"))
+    found = {r["_batch"]: f"{r['_batch']}/{r['n']}/{r['checksum']}" for r in
+             keyed.groupBy("_batch").agg(F.count("*").alias("n"), checksum.alias("checksum")).collect()}
+    checksum = F.sum(F.xxhash64(*READING_COLUMNS).cast("decimal(38,0)"))
+    found = {r["_batch"]: f"{r['_batch']}/{r['n']}/{r['checksum']}" for r in
+             keyed.groupBy("_batch").agg(F.count("*").alias("n"), checksum.alias("checksum")).collect()}
+    pending = sorted(day for day, label in found.items() if label not in done)
     if pending:
-        merge_batches(spark, keyed.where(F.col("_batch").isin(pending)).drop("_batch"), pending, target)
+        merge_batches(spark, keyed.where(F.col("_batch").isin(pending)).drop("_batch"),
+                      [found[day] for day in pending], target)
     return pending
 
 

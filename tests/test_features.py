@@ -161,3 +161,10 @@ def test_one_hot_drops_last_label(spark):
     rows = {r.s: r.a for r in enc.select("s", as_array("v").alias("a")).collect()}
     assert all(len(a) == 6 for a in rows.values())
     assert rows["b"] == [0.0] * 6 and rows["a"][0] == 1.0
+
+
+def test_median_of_two_large_groups_of_equal_values(spark):
+    from fleetops.operators.quantiles import exact_lower_median
+
+    values = spark.range(200_000).selectExpr("cast(id % 2 + 1 as double) as x")
+    assert exact_lower_median(values, "x") == 1.0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import datetime as dt
 import json
 import math
@@ -184,3 +186,27 @@ def test_repeat_load_reads_only_its_days(spark, scratch):
     plan = pending._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan and "2026-01-04" in plan
     assert [r.reading_id for r in pending.collect()] == [9]
+
+
+def test_a_day_that_arrives_in_two_parts_is_merged_whole(spark, scratch):
+    from fleetops.sources.tables import DISK_READINGS, read_table
+
+    rows = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "disk_readings").where(
+        "reading_id is not null")
+    parts = [rows.where("reading_id % 2 = 0"), rows]
+    for part in parts:
+        rd.upsert_pending(spark, part, f"{scratch}/parts")
+    rd.upsert_pending(spark, rows, f"{scratch}/whole")
+    assert sorted(rd.read_upserted(spark, f"{scratch}/parts").collect(), key=str) == sorted(
+        rd.read_upserted(spark, f"{scratch}/whole").collect(), key=str)
+    assert rows.schema.names == DISK_READINGS.names
+
+
+def test_second_load_after_a_load_without_bad_rows(spark, scratch):
+    from fleetops.sources.tables import read_table
+
+    rows = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "disk_readings")
+    clean = rows.where("disk_space > 1 and disk_space_per between 1 and 99 and collectiontime is not null").limit(50)
+    for load in (clean, rows):
+        rd.ingest_readings(spark, load, f"{scratch}/clean", f"{scratch}/bad")
+    assert spark.read.parquet(f"{scratch}/clean").count() > 50
