@@ -18,7 +18,6 @@ from __future__ import annotations
 import bisect
 import os
 import random
-import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -26,12 +25,13 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetops.llm.words import raw_text, read_table
+from fleetops.llm.words import coded_words, raw_text, read_table, text_runs
 from fleetops.session import run_folder
 
 LENGTH = 4096
@@ -43,7 +43,7 @@ POPULATION = 4
 GENERATIONS = 6
 #: Distinct words whose ids a Python process remembers.
 REMEMBERED_WORDS = 800_000
-MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
+MARK = (r"([A-Za-z])([.,])([ \n])", r"\1 \2\3")
 
 Packing = list[list[int]]
 
@@ -56,24 +56,38 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str) -> None:
+        # Spark runs a task on every core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, raw: bytes) -> bytes:
-        """The ids of UTF-8 text as little-endian unsigned 32-bit numbers."""
-        # A lone full stop or comma behind a letter is a token apart, so it can stand apart.
-        words = MARK.sub(rb" \1", raw.lower()).split()
-        new = [word for word in set(words) if word not in self.known]
-        if not new:
-            return b"".join(map(self.known.__getitem__, words))
+    def word_ids(self, words: list[bytes]) -> list[bytes]:
+        """Per word its ids as little-endian unsigned 32-bit numbers."""
+        new = [word for word in words if word not in self.known]
         listed = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in new],
                                                   add_special_tokens=False)
         found = {word: np.array(one.ids, "<u4").tobytes() for word, one in zip(new, listed)}
         if len(self.known) + len(found) <= REMEMBERED_WORDS:
             self.known.update(found)
-            return b"".join(map(self.known.__getitem__, words))
-        return b"".join(found[word] if word in found else self.known[word] for word in words)
+            return [self.known[word] for word in words]
+        return [found[word] if word in found else self.known[word] for word in words]
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text of a column of UTF-8 bytes; null is empty."""
+        for run in text_runs(texts):
+            # A lone full stop or comma behind a letter is a token apart, so it can stand apart.
+            words, numbers, starts = coded_words(pc.replace_substring_regex(run, *MARK))
+            listed = self.word_ids(words)
+            table = np.frombuffer(b"".join(listed), "<u4")
+            sizes = np.fromiter(map(len, listed), np.int64, len(listed)) // 4
+            counts = sizes[numbers]
+            ends = np.append(0, np.cumsum(counts))
+            first = (np.cumsum(sizes) - sizes)[numbers]
+            ids = table[np.repeat(first - ends[:-1], counts) + np.arange(ends[-1])]
+            borders = ends[starts]
+            for begin, end in zip(borders[:-1], borders[1:]):
+                yield ids[begin:end]
 
 
 @cache
@@ -84,15 +98,15 @@ def word_tokenizer(path: str) -> WordTokenizer:
 
 def cut_pieces(documents: DataFrame, tokenizer_path: str, length: int = LENGTH) -> DataFrame:
     """The pieces of ``doc_id, text``: ``uid, doc_id, piece, start, length, ids_crc32``."""
-    end = np.array([END_ID], "<u4").tobytes()
+    end = np.array([END_ID], "<u4")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
         uid = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows = []
-            for doc_id, raw in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = tokenizer.encode(raw.as_py() or b"") + end
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"])):
+                ids = np.append(found, end).tobytes()
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at:at + 4 * length]
                     rows.append((uid, doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -6,7 +6,11 @@ texts cost no decoding.  A null text has no words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +24,29 @@ def spaced_words(raw: bytes | None) -> list[bytes]:
     return raw.lower().split() if raw else []
 
 
+def coded_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words of UTF-8 texts, the number of every word in turn, and where each text's words begin.
+
+    Words are those of ``spaced_words``.  White space at the ends of a text adds
+    an empty word.
+    """
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null(b"").view(pa.string())))
+    coded = lists.flatten().view(pa.binary()).dictionary_encode()
+    starts = lists.offsets.to_numpy()
+    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), starts - starts[0]
+
+
+def text_runs(texts: pa.Array, size: int = 1 << 23) -> Iterator[pa.Array]:
+    """Slices of a column of texts, of about ``size`` bytes or one text each."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield texts.slice(first, last - first)
+        first = last
+
+
 def alnum_words(raw: bytes | None) -> list[bytes]:
     """Runs of ASCII letters, digits and non-ASCII characters, A-Z lower-cased."""
     return raw.translate(_ALNUM).split() if raw else []
