@@ -7,6 +7,7 @@ import random
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
@@ -21,7 +22,7 @@ def test_word_cache_gives_the_tokenizers_own_ids():
     plain.encode_special_tokens = True
     for text in ["The cat, the CAT... it's 12.5%", "", " \n ", "Fin. Été, ΑΣ.\r\nÖl,\tx. ., a.", "<|endoftext|> é 日本語。",
                  "a b c\x1cd. e"]:
-        got = np.frombuffer(packing.WordTokenizer(TOKENIZER).encode(text.encode()), "<u4").tolist()
+        got = next(packing.WordTokenizer(TOKENIZER).encode(pa.array([text.encode()], pa.binary()))).tolist()
         assert got == plain.encode(text, add_special_tokens=False).ids
 
 
@@ -137,7 +138,10 @@ def test_attention_gradients_match_differences():
 
 def test_scores_do_not_depend_on_the_batch():
     classes = attention.balanced_classes(np.arange(100, 0, -1))
-    model = attention.LanguageModel(attention.initial_weights(), classes, np.zeros((attention.CLASSES, 100), np.float32))
+    pairs = attention.PairTable(np.array([101, 203], np.uint32))
+    model = attention.LanguageModel(
+        attention.initial_weights(), classes, np.zeros((attention.CLASSES, 100), np.float32), pairs,
+        np.ones(len(pairs.keys), np.float32), np.full(100, 0.5, np.float32), np.full(100, 0.1, np.float32))
     texts = [np.arange(size, dtype=np.int32) % 90 for size in (2, 33, 34, 90, 2)]
     together = model.score(texts)
     assert together == pytest.approx([model.score([text])[0] for text in texts], rel=1e-4)
