@@ -42,7 +42,9 @@ EPOCHS = 2
 POPULATION = 4
 GENERATIONS = 6
 #: Distinct words whose ids a Python process remembers.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 600_000
+#: Words encoded at once; the tokenizer's results take far more memory than the ids.
+ENCODED_WORDS = 2000
 MARK = (r"([A-Za-z])([.,])([ \n])", r"\1 \2\3")
 
 Packing = list[list[int]]
@@ -65,9 +67,12 @@ class WordTokenizer:
     def word_ids(self, words: list[bytes]) -> list[bytes]:
         """Per word its ids as little-endian unsigned 32-bit numbers."""
         new = [word for word in words if word not in self.known]
-        listed = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in new],
-                                                  add_special_tokens=False)
-        found = {word: np.array(one.ids, "<u4").tobytes() for word, one in zip(new, listed)}
+        found = {}
+        for first in range(0, len(new), ENCODED_WORDS):
+            part = new[first:first + ENCODED_WORDS]
+            listed = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in part],
+                                                      add_special_tokens=False)
+            found.update((word, np.array(one.ids, "<u4").tobytes()) for word, one in zip(part, listed))
         if len(self.known) + len(found) <= REMEMBERED_WORDS:
             self.known.update(found)
             return [self.known[word] for word in words]

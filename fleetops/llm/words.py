@@ -36,7 +36,7 @@ def coded_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), starts - starts[0]
 
 
-def text_runs(texts: pa.Array, size: int = 1 << 23) -> Iterator[pa.Array]:
+def text_runs(texts: pa.Array, size: int = 1 << 22) -> Iterator[pa.Array]:
     """Slices of a column of texts, of about ``size`` bytes or one text each."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     first = 0
