@@ -24,7 +24,7 @@ def main(argv: list[str] | None = None) -> int:
     runner.add_argument("job", choices=JOB_NAMES)
     runner.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
     runner.add_argument("--out", help="write the result here as Parquet (must not exist)")
-    runner.add_argument("--master", default="local[*]")
+    runner.add_argument("--master")
     runner.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
     runner.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
