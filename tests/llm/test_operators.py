@@ -94,6 +94,33 @@ def test_scores_of_odd_texts(spark, documents):
     assert all(row["score"] < 0 and row["base_score"] < 0 and row["n_known"] <= row["n_tokens"] for row in rows)
 
 
+def test_token_pairs_behind_long_openings_are_learnt(spark):
+    late = "amber violin the copper cactus of " * 5
+    rows = [(at, "the of and " * 300 + late + f"number {at}") for at in range(40)]
+    rows += [(100, "the amber violin"), (101, "the amber cactus")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {row["doc_id"]: row["score"] for row in
+             lm_scoring.score_texts(spark, documents, F.col("doc_id") < 100).collect()}
+    assert found[100] > found[101] + 1
+
+
+def test_joined_token_pairs_score_like_listed_ones(spark, documents, monkeypatch):
+    def scores() -> list[float]:
+        rows = lm_scoring.score_texts(spark, documents, F.col("doc_id") != 24).collect()
+        return [row["score"] for row in sorted(rows, key=lambda row: (row["doc_id"], row["n_tokens"]))]
+
+    listed = scores()
+    monkeypatch.setattr(lm_scoring, "HEAD_PAIRS", 0)
+    assert scores() == pytest.approx(listed, rel=1e-4)
+
+
+def test_weights_of_several_shards_are_averaged(spark, documents, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "SHARD_WINDOWS", 20)
+    monkeypatch.setattr(lm_scoring, "PIECE_WINDOWS", 4)
+    rows = lm_scoring.score_texts(spark, documents, F.col("doc_id") != 24).collect()
+    assert len(rows) == documents.count() and all(-1e6 < row["score"] < 0 for row in rows)
+
+
 def test_languages_of_odd_texts(spark, documents):
     classify = language_id.language_of({"en": b"two words and another text of the end", "de": b"zwei und ein anderer"})
     found = {row["doc_id"]: row["found"]["lang"] for row in

@@ -140,8 +140,8 @@ def test_scores_do_not_depend_on_the_batch():
     classes = attention.balanced_classes(np.arange(100, 0, -1))
     pairs = attention.PairTable(np.array([101, 203], np.uint32))
     model = attention.LanguageModel(
-        attention.initial_weights(), classes, np.zeros((attention.CLASSES, 100), np.float32), pairs,
+        attention.initial_weights(), np.arange(100), classes, np.zeros((attention.CLASSES, 100), np.float32), pairs,
         np.ones(len(pairs.keys), np.float32), np.full(100, 0.5, np.float32), np.full(100, 0.1, np.float32))
     texts = [np.arange(size, dtype=np.int32) % 90 for size in (2, 33, 34, 90, 2)]
-    together = model.score(texts)
-    assert together == pytest.approx([model.score([text])[0] for text in texts], rel=1e-4)
+    together = model.score(texts)[0]
+    assert together == pytest.approx([model.score([text])[0][0] for text in texts], rel=1e-4)
