@@ -33,22 +33,25 @@ MIN_MARGIN = 0.02
 
 def fit_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang",
                      sample_texts: int = 256, piece_chars: int = 1024) -> dict[str, bytes]:
-    """Per language, the openings of ``sample_texts`` distinct texts, as one dictionary.
+    """Per language, ``sample_texts`` distinct openings of texts, as one dictionary.
 
     The sample is bounded whatever the table's size: texts are taken in the
     order of their hash, ``piece_chars`` characters of each.
     """
-    order = Window.partitionBy("lang").orderBy("rank", "piece")
-    rows = (
+    openings = (
         labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
         .select(F.col(lang).cast("string").alias("lang"), F.xxhash64(text).alias("rank"),
-                F.lower(F.substring(text, 1, piece_chars)).alias("piece"))
-        .withColumn("position", F.row_number().over(order))
-        .where(F.col("position") <= sample_texts)
-        .orderBy("lang", "position").collect())
-    pieces: dict[str, dict[str, None]] = {}
+                F.lower(F.substring(text, 1, piece_chars)).alias("piece")))
+    order = Window.partitionBy("lang").orderBy("rank", "code")
+    # Copies have one hash and stand together, so each opening is ranked once.
+    chosen = (
+        openings.groupBy("lang", F.xxhash64("piece").alias("code")).agg(F.min("rank").alias("rank"))
+        .withColumn("position", F.row_number().over(order)).where(F.col("position") <= sample_texts))
+    rows = (openings.join(F.broadcast(chosen.select("lang", "rank")), ["lang", "rank"])
+            .distinct().orderBy("lang", "rank", "piece").collect())
+    pieces: dict[str, list[str]] = {}
     for row in rows:
-        pieces.setdefault(row["lang"], {})[row["piece"]] = None
+        pieces.setdefault(row["lang"], []).append(row["piece"])
     return {name: "\n".join(found).encode() for name, found in sorted(pieces.items())}
 
 

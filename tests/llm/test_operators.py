@@ -128,6 +128,14 @@ def test_languages_of_odd_texts(spark, documents):
     assert (found[20], found[21], found[26], found[22]) == ("und", "und", "und", "en")
 
 
+def test_copies_do_not_fill_a_dictionary(spark):
+    texts = spark.createDataFrame([(f"text number {at}",) for at in range(50)], "text string")
+    first = texts.orderBy(F.xxhash64("text")).first()["text"]
+    copies = spark.range(1000).select(F.lit(first).alias("text"))
+    labelled = texts.unionByName(copies).withColumn("lang", F.lit("en"))
+    assert len(language_id.fit_dictionaries(labelled)["en"].split(b"\n")) == 50
+
+
 def test_toxic_words_are_learnt(spark):
     rows = [(at, f"plain{at % 9} words here {'vilest insult' if at % 3 == 0 else 'kind'} number{at}") for at in range(300)]
     documents = spark.createDataFrame([*rows, (900, None), (901, "")], "doc_id long, text string")
