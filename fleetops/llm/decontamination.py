@@ -13,6 +13,7 @@ blocks of at most ``BLOCK_WORDS`` words, so its size never exceeds that bound.
 
 Defined results: null and empty texts have no words and match nothing.
 Repeated documents are judged one by one; items with equal texts all match.
+Items without an id count as matches, but there is no id to list.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetops.llm.words import alnum_words, raw_text, read_table
+from fleetops.llm.words import ROW_KEY, alnum_words, raw_text, read_table, with_row_keys
 from fleetops.session import run_folder
 
 WINDOW = 10
@@ -141,7 +142,7 @@ def contains(listed: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return (at < len(listed)) & (listed[np.minimum(at, len(listed) - 1)] == wanted)
 
 
-def search_shard(shard: Shard, items: list[tuple[str, np.ndarray]]) -> pa.RecordBatch:
+def search_shard(shard: Shard, items: list[tuple[str | None, np.ndarray]]) -> pa.RecordBatch:
     """Per document of the shard, its matches in the columns of ``FOUND_SCHEMA``."""
     covered = np.zeros(int(shard.doc_starts[-1]) + 1, np.int64)
     exact: list[set] = [set() for _ in shard.doc_ids]
@@ -154,10 +155,10 @@ def search_shard(shard: Shard, items: list[tuple[str, np.ndarray]]) -> pa.Record
                 found = shard.phrase(words[start:start + width], seen)
                 np.add.at(covered, found, 1)
                 np.add.at(covered, found + width, -1)
-                for document in np.unique(shard.document(found)):
+                for document in np.unique(shard.document(found)) if item_id is not None else ():
                     exact[document].add(item_id)
         known = frequencies > 0
-        if known.sum() >= NEAR_WORDS:
+        if item_id is not None and known.sum() >= NEAR_WORDS:
             for document in np.unique(shard.document(shard.near(words[known], frequencies[known]))):
                 close[document].add(item_id)
     places = np.flatnonzero(np.cumsum(covered) > 0)
@@ -173,11 +174,10 @@ def search_shard(shard: Shard, items: list[tuple[str, np.ndarray]]) -> pa.Record
         "near_items": pa.array([sorted(found) for found in close], pa.list_(pa.string()))})
 
 
-def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, np.ndarray]]]:
+def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, np.ndarray]]]:
     """The benchmark's items ``item_id, text`` in blocks of at most ``BLOCK_WORDS`` words."""
     block, size = [], 0
-    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("item_id"),
-                                                          raw_text().alias("text"))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), raw_text().alias("text"))
     for row in items.toLocalIterator():
         words = hashed_words(row["text"])
         if block and size + len(words) > BLOCK_WORDS:
@@ -192,7 +192,7 @@ def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, np.ndarray]]]:
 def search_index(spark: SparkSession, folder: str, benchmark: DataFrame) -> DataFrame:
     """All documents of an index with the places and items of their matches."""
 
-    def searched(items: list[tuple[str, np.ndarray]]) -> DataFrame:
+    def searched(items: list[tuple[str | None, np.ndarray]]) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at in range(batch.num_rows):
@@ -238,5 +238,7 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_contaminated(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark window; the others are rejected."""
-    found = contaminated_documents(spark, documents, benchmark).where(F.size("hits") > 0)
-    return documents.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = with_row_keys(spark, documents)
+    found = contaminated_documents(spark, rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), benchmark)
+    hit = found.where(F.size("hits") > 0).select(F.col("doc_id").alias(ROW_KEY))
+    return rows.join(hit, ROW_KEY, "left_anti").select(documents.columns)

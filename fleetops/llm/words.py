@@ -14,6 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetops.session import run_folder
+
+#: The column that ``with_row_keys`` adds.
+ROW_KEY = "row_key"
+
 _ALNUM = bytes(
     byte + 32 if 65 <= byte <= 90 else byte if 48 <= byte <= 57 or 97 <= byte <= 122 or byte > 127 else 32
     for byte in range(256))
@@ -62,6 +67,13 @@ def id_bucket(column: str, buckets: int) -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % buckets
 
 
+def with_row_keys(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The rows with a number of their own each, written to a table so that it stays the same."""
+    folder = run_folder(spark, "keyed-rows")
+    rows.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

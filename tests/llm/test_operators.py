@@ -71,7 +71,17 @@ def test_benchmark_passages_are_found(spark, documents):
     hits = {(row["doc_id"], tuple(row["items"]), len(row["hits"])) for row in rows if row["hits"]}
     assert hits == {(24, ("1",), 15), (25, ("1",), 15), (22, ("3",), 2), (23, ("3",), 2)}
     clean = decontamination.remove_contaminated(spark, documents, benchmark)
-    assert clean.count() == documents.count() - 6
+    assert clean.count() == documents.count() - 5
+
+
+def test_rows_without_ids_are_judged_too(spark):
+    rows = [(None, "one clean text"), (None, "another clean text"), (None, "two words"), (1, "two words"), (1, "kept text")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = ngram_join.keep_one_of_each(spark, documents)
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, rows[:2] + rows[3:]))
+    benchmark = spark.createDataFrame([(None, "two words")], "item_id long, text string")
+    clean = decontamination.remove_contaminated(spark, documents, benchmark)
+    assert sorted(map(str, map(tuple, clean.collect()))) == sorted(map(str, [*rows[:2], rows[4]]))
 
 
 def test_benchmark_blocks_change_nothing(spark, documents, monkeypatch):
