@@ -221,16 +221,15 @@ def low_space_alerts(spark: SparkSession, readings: DataFrame, out: str, checkpo
                      bootstrap_servers: str | None = None) -> DataFrame:
     """One alert per reading with 0 <= disk_space_per < threshold, published keyed by ci_code.
 
-    Repeated deliveries of a reading are dropped with state bounded by the
-    watermark on load time; each micro-batch's alerts go to their own batch
+    Repeated deliveries of a reading are dropped, however late they arrive, so the
+    state holds the id of every low reading; each micro-batch's alerts go to their own batch
     folder (a replayed batch writes nothing) and are published keyed by ci_code: to the
     topic when a broker is given, otherwise to a per-batch topic log under
     ``out``/topic.
     """
     per = F.col("disk_space_per")
     alerts = (readings.where(F.col("collectiontime").isNotNull() & (per >= 0) & (per < threshold))
-              .withWatermark("loaded_at", "10 days")
-              .dropDuplicatesWithinWatermark(["reading_id"])
+              .dropDuplicates(["reading_id"])
               .select("reading_id", "ci_code", "disk_logic_name", "collectiontime", "disk_space_per"))
 
     def each(batch: DataFrame, batch_id: int) -> None:

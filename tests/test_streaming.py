@@ -140,6 +140,15 @@ def test_low_space_alerts_once(spark, scratch):
     assert sorted(r.reading_id for r in alerts.collect()) == [1, 5]
 
 
+def test_low_space_alerts_of_files_that_arrive_late(spark, scratch):
+    src, days = f"{scratch}/readings", 60 * 24
+    for name, rid, day in (("b0", 1, 40), ("b1", 2, 60), ("b2", 3, 0)):
+        _drop(spark, [_reading(rid, "d", day * days, 1, day * days, per=5)], DISK_READINGS, src, name)
+        alerts = sreadings.low_space_alerts(spark, folder_stream(spark, src, "disk_readings", 1),
+                                            f"{scratch}/out", f"{scratch}/ck", threshold=10)
+    assert sorted(r.reading_id for r in alerts.collect()) == [1, 2, 3]
+
+
 def test_document_stream_quarantines_and_dedupes(spark, scratch):
     src = f"{scratch}/docs"
     _drop(spark, [("a", "i1", '{"x": 1}'), ("b", "i1", '{"x": '), ("c", "i2", "[1, 2]")], METRIC_DOCS, src, "b0")
