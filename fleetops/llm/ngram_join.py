@@ -221,8 +221,12 @@ def shared_ngrams(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
         first = last
 
 
-def join_region(nodes: np.ndarray, home: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, its number of links and the smallest position it is connected with."""
+def join_region(nodes: np.ndarray, home: np.ndarray, sets: list[np.ndarray],
+                guests_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, its number of links and the smallest position it is connected with.
+
+    With ``guests_only``, links between two texts at home are left out.
+    """
     size = np.array([len(grams) for grams in sets])
     links, label = np.zeros(len(sets), np.int64), np.arange(len(sets))
 
@@ -237,6 +241,8 @@ def join_region(nodes: np.ndarray, home: np.ndarray, sets: list[np.ndarray]) ->
         near = 100 * shared >= PERCENT * (size[rows][:, None] + size[None, :] - shared)
         near[np.arange(len(rows)), rows] = False
         near &= home[rows][:, None]
+        if guests_only:
+            near &= ~home
         links[rows] = near.sum(axis=1)
         for row in np.flatnonzero(links[rows]):
             # One representative of each component among the neighbours is enough.
@@ -249,9 +255,13 @@ def join_region(nodes: np.ndarray, home: np.ndarray, sets: list[np.ndarray]) ->
 def join_regions(texts: DataFrame) -> DataFrame:
     """``node, other, links``: every text at home, with a text it is connected to and its number of links."""
 
-    def compare(region: pa.Table) -> pa.Table:
+    def compare(key: tuple[pa.Scalar, ...], region: pa.Table) -> pa.Table:
         nodes, home = region["node"].to_numpy(), region["home"].to_numpy()
-        links, label = join_region(nodes, home, [unpacked(data) for data in region["grams"].to_pylist()])
+        kind, *blocks = key[0].as_py().rpartition("/")[2].split("-")
+        # A block's own links are counted once, where it is paired with itself.
+        across = kind == PAIR and blocks[0] != blocks[1]
+        links, label = join_region(
+            nodes, home, [unpacked(data) for data in region["grams"].to_pylist()], across)
         kept = home | (label != np.arange(len(label)))
         return pa.table({"node": nodes[kept], "other": nodes[label][kept], "links": np.where(home, links, 0)[kept]})
 

@@ -42,6 +42,18 @@ def test_join_is_the_same_when_regions_are_cut(spark, documents, monkeypatch):
     assert sorted(ngram_join.near_duplicates(spark, documents).collect()) == whole
 
 
+def test_links_within_blocks_are_counted_once(spark, monkeypatch):
+    chance = random.Random(3)
+    base = [f"word{at}" for at in range(60)]
+    texts = [" ".join([*base[:chance.randint(50, 60)], f"tail{at}"]) for at in range(60)]
+    sets = [set(ngram_join.ngram_set(text.encode()).tolist()) for text in texts]
+    links = {at: sum(100 * len(one & other) >= 80 * len(one | other) for other in sets) - 1 for at, one in enumerate(sets)}
+    monkeypatch.setattr(ngram_join, "REGION_GRAMS", 1500)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: row["n_links"] for row in ngram_join.near_duplicates(spark, documents).collect()}
+    assert found == links
+
+
 def test_one_of_each_group_stays(spark, documents):
     kept = ngram_join.keep_one_of_each(spark, documents)
     assert kept.columns == documents.columns
