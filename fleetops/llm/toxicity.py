@@ -27,7 +27,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -74,14 +74,15 @@ def grams(text: str) -> set[str]:
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """At most ``per_label`` documents a label, in hash order: ``doc_id, toxic, weight, text``."""
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
-        .groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
+        .groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).cast("int").alias("toxic")))
+    # Every partition hands on its own first rows only.
+    first = [known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
+             for toxic in (0, 1)]
     totals = known.groupBy("toxic").agg(F.count("*").alias("total"))
     chosen = (
-        known.withColumn("position", F.row_number().over(order)).where(F.col("position") <= per_label)
-        .join(F.broadcast(totals), "toxic")
+        first[0].unionByName(first[1]).join(F.broadcast(totals), "toxic")
         .withColumn("weight", F.greatest(F.lit(1.0), F.col("total") / per_label)))
     # At most per_label rows a label, so this side always fits a broadcast.
     return (
