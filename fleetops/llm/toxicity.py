@@ -1,32 +1,31 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over word openings that mark toxic
-labels.  The examples stand in a block-max inverted index: per feature and
-block of examples it keeps the largest weight, which bounds every cosine in the
-block.  Blocks are opened from the highest bound down until no unopened one can
-reach the k nearest, so the neighbours are exact.  Their votes, weighted by
-closeness and by how many labelled rows each example stands for, give the score;
-the nearest toxic example is the evidence.
+Examples and texts are TF-IDF vectors over the openings of all their words.  A
+term's weight grows with how much its presence tells about the label (the root
+of its log-likelihood ratio); by TF-IDF alone, the many ordinary words of a text
+outweigh a few insults.  An inverted index holds the examples of every term, so
+the cosines are exact.  The votes of the k nearest, weighted by closeness and by
+how many labelled rows each example stands for, give the score; the nearest
+toxic example is the evidence.
 
 The classifier learns from a bounded sample (``per_label`` rows a label),
 whatever the table's size; every text is scored whole.  Defined results: a text
-without any marking feature (null and empty ones included) gets the toxic share
-of the labelled examples that have none either.  Without labelled rows every
-score is 0.  A document with conflicting labels counts as toxic.
+without any known term (null and empty ones included) gets the toxic share of
+the labelled rows.  Without labelled rows every score is 0.  A document with
+conflicting labels counts as toxic.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -35,41 +34,42 @@ from fleetops.llm.words import id_bucket, raw_text, read_table
 
 GRAM = 5
 WORD = re.compile(r"[^\W\d_]+")
-BLOCK = 32
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples by feature, in blocks with their largest weights."""
+    """The labelled examples of every term, with the term's part of their unit vectors."""
 
-    features: list[str]
-    idf: np.ndarray
-    vectors: np.ndarray  # examples x features, unit length
-    block_max: np.ndarray  # blocks x features
+    terms: dict[str, int]
+    weights: np.ndarray  # of every term
+    starts: np.ndarray  # where each term's examples begin
+    examples: np.ndarray
+    values: np.ndarray
     toxic: np.ndarray
-    weight: np.ndarray  # labelled rows that an example stands for
+    rows: np.ndarray  # labelled rows that an example stands for
     ids: np.ndarray
-    prior: float  # toxic share of the examples without features
+    prior: float  # toxic share of the labelled rows
 
-    def nearest(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, text: str, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples with the largest cosines, ties to the lower position."""
-        used = np.flatnonzero(query)
-        bounds = self.block_max[:, used] @ query[used]
-        found, cosines = np.empty(0, np.int64), np.empty(0, np.float32)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) == k and bounds[block] < cosines[-1]:
-                break
-            rows = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.vectors)))
-            found = np.concatenate([found, rows])
-            cosines = np.concatenate([cosines, self.vectors[rows][:, used] @ query[used]])
-            best = np.lexsort((found, -cosines))[:k]
-            found, cosines = found[best], cosines[best]
-        return found[cosines > 0], cosines[cosines > 0]
-
-
-def grams(text: str) -> set[str]:
+        found = [(self.terms[gram], n) for gram, n in grams(text).items() if gram in self.terms]
+        if not found:
+            return np.empty(0, np.int64), np.empty(0)
+        used, counts = np.array(found).T
+        query = (1 + np.log(counts)) * self.weights[used]
+        query /= max(np.linalg.norm(query), 1e-9)
+        sizes = self.starts[used + 1] - self.starts[used]
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[used] - np.cumsum(sizes) + sizes, sizes)
+        cosines = np.bincount(self.examples[at], self.values[at] * np.repeat(query, sizes), len(self.ids))
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
+        near = np.flatnonzero((cosines >= least) & (cosines > 0))
+        near = near[np.argsort(-cosines[near], kind="stable")][:k]
+        return near, cosines[near]
+
+
+def grams(text: str) -> Counter[str]:
     """The openings of a text's words, which survive endings and inflection."""
-    return {word[:GRAM] for word in WORD.findall(text.lower())}
+    return Counter([word[:GRAM] for word in WORD.findall(text.lower())])
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
@@ -91,95 +91,51 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
         .where(F.col("text").isNotNull()))
 
 
-def marking_features(sample: DataFrame, limit: int, least_evidence: float = 30.0) -> list[str]:
-    """The word openings most tied to toxic labels, by log-likelihood ratio."""
+def label_evidence(toxic_with: np.ndarray, clean_with: np.ndarray, toxic: int, clean: int) -> np.ndarray:
+    """The log-likelihood ratio of each term's presence and the label, from counts of texts."""
+    share, having = toxic / max(toxic + clean, 1), toxic_with + clean_with
+    total = np.zeros(len(having))
+    for seen, expected in (
+        (toxic_with, having * share), (clean_with, having * (1 - share)),
+        (toxic - toxic_with, (toxic + clean - having) * share),
+        (clean - clean_with, (toxic + clean - having) * (1 - share)),
+    ):
+        total += np.where(seen > 0, seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9)), 0)
+    return 2 * np.maximum(total, 0)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
-        for batch in batches:
-            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                seen[int(toxic > 0)].update(grams(text))
-        for toxic, found in seen.items():
-            yield pa.record_batch({"gram": pa.array(found.keys(), pa.string()),
-                                   "toxic": pa.array([toxic] * len(found), pa.int32()),
-                                   "n": pa.array(found.values(), pa.int64())})
-
-    distinct = sample.select("text", "toxic").dropDuplicates(["text"])
-    sizes = {row["toxic"]: row["n"] for row in distinct.groupBy((F.col("toxic") > 0).cast("int").alias("toxic"))
-             .agg(F.count("*").alias("n")).collect()}
-    if len(sizes) < 2:
-        return []
-    bad, good = float(sizes[1]), float(sizes[0])
-    a = F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0))
-    b = F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0))
-    expected_a, expected_b = (F.col("a") + F.col("b")) * bad / (bad + good), (F.col("a") + F.col("b")) * good / (bad + good)
-    evidence = 2 * (F.col("a") * F.log(F.col("a") / expected_a)
-                    + F.when(F.col("b") > 0, F.col("b") * F.log(F.col("b") / expected_b)).otherwise(0.0))
-    rows = (
-        distinct.mapInArrow(count, "gram string, toxic int, n long")
-        .groupBy("gram").agg(a.alias("a"), b.alias("b"))
-        .where((F.col("a") > 0) & (F.col("a") / bad > 20 * F.col("b") / good))
-        .withColumn("evidence", evidence).where(F.col("evidence") >= least_evidence)
-        .orderBy(F.desc("evidence"), "gram").limit(limit).collect())
-    return [row["gram"] for row in rows]
-
-
-def gram_counter(features: list[str]) -> Callable[[str], np.ndarray]:
-    """A function that counts each word opening in a text, found in one pass."""
-    automaton = ahocorasick.Automaton()
-    for position, feature in enumerate(features):
-        automaton.add_word(feature, (position, len(feature)))
-    if features:
-        automaton.make_automaton()
-
-    def count(text: str) -> np.ndarray:
-        text, counts = text.lower(), np.zeros(len(features), np.float32)
-        for end, (position, length) in automaton.iter(text) if features else ():
-            begins = not text[end - length:end - length + 1].isalpha() or end < length
-            if begins and (length == GRAM or not text[end + 1:end + 2].isalpha()):
-                counts[position] += 1
-        return counts
-
-    return count
-
-
-def weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """TF-IDF vectors of unit length (or zero), one for each row of counts."""
-    values = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * idf
-    return (values / np.maximum(np.linalg.norm(values, axis=-1, keepdims=True), 1e-9)).astype(np.float32)
-
-
-def fit_examples(documents: DataFrame, labels: DataFrame, per_label: int = 3000,
-                 max_features: int = 512) -> ExampleIndex:
+
+def fit_examples(documents: DataFrame, labels: DataFrame, per_label: int = 3000) -> ExampleIndex:
     """Learn from at most ``per_label`` documents of each label."""
-    sample = labelled_sample(documents, labels, per_label)
-    features = marking_features(sample, max_features)
 
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = gram_counter(features)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = [grams(text) for text in batch["text"].to_pylist()]
             yield pa.record_batch({
                 "doc_id": batch["doc_id"].cast(pa.int64()), "toxic": batch["toxic"], "weight": batch["weight"],
-                "counts": pa.array([count(text).astype(np.uint16).tobytes() for text in batch["text"].to_pylist()],
-                                   pa.binary())})
-
-    rows = (sample.select("doc_id", "toxic", "weight", "text")
-            .mapInArrow(vectors, "doc_id long, toxic int, weight double, counts binary").toArrow().to_pandas())
-    counts = np.frombuffer(b"".join(rows["counts"]), np.uint16).reshape(len(rows), len(features)).astype(np.float32)
-    toxic, weight = (rows["toxic"].to_numpy() > 0).astype(float), rows["weight"].to_numpy(float)
-    idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    plain = ~(counts > 0).any(axis=1)
-    prior = float((toxic * weight)[plain].sum() / weight[plain].sum()) if plain.any() else float(toxic.any())
-    kept = np.flatnonzero(~plain)
-    ids = rows["doc_id"].to_numpy()
-    # Examples led by the same feature stand together, which keeps the blocks' bounds tight.
-    kept = kept[np.lexsort((ids[kept], counts[kept].argmax(axis=1)))] if len(kept) else kept
-    examples = weighted(counts[kept], idf)
-    blocks = math.ceil(len(kept) / BLOCK)
-    padded = np.zeros((blocks * BLOCK, len(features)), np.float32)
-    padded[:len(kept)] = examples
-    return ExampleIndex(features, idf, examples, padded.reshape(blocks, BLOCK, -1).max(axis=1) if blocks else padded,
-                        toxic[kept], weight[kept], ids[kept], prior)
+                "code": batch["code"], "terms": pa.array([list(one) for one in found], pa.list_(pa.string())),
+                "counts": pa.array([list(one.values()) for one in found], pa.list_(pa.int32()))})
+
+    rows = (labelled_sample(documents, labels, per_label)
+            .select("doc_id", "toxic", "weight", "text", F.xxhash64("text").alias("code"))
+            .mapInArrow(count, "doc_id long, toxic int, weight double, code long, terms array<string>, counts array<int>")
+            .toArrow().sort_by([("doc_id", "ascending"), ("code", "ascending")]).combine_chunks())
+    toxic, weight = rows["toxic"].to_numpy() > 0, rows["weight"].to_numpy()
+    coded = pc.list_flatten(rows["terms"]).combine_chunks().dictionary_encode()
+    term, names = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+    owner = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["terms"]).to_numpy())
+    # Copies of a text tell no more than one.
+    once = np.zeros(len(rows), bool)
+    once[np.unique(rows["code"].to_numpy(), return_index=True)[1]] = True
+    having = [np.bincount(term[(once & kind)[owner]], minlength=len(names)) for kind in (toxic, ~toxic)]
+    evidence = label_evidence(*having, int((once & toxic).sum()), int((once & ~toxic).sum()))
+    weights = (np.log((1 + once.sum()) / (1 + having[0] + having[1])) + 1) * np.sqrt(evidence)
+    values = (1 + np.log(pc.list_flatten(rows["counts"]).to_numpy())) * weights[term]
+    values /= np.maximum(np.sqrt(np.bincount(owner, values ** 2, len(rows))), 1e-9)[owner]
+    order = np.argsort(term, kind="stable")
+    return ExampleIndex(
+        {name: at for at, name in enumerate(names)}, weights, np.searchsorted(term[order], np.arange(len(names) + 1)),
+        owner[order].astype(np.int32), values[order].astype(np.float32), toxic.astype(float), weight,
+        rows["doc_id"].to_numpy(), float((toxic * weight).sum() / weight.sum()) if len(rows) else 0.0)
 
 
 def toxicity_of(index: ExampleIndex, k: int = 15, doubt: float = 0.25) -> Callable[[Column], Column]:
@@ -190,15 +146,11 @@ def toxicity_of(index: ExampleIndex, k: int = 15, doubt: float = 0.25) -> Callab
 
     @pandas_udf("score double, evidence long")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        count = gram_counter(index.features)
         for batch in batches:
             scores, evidence = np.full(len(batch), index.prior), [None] * len(batch)
             for row, raw in enumerate(batch):
-                counts = count(raw.decode("utf-8", "replace")) if raw else np.zeros(0)
-                if not counts.any() or not len(index.vectors):
-                    continue
-                near, cosines = index.nearest(weighted(counts, index.idf), k)
-                votes = cosines / (1.0001 - np.minimum(cosines, 1)) ** 0.5 * index.weight[near]
+                near, cosines = index.nearest(raw.decode("utf-8", "replace") if raw else "", k)
+                votes = cosines / (1.0001 - np.minimum(cosines, 1)) ** 0.5 * index.rows[near]
                 scores[row] = ((votes * index.toxic[near]).sum() + doubt * index.prior) / (votes.sum() + doubt)
                 bad = near[index.toxic[near] > 0]
                 evidence[row] = int(index.ids[bad[0]]) if len(bad) else None

@@ -168,6 +168,15 @@ def test_toxic_words_are_learnt(spark):
     assert found[900] == found[901] < 0.5
 
 
+def test_rare_toxic_words_are_learnt_from_few_labels(spark):
+    rows = [(at, f"plain{at % 9} words here {'vilest' if at % 7 == 0 else 'kind'} number{at}") for at in range(70)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(at, int(at % 7 == 0)) for at in range(35)], "doc_id long, toxic int")
+    score = toxicity.toxicity_of(toxicity.fit_examples(documents, labels))
+    found = {row[0]: row[1] for row in documents.select("doc_id", score(raw_text())["score"]).collect()}
+    assert all((found[at] >= 0.5) == (at % 7 == 0) for at in range(35, 70))
+
+
 def test_fingerprints_and_similar_pairs(spark):
     text = " ".join(f"the noun{at} verb{at} and" for at in range(40))
     rows = [(1, text), (2, text), (3, text + " the last words"), (4, "unlike the other ones of all"), (5, None), (6, "")]
