@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetops.llm.components import connected_components
-from fleetops.llm.words import ROW_KEY, most_frequent, raw_text, read_table, spaced_words, with_row_keys
+from fleetops.llm.words import most_frequent, raw_text, read_table, spaced_words, with_row_keys
 from fleetops.session import run_folder
 
 WORDS = 5
@@ -366,10 +366,10 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """One row of every component: the one with the smallest doc_id.  Rows without a doc_id come last."""
-    rows = with_row_keys(spark, documents)
-    numbered = rows.select(F.col(ROW_KEY).alias("doc_id"), "text")
-    kept = near_duplicates(spark, numbered).select(F.col("doc_id").alias(ROW_KEY), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY))
-    chosen = (rows.select(ROW_KEY, "doc_id").join(kept, ROW_KEY).groupBy("component_id").agg(first.alias("first"))
-              .select(F.col(f"first.{ROW_KEY}").alias(ROW_KEY)))
-    return rows.join(chosen, ROW_KEY, "left_semi").select(documents.columns)
+    rows, key = with_row_keys(spark, documents)
+    numbered = rows.select(F.col(key).alias("doc_id"), "text")
+    kept = near_duplicates(spark, numbered).select(F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key))
+    chosen = (rows.select(key, "doc_id").join(kept, key).groupBy("component_id").agg(first.alias("first"))
+              .select(F.col(f"first.{key}").alias(key)))
+    return rows.join(chosen, key, "left_semi").select(documents.columns)

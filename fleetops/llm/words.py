@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from fleetops.session import run_folder
 
-#: The column that ``with_row_keys`` adds.
-ROW_KEY = "row_key"
-
 _ALNUM = bytes(
     byte + 32 if 65 <= byte <= 90 else byte if 48 <= byte <= 57 or 97 <= byte <= 122 or byte > 127 else 32
     for byte in range(256))
@@ -67,11 +64,17 @@ def id_bucket(column: str, buckets: int) -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % buckets
 
 
-def with_row_keys(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """The rows with a number of their own each, written to a table so that it stays the same."""
+def with_row_keys(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a number of their own each, and the name of that new column.
+
+    They are written to a table, so that the numbers stay the same.
+    """
+    taken, key = {name.lower() for name in rows.columns}, "row_key"
+    while key in taken:
+        key = f"_{key}"
     folder = run_folder(spark, "keyed-rows")
-    rows.withColumn(ROW_KEY, F.monotonically_increasing_id()).write.parquet(folder)
-    return spark.read.parquet(folder)
+    rows.withColumn(key, F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder), key
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
