@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetops.llm.components import connected_components
-from fleetops.llm.words import most_frequent, raw_text, read_table, spaced_words, with_row_keys
+from fleetops.llm.words import frees_memory, most_frequent, raw_text, read_table, spaced_words, with_row_keys
 from fleetops.session import run_folder
 
 WORDS = 5
@@ -81,6 +81,7 @@ def unpacked(data: bytes) -> np.ndarray:
 def write_sets(documents: DataFrame, folder: str) -> None:
     """Per document its set's size and node; the set itself at its first place in a task."""
 
+    @frees_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -104,6 +105,7 @@ def write_sets(documents: DataFrame, folder: str) -> None:
 def common_ngrams(spark: SparkSession, sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """N-grams of more than two texts with their frequencies, sorted; at most ``COMMON_LIMIT``."""
 
+    @frees_memory
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [unpacked(data) for data in batch["grams"].to_pylist()]
@@ -132,6 +134,7 @@ def find_regions(spark: SparkSession, sets: DataFrame) -> DataFrame:
     """``node, region`` of the texts that may have neighbours; linked texts share a region."""
     common, frequency = common_ngrams(spark, sets)
 
+    @frees_memory
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = [first_ngrams(unpacked(data), common, frequency) for data in batch["grams"].to_pylist()]
@@ -175,6 +178,7 @@ def region_texts(sets: DataFrame, regions: DataFrame) -> DataFrame:
     """The sets of all texts in regions: ``region string, home, node, grams``, each set once."""
     bitmap = membership(regions)
 
+    @frees_memory
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(in_bitmap(bitmap, batch["node"].to_numpy())))
@@ -302,6 +306,7 @@ def voronoi_cells(texts: DataFrame) -> DataFrame:
         texts.where("home").select("region", "node", "grams").withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= PIVOTS).groupBy("region").agg(F.collect_list("grams").alias("pivots")))
 
+    @frees_memory
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []

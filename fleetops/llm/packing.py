@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetops.llm.words import coded_words, raw_text, read_table, text_runs
+from fleetops.llm.words import coded_words, frees_memory, hashed, raw_text, read_table, text_runs
 from fleetops.session import run_folder
 
 LENGTH = 4096
@@ -42,9 +42,11 @@ EPOCHS = 2
 POPULATION = 4
 GENERATIONS = 6
 #: Distinct words whose ids a Python process remembers.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 #: Words encoded at once; the tokenizer's results take far more memory than the ids.
 ENCODED_WORDS = 2000
+#: How control strings begin.
+CONTROL = "<|"
 MARK = (r"([A-Za-z])([.,])([ \n])", r"\1 \2\3")
 
 Packing = list[list[int]]
@@ -54,45 +56,60 @@ class WordTokenizer:
     """Token ids of whole texts, from the remembered ids of their words.
 
     The vocabulary lower-cases text and never joins characters across white
-    space, so the ids of a text are those of its words in turn.
+    space, so the ids of a text are those of its words in turn.  Texts with a
+    control string such as ``<|endoftext|>``, which is one token, are encoded whole.
+    Words are known by 64-bit hashes, and their ids lie in one array: a few dozen
+    bytes a word, because Python processes outlive their tasks.
     """
 
     def __init__(self, path: str) -> None:
         # Spark runs a task on every core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-
-    def word_ids(self, words: list[bytes]) -> list[bytes]:
-        """Per word its ids as little-endian unsigned 32-bit numbers."""
-        new = [word for word in words if word not in self.known]
-        found = {}
+        self.codes, self.starts, self.sizes = np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
+        self.ids = np.empty(0, np.uint32)
+
+    def word_ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and where in it each word's ids start and how many they are."""
+        codes = hashed(words)
+        at = np.minimum(np.searchsorted(self.codes, codes), max(len(self.codes) - 1, 0))
+        known = self.codes[at] == codes if len(self.codes) else np.zeros(len(words), bool)
+        new, found = np.flatnonzero(~known), []
         for first in range(0, len(new), ENCODED_WORDS):
-            part = new[first:first + ENCODED_WORDS]
-            listed = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in part],
-                                                      add_special_tokens=False)
-            found.update((word, np.array(one.ids, "<u4").tobytes()) for word, one in zip(part, listed))
-        if len(self.known) + len(found) <= REMEMBERED_WORDS:
-            self.known.update(found)
-            return [self.known[word] for word in words]
-        return [found[word] if word in found else self.known[word] for word in words]
+            listed = self.tokenizer.encode_batch_fast(
+                [words[one].decode("utf-8", "replace") for one in new[first:first + ENCODED_WORDS]], add_special_tokens=False)
+            found += [np.array(one.ids, np.uint32) for one in listed]
+        ids = np.concatenate([self.ids, *found])
+        starts, sizes = np.empty(len(words), np.int32), np.empty(len(words), np.int32)
+        if len(self.codes):
+            starts[known], sizes[known] = self.starts[at[known]], self.sizes[at[known]]
+        sizes[new] = [len(one) for one in found]
+        starts[new] = len(self.ids) + np.cumsum(sizes[new]) - sizes[new]
+        if len(new) and len(self.codes) + len(new) <= REMEMBERED_WORDS:
+            order = np.argsort(np.concatenate([self.codes, codes[new]]), kind="stable")
+            self.codes, self.starts, self.sizes = (
+                np.concatenate(parts)[order] for parts in (
+                    (self.codes, codes[new]), (self.starts, starts[new]), (self.sizes, sizes[new])))
+            self.ids = ids
+        return ids, starts, sizes
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text of a column of UTF-8 bytes; null is empty."""
         for run in text_runs(texts):
+            whole = pc.fill_null(pc.match_substring(run, CONTROL), False).to_pylist()
             # A lone full stop or comma behind a letter is a token apart, so it can stand apart.
             words, numbers, starts = coded_words(pc.replace_substring_regex(run, *MARK))
-            listed = self.word_ids(words)
-            table = np.frombuffer(b"".join(listed), "<u4")
-            sizes = np.fromiter(map(len, listed), np.int64, len(listed)) // 4
+            table, first, sizes = self.word_ids(words)
             counts = sizes[numbers]
-            ends = np.append(0, np.cumsum(counts))
-            first = (np.cumsum(sizes) - sizes)[numbers]
-            ids = table[np.repeat(first - ends[:-1], counts) + np.arange(ends[-1])]
+            ends = np.append(0, np.cumsum(counts, dtype=np.int64))
+            ids = table[np.repeat(first[numbers] - ends[:-1], counts) + np.arange(ends[-1])]
             borders = ends[starts]
-            for begin, end in zip(borders[:-1], borders[1:]):
-                yield ids[begin:end]
+            for at, (begin, end) in enumerate(zip(borders[:-1], borders[1:])):
+                if whole[at]:
+                    text = run[at].as_py().decode("utf-8", "replace")
+                    yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+                else:
+                    yield ids[begin:end]
 
 
 @cache
@@ -105,6 +122,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, length: int = LENGTH)
     """The pieces of ``doc_id, text``: ``uid, doc_id, piece, start, length, ids_crc32``."""
     end = np.array([END_ID], "<u4")
 
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
         uid = TaskContext.get().partitionId() << 40

@@ -6,11 +6,14 @@ texts cost no decoding.  A null text has no words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,27 @@ def coded_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), starts - starts[0]
 
 
+def frees_memory(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A generator for Spark tasks that gives unused memory back at its end: Python processes outlive their tasks."""
+
+    @wraps(work)
+    def run(batches: Iterator) -> Iterator:
+        try:
+            yield from work(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+
+    return run
+
+
+def hashed(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of every word."""
+    return (np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) ^ np.uint64(1 << 63)).view(np.int64)
+
+
 def text_runs(texts: pa.Array, size: int = 1 << 22) -> Iterator[pa.Array]:
     """Slices of a column of texts, of about ``size`` bytes or one text each."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)

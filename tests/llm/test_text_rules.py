@@ -19,7 +19,6 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def test_word_cache_gives_the_tokenizers_own_ids():
     plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
     for text in ["The cat, the CAT... it's 12.5%", "", " \n ", "Fin. Été, ΑΣ.\r\nÖl,\tx. ., a.", "<|endoftext|> é 日本語。",
                  "a b c\x1cd. e"]:
         got = next(packing.WordTokenizer(TOKENIZER).encode(pa.array([text.encode()], pa.binary()))).tolist()
@@ -145,3 +144,13 @@ def test_scores_do_not_depend_on_the_batch():
     texts = [np.arange(size, dtype=np.int32) % 90 for size in (2, 33, 34, 90, 2)]
     together = model.score(texts)[0]
     assert together == pytest.approx([model.score([text])[0][0] for text in texts], rel=1e-4)
+
+
+def test_control_strings_are_one_token_as_the_tokenizer_has_it():
+    plain = Tokenizer.from_file(TOKENIZER)
+    texts = ["a<|endoftext|>b, c", "a <|ENDOFTEXT|> b", "<|startoftext|>", "plain. Words", "<| no control", "plain words."]
+    for _ in range(2):
+        tokenizer = packing.WordTokenizer(TOKENIZER)
+        for _ in range(2):
+            got = tokenizer.encode(pa.array([text.encode() for text in texts], pa.binary()))
+            assert [ids.tolist() for ids in got] == [plain.encode(text, add_special_tokens=False).ids for text in texts]
