@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetops.llm.words import alnum_words, raw_text, read_table, with_row_keys
+from fleetops.llm.words import alnum_words, raw_text, read_table, with_row_keys, written_keys
 from fleetops.session import run_folder
 
 WINDOW = 10
@@ -241,4 +241,4 @@ def remove_contaminated(spark: SparkSession, documents: DataFrame, benchmark: Da
     rows, key = with_row_keys(spark, documents)
     found = contaminated_documents(spark, rows.select(F.col(key).alias("doc_id"), "text"), benchmark)
     hit = found.where(F.size("hits") > 0).select(F.col("doc_id").alias(key))
-    return rows.join(hit, key, "left_anti").select(documents.columns)
+    return rows.join(written_keys(spark, hit), key, "left_anti").select(documents.columns)

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetops.llm.components import connected_components
-from fleetops.llm.words import frees_memory, most_frequent, raw_text, read_table, spaced_words, with_row_keys
+from fleetops.llm.words import frees_memory, most_frequent, raw_text, read_table, spaced_words, with_row_keys, written_keys
 from fleetops.session import run_folder
 
 WORDS = 5
@@ -377,4 +377,4 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key))
     chosen = (rows.select(key, "doc_id").join(kept, key).groupBy("component_id").agg(first.alias("first"))
               .select(F.col(f"first.{key}").alias(key)))
-    return rows.join(chosen, key, "left_semi").select(documents.columns)
+    return rows.join(written_keys(spark, chosen), key, "left_semi").select(documents.columns)

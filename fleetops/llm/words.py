@@ -101,6 +101,13 @@ def with_row_keys(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, str]
     return spark.read.parquet(folder), key
 
 
+def written_keys(spark: SparkSession, keys: DataFrame) -> DataFrame:
+    """Row numbers in a table of their own, so that Spark knows its size before it plans a join with whole texts."""
+    folder = run_folder(spark, "chosen-rows")
+    keys.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
