@@ -11,7 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetops.plans import (
-    documents, forecast, logs, metric_features, metric_models, notes, ratings, readings, roster,
+    documents, forecast, logs, metric_features, metric_models, notes, ratings, readings, reviews,
+    roster,
 )
 from fleetops.streaming import documents as stream_documents
 from fleetops.streaming import lines as stream_lines
@@ -21,7 +22,7 @@ from fleetops.streaming import records as stream_records
 Job = Callable[..., DataFrame]
 
 _MODULES = [
-    forecast, readings, roster, metric_features, metric_models, notes, documents, logs, ratings,
+    forecast, readings, roster, metric_features, metric_models, notes, documents, logs, ratings, reviews,
     stream_records, stream_lines, stream_readings, stream_documents,
 ]
 
@@ -48,18 +49,22 @@ JOB_NAMES = [
     "normalize_metrics", "pca_metrics", "keyed_split", "kmeans_assign", "kmeans_summary",
     "incident_tree_classifier", "latency_tree_regressor", "latency_forest_regressor", "describe_trees",
     "latency_linear_fit", "latency_ridge_fit", "latency_lasso_fit", "score_incident_risk",
-    "staged_model_fit",
+    "staged_model_fit", "incident_tree_categorical", "incident_risk_by_cpu",
     # alert notes
     "tokenize_notes", "regex_tokenize_notes", "note_token_counts", "hashed_note_terms", "note_tf_idf",
     "embed_notes", "severity_naive_bayes",
     # documents, cells, requests, log lines, ratings
     "index_documents", "search_documents_page", "search_documents_term", "search_documents_range",
     "flatten_web_cells", "latest_web_cells", "sign_api_requests", "split_log_words", "total_line_length",
-    "dashboard_als_evaluate", "dashboard_recommendations",
+    "dashboard_als_evaluate", "dashboard_recommendations", "recommender_error_by_dashboard", "dashboard_scoreboard",
+    "dashboard_affinity_rules",
+    # daily reviews of hosts
+    "host_daily_review", "note_incident_agreement",
     # streams
     "stream_value_count", "stream_offset_ranges", "stream_concat_by_key", "stream_tee_log",
     "record_stream_ingest", "stream_enrich_records", "mirror_topic_records", "top_message_keys_approx",
-    "stream_word_count", "streaming_disk_forecast", "stream_low_space_alerts", "stream_index_documents",
+    "stream_word_count", "streaming_disk_forecast", "stream_low_space_alerts", "stream_exhaustion_alerts",
+    "stream_index_documents",
 ]
 
 

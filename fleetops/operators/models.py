@@ -7,8 +7,6 @@ the driver.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +47,13 @@ def join_predictions(actual: DataFrame, predicted: DataFrame, keys: list[str]) -
     return actual.join(one, on=keys, how="inner")
 
 
-def align_predictions(predicted: DataFrame, labels: DataFrame, row_id: str) -> DataFrame:
-    """Pair predictions with labels kept in a separate table by a shared row id."""
-    return predicted.join(labels, on=row_id, how="inner")
+def align_predictions(predicted: DataFrame, labels: DataFrame, row_id: str | list[str],
+                      all_labels: bool = False) -> DataFrame:
+    """Pair predictions with labels kept in a separate table by a shared row id.
+
+    With ``all_labels`` labels without a prediction stay, with nulls.
+    """
+    return predicted.join(labels, on=row_id, how="right" if all_labels else "inner")
 
 
 def accuracy(df: DataFrame, label: str, prediction: str) -> DataFrame:
@@ -68,20 +70,39 @@ def regression_error(df: DataFrame, label: str, prediction: str) -> DataFrame:
         "rmse", F.sqrt("mse"))
 
 
-_NODE = re.compile(r"^(\s*)(If|Else|Predict)\s*\(?(.*?)\)?\s*$")
+def write_report(spark: SparkSession, folder: str, figures: dict[str, float]) -> None:
+    """Write the figures that describe a model as rows ``figure, value``."""
+    rows = [(name, None if value is None else float(value)) for name, value in figures.items()]
+    spark.createDataFrame(rows, "figure string, value double").coalesce(1).write.parquet(folder)
+
 
+TREE_NODES = ("tree int, node int, parent int, depth int, kind string, feature string, threshold double, "
+              "left_values array<double>, rule string, prediction double, impurity double")
 
-def describe_trees(spark: SparkSession, model) -> DataFrame:
-    """The learned splits of a tree or forest as rows (tree, node, depth, kind, rule)."""
-    trees = getattr(model, "trees", None) or [model]
+
+def describe_trees(spark: SparkSession, model, features: list[str]) -> DataFrame:
+    """The nodes of a tree or forest as rows; the root of each tree is node 0 at depth 0.
+
+    ``if`` nodes send a row to their first child when its feature is at most ``threshold``, or, for
+    categories, among ``left_values``; ``predict`` nodes are leaves.
+    """
     rows = []
-    for t, tree in enumerate(trees):
-        node = 0
-        for line in tree.toDebugString.splitlines()[1:]:
-            m = _NODE.match(line)
-            if not m:
-                continue
-            indent, kind, rule = m.groups()
-            rows.append((t, node, len(indent) // 1 - 1, kind.lower(), rule.strip()))
-            node += 1
-    return spark.createDataFrame(rows, "tree int, node int, depth int, kind string, rule string")
+    for number, tree in enumerate(getattr(model, "trees", None) or [model]):
+        todo, count = [(tree._call_java("rootNode"), None, 0)], 0
+        while todo:
+            node, parent, depth = todo.pop()
+            feature = threshold = values = rule = None
+            if node.subtreeDepth():
+                split = node.split()
+                feature = features[split.featureIndex()]
+                if split.getClass().getSimpleName() == "ContinuousSplit":
+                    threshold = split.threshold()
+                    rule = f"{feature} <= {threshold}"
+                else:
+                    values = sorted(split.leftCategories())
+                    rule = f"{feature} in {values}"
+                todo += [(node.rightChild(), count, depth + 1), (node.leftChild(), count, depth + 1)]
+            rows.append((number, count, parent, depth, "if" if rule else "predict", feature, threshold, values, rule,
+                         node.prediction(), node.impurity()))
+            count += 1
+    return spark.createDataFrame(rows, TREE_NODES)

@@ -14,18 +14,20 @@ import logging
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.regression import (
-    DecisionTreeRegressor, LinearRegression, RandomForestRegressor,
+    DecisionTreeRegressor, IsotonicRegression, LinearRegression, RandomForestRegressor,
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetops.functions.vectors import as_array
+from fleetops.functions.vectors import as_array, as_vector
 from fleetops.operators.models import (
-    accuracy, describe_trees as tree_rows, keyed_sides, regression_error, split_rows,
+    accuracy, describe_trees as tree_rows, keyed_sides, regression_error, split_rows, write_report,
+)
+from fleetops.plans.metric_features import (
+    FEATURES, complete_rows, fit_label_indexer, host_metrics, restore_labels, with_feature_vector,
 )
-from fleetops.plans.metric_features import FEATURES, host_metrics, with_feature_vector
 from fleetops.session import run_folder
 from fleetops.sources.versions import read_latest_version, write_version
 
@@ -102,50 +104,111 @@ def fit_incident_tree(train: DataFrame, seed: int = SPLIT_SEED):
         train.withColumn("incident_d", F.col("incident").cast("double")))
 
 
-def incident_tree_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hold-out predictions of a depth-5 Gini tree for incidents (70/30 keyed split)."""
+def report_model(spark: SparkSession, report: str | None, name: str, figures: dict[str, float], model,
+                 features: list[str] = FEATURES) -> None:
+    """Write a model's figures and its trees as tables ``figures`` and ``trees`` below a folder."""
+    report = report or run_folder(spark, f"{name}-report")
+    write_report(spark, f"{report}/figures", figures)
+    tree_rows(spark, model, features).write.parquet(f"{report}/trees")
+    log.info("%s: %s; trees in %s", name, figures, report)
+
+
+def incident_tree_classifier(spark: SparkSession, sf_dir: str, report: str | None = None) -> DataFrame:
+    """Hold-out predictions of a depth-5 Gini tree for incidents (70/30 keyed split).
+
+    Test accuracy, test error and the tree are written as tables to the ``report`` folder.
+    """
     train, test = _tree_split(spark, sf_dir)
     model = fit_incident_tree(train)
     predictions = model.transform(test).select(
         "sample_id", "incident", F.col("prediction").cast("int").alias("predicted"))
-    report = accuracy(predictions, "incident", "predicted").first()
-    log.info("incident tree: test accuracy %.4f, test error %.4f\n%s",
-             report["accuracy"], report["test_error"], model.toDebugString)
+    report_model(spark, report, "incident_tree", accuracy(predictions, "incident", "predicted").first().asDict(), model)
+    return predictions
+
+
+CATEGORY_FEATURES = ["os", "datacenter", "weekday", *FEATURES]
+
+
+def incident_vectors(metrics: DataFrame) -> DataFrame:
+    """Complete samples with ``vector``: codes of platform and site, ISO weekday, and the five metrics."""
+    coded = fit_label_indexer(metrics, "os", "os_code").transform(metrics)
+    coded = fit_label_indexer(metrics, "datacenter", "datacenter_code").transform(coded)
+    return complete_rows(coded).withColumn("vector", as_vector(F.array(
+        "os_code", "datacenter_code", (F.weekday("sampled_at") + 1).cast("double"), *FEATURES)))
+
+
+def incident_tree_categorical(spark: SparkSession, sf_dir: str, max_categories: int = 10,
+                              report: str | None = None) -> DataFrame:
+    """Predict incidents from load, platform, site and weekday, the last three as categories.
+
+    A slot of the vector with at most ``max_categories`` values is re-coded, and the tree may send any set of its
+    values to one side.  A depth-5 Gini tree learns from 70 % of the samples.  Test accuracy,
+    test error and the tree are written as tables to the ``report`` folder.
+    """
+    vectors = incident_vectors(host_metrics(spark, sf_dir))
+    indexed = VectorIndexer(inputCol="vector", outputCol="features", maxCategories=max_categories).fit(vectors).transform(vectors)
+    labels = StringIndexer(inputCol="incident", outputCol="label", stringOrderType="alphabetAsc").fit(indexed)
+    sided = keyed_sides(labels.transform(indexed), "sample_id", 0.7, SPLIT_SEED)
+    model = DecisionTreeClassifier(maxDepth=5, maxBins=32, impurity="gini", seed=SPLIT_SEED).fit(
+        sided.where("side = 'train'"))
+    predictions = model.transform(sided).select(
+        "sample_id", as_array("features").alias("indexed"), "side", "incident",
+        restore_labels(F.col("prediction"), list(labels.labels)).cast("int").alias("predicted"))
+    figures = accuracy(predictions.where("side = 'test'"), "incident", "predicted").first().asDict()
+    report_model(spark, report, "incident_tree_categorical", figures, model, CATEGORY_FEATURES)
     return predictions
 
 
-def _regression_holdout(spark: SparkSession, sf_dir: str, estimator) -> tuple[DataFrame, object]:
+def risk_curve(samples: DataFrame, load: str, event: str) -> DataFrame:
+    """The never-falling function of ``load`` nearest to ``event`` in least squares, at every load that occurs.
+
+    Samples of one load are merged first.  The regression pools violators within ranges of loads, and merges
+    the few pools that are left.
+    """
+    loads = samples.groupBy(load).agg(F.count("*").alias("n"), F.avg(F.col(event).cast("double")).alias("share"))
+    if loads.isEmpty():
+        return loads.select(load, "n", F.col("share").alias("risk"))
+    model = IsotonicRegression(featuresCol=load, labelCol="share", weightCol="weight", predictionCol="risk").fit(
+        loads.withColumn("weight", F.col("n").cast("double")))
+    return model.transform(loads).select(load, "n", "risk")
+
+
+def incident_risk_by_cpu(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chance of an incident at each CPU load, as a curve that never falls."""
+    return risk_curve(host_metrics(spark, sf_dir).where("not isnan(cpu_pct)"), "cpu_pct", "incident")
+
+
+def _regression_holdout(spark: SparkSession, sf_dir: str, estimator, name: str, report: str | None) -> DataFrame:
     train, test = _tree_split(spark, sf_dir)
     model = estimator.fit(train)
     predictions = model.transform(test).select(
         "sample_id", "latency_ms", F.col("prediction").alias("predicted"))
-    report = regression_error(predictions, "latency_ms", "predicted").first()
-    log.info("%s hold-out RMSE %.4f", type(model).__name__, report["rmse"])
-    return predictions, model
+    report_model(spark, report, name, regression_error(predictions, "latency_ms", "predicted").first().asDict(), model)
+    return predictions
 
 
-def latency_tree_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hold-out predictions of a depth-5 variance regression tree for latency."""
+def latency_tree_regressor(spark: SparkSession, sf_dir: str, report: str | None = None) -> DataFrame:
+    """Hold-out predictions of a depth-5 variance regression tree for latency; its error goes to ``report``."""
     est = DecisionTreeRegressor(labelCol="latency_ms", featuresCol="features", maxDepth=5,
                                 maxBins=32, impurity="variance", seed=SPLIT_SEED)
-    return _regression_holdout(spark, sf_dir, est)[0]
+    return _regression_holdout(spark, sf_dir, est, "latency_tree", report)
 
 
-def latency_forest_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hold-out predictions of a 20-tree, depth-5 random forest for latency."""
-    est = RandomForestRegressor(labelCol="latency_ms", featuresCol="features", numTrees=20,
-                                maxDepth=5, maxBins=32, seed=SPLIT_SEED)
-    predictions, model = _regression_holdout(spark, sf_dir, est)
-    log.info("forest:\n%s", model.toDebugString)
-    return predictions
+def latency_forest() -> RandomForestRegressor:
+    """A 20-tree, depth-5 random forest for latency."""
+    return RandomForestRegressor(labelCol="latency_ms", featuresCol="features", numTrees=20,
+                                 maxDepth=5, maxBins=32, seed=SPLIT_SEED)
+
+
+def latency_forest_regressor(spark: SparkSession, sf_dir: str, report: str | None = None) -> DataFrame:
+    """Hold-out predictions of a random forest for latency; its error goes to ``report``."""
+    return _regression_holdout(spark, sf_dir, latency_forest(), "latency_forest", report)
 
 
 def describe_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The splits of the latency random forest, one row per node of every tree."""
     train, _ = _tree_split(spark, sf_dir)
-    model = RandomForestRegressor(labelCol="latency_ms", featuresCol="features", numTrees=20,
-                                  maxDepth=5, maxBins=32, seed=SPLIT_SEED).fit(train)
-    return tree_rows(spark, model)
+    return tree_rows(spark, latency_forest().fit(train), FEATURES)
 
 
 def score_incident_risk(spark: SparkSession, sf_dir: str, cutoff: dt.datetime = MARCH_2026,

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetops.functions.vectors import as_array
-from fleetops.operators.models import accuracy, split_rows
+from fleetops.operators.models import accuracy, split_rows, write_report
 from fleetops.plans.metric_features import restore_labels
-from fleetops.session import prepare_session
+from fleetops.session import prepare_session, run_folder
 from fleetops.sources.tables import read_table
 
 log = logging.getLogger("fleetops")
@@ -109,12 +109,13 @@ def embed_notes(spark: SparkSession, sf_dir: str, size: int = 3, min_count: int
 
 
 def severity_naive_bayes(spark: SparkSession, sf_dir: str, smoothing: float = 1.0,
-                         seed: int = 11) -> DataFrame:
+                         seed: int = 11, report: str | None = None) -> DataFrame:
     """Multinomial naive Bayes of severity from hashed term counts; held-out notes scored.
 
     Severity codes are fitted on all labelled notes before the 60/40 keyed
     split, so the test side has no unseen class; predictions are mapped back
-    from class indices to severity labels.
+    from class indices to severity labels.  Test accuracy and error are written as
+    rows to the ``report`` folder.
     """
     notes = _notes(spark, sf_dir).where(F.col("severity").isNotNull())
     tf = hashed_counts(whitespace_tokens(notes), out="features")
@@ -125,7 +126,7 @@ def severity_naive_bayes(spark: SparkSession, sf_dir: str, smoothing: float = 1.
     scored = model.transform(test).select(
         "note_id", "severity",
         restore_labels(F.col("prediction"), list(indexer.labels)).alias("predicted"))
-    report = accuracy(scored, "severity", "predicted").first()
-    log.info("severity naive Bayes: test accuracy %s, test error %s",
-             report["accuracy"], report["test_error"])
+    report = report or run_folder(spark, "severity_naive_bayes-report")
+    write_report(spark, report, accuracy(scored, "severity", "predicted").first().asDict())
+    log.info("severity naive Bayes: figures in %s", report)
     return scored

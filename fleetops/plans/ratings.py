@@ -1,14 +1,17 @@
-"""Dashboard ratings: matrix factorisation, hold-out error and top-5 recommendations."""
+"""Dashboard ratings: matrix factorisation and its errors, recommendations, scores and affinity rules."""
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetops.operators.models import regression_error, split_rows
+from fleetops.operators.models import join_predictions, regression_error, split_rows, write_report
+from fleetops.plans.roster import dedupe_by
 from fleetops.session import prepare_session, run_folder, shared_root
 from fleetops.sources.versions import read_latest_version, write_version
 from fleetops.sources.tables import read_table
@@ -37,11 +40,11 @@ def row_key() -> F.Column:
                        F.col("rated_at").cast("string"))
 
 
-def dashboard_als_evaluate(spark: SparkSession, sf_dir: str, seed: int = 11) -> DataFrame:
+def dashboard_als_evaluate(spark: SparkSession, sf_dir: str, seed: int = 11, report: str | None = None) -> DataFrame:
     """Hold-out predictions of a rank-10 factorisation (60/40 keyed split by rating row).
 
-    Logs train and test MSE and how many test ratings were dropped because
-    their user or item never occurs in training.  Test rows are scored with
+    Writes train and test MSE and how many test ratings were dropped because
+    their user or item never occurs in training to the ``report`` folder.  Test rows are scored with
     NaN for an unseen user or item, so one aggregate yields the test error
     and the dropped count; the returned rows are the scored ones.
     """
@@ -58,8 +61,10 @@ def dashboard_als_evaluate(spark: SparkSession, sf_dir: str, seed: int = 11) ->
         F.count(F.when(seen, 1)).alias("scored"),
         F.avg(F.when(seen, F.pow(F.col("rating") - F.col("prediction"), 2))).alias("mse")).first()
     train_err = regression_error(model.setColdStartStrategy("drop").transform(train), "rating", "prediction").first()
-    log.info("ALS: train MSE %s, test MSE %s, test ratings dropped (unseen user/item) %d",
-             train_err["mse"], test_err["mse"], test_err["n"] - test_err["scored"])
+    report = report or run_folder(spark, "dashboard_als-report")
+    write_report(spark, report, {"train_mse": train_err["mse"], "test_mse": test_err["mse"],
+                                 "dropped": test_err["n"] - test_err["scored"]})
+    log.info("ALS: figures in %s", report)
     return scored.where(seen)
 
 
@@ -77,3 +82,92 @@ def dashboard_recommendations(spark: SparkSession, sf_dir: str, n: int = 5, seed
     target = target or run_folder(spark, "dashboard_recommendations")
     write_version(table, target)
     return read_latest_version(spark, target)
+
+
+RATING_CUTOFF = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+PAIR = ["user_id", "item_id"]
+
+
+def recommender_error_by_dashboard(spark: SparkSession, sf_dir: str, cutoff: dt.datetime = RATING_CUTOFF,
+                                   seed: int = 11, out: str | None = None) -> DataFrame:
+    """Squared error per dashboard of a model of ratings before ``cutoff``, beside that of the dashboard's mean.
+
+    Side 'train' has the ratings that the model learnt from, 'test' the later ones whose user and dashboard
+    it knows.  The model predicts each pair once; a pair rated repeatedly counts with every rating.  The
+    predictions, keyed by user and dashboard, and the errors over all dashboards are written as
+    tables ``predictions`` and ``figures`` below ``out``.
+    """
+    shared_root(spark)
+    out = out or run_folder(spark, "recommender_error_by_dashboard")
+    ratings = _as_ids(_ratings(spark, sf_dir))
+    train = ratings.where(F.col("rated_at") < F.lit(cutoff))
+    later = ratings.where(F.col("rated_at") >= F.lit(cutoff))
+    known = later.join(train.select("user_id").distinct(), "user_id", "left_semi").join(
+        train.select("item_id").distinct(), "item_id", "left_semi")
+    sided = train.withColumn("side", F.lit("train")).unionByName(known.withColumn("side", F.lit("test")))
+    (als(seed=seed).fit(train).transform(sided.select(*PAIR, "user", "item").distinct())
+     .select(*PAIR, F.col("prediction").cast("double").alias("prediction")).write.parquet(f"{out}/predictions"))
+    scored = join_predictions(sided, spark.read.parquet(f"{out}/predictions"), PAIR).join(
+        train.groupBy("item_id").agg(F.avg("rating").alias("mean")), "item_id")
+
+    def squared(guess: str) -> F.Column:
+        return F.avg(F.pow(F.col("rating") - F.col(guess), 2))
+
+    errors = scored.groupBy("item_id", "side").agg(
+        F.count("*").alias("n"), squared("prediction").alias("mse"), squared("mean").alias("baseline_mse"))
+    totals = {row["side"]: row for row in errors.groupBy("side").agg(
+        F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("mse")) / F.sum("n")).alias("mse")).collect()}
+    write_report(spark, f"{out}/figures", {
+        **{f"{side}_mse": totals[side]["mse"] if side in totals else None for side in ("train", "test")},
+        "dropped": later.count() - (totals["test"]["n"] if "test" in totals else 0)})
+    return errors
+
+
+def dashboard_scoreboard(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Every dashboard's mean over each operator's latest rating; of equal times the higher rating counts.
+
+    The current ratings are written as a table, one row per operator and dashboard.
+    """
+    target = target or run_folder(spark, "current_ratings")
+    write_version(dedupe_by(_ratings(spark, sf_dir), PAIR, ["rated_at", "rating"], last=True), target)
+    return read_latest_version(spark, target).groupBy("item_id").agg(
+        F.count("*").alias("raters"), F.avg("rating").alias("mean_rating"))
+
+
+def affinity_rules(baskets: DataFrame, items: str, least_support: tuple[int, int], least_confidence: tuple[int, int]) -> DataFrame:
+    """Rules from a set of items to one more: ``antecedent, consequent, n, confidence, lift``.
+
+    ``items`` holds a basket's different items.  The limits are fractions (numerator, denominator) and
+    compare exactly.  Frequent sets come from FP-growth, which deals its prefix trees by item; rules then
+    join every set with itself less one item.
+    """
+    total = baskets.count()
+    # Slightly too many sets are asked for, because the limit given here is rounded.
+    support = least_support[0] / least_support[1]
+    sets = (FPGrowth(itemsCol=items, minSupport=support * (1 - 1e-9)).fit(baskets).freqItemsets
+            .where(F.col("freq") * least_support[1] >= F.lit(total * least_support[0]))
+            .select(F.array_sort("items").alias("items"), F.col("freq").alias("n")))
+    rules = sets.where(F.size("items") > 1).select("n", "items", F.explode("items").alias("consequent")).select(
+        "n", "consequent", F.array_remove("items", F.col("consequent")).alias("items"))
+    single = sets.where(F.size("items") == 1).select(F.get("items", F.lit(0)).alias("consequent"), F.col("n").alias("having"))
+    return (rules.join(sets.withColumnRenamed("n", "base"), "items").join(single, "consequent")
+            .where(F.col("n") * least_confidence[1] >= F.col("base") * least_confidence[0])
+            .select(F.array_join(F.transform("items", lambda item: item.cast("string")), ",").alias("antecedent"), "consequent", "n",
+                    (F.col("n") / F.col("base")).alias("confidence"),
+                    (F.col("n") / F.col("base") * F.lit(total) / F.col("having")).alias("lift")))
+
+
+def dashboard_affinity_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which dashboards the users of others use too: in a fifth of all baskets, and four times out of five."""
+    baskets = _ratings(spark, sf_dir).groupBy("user_id").agg(F.collect_set("item_id").alias("items"))
+    return affinity_rules(baskets, "items", (1, 5), (4, 5))
+
+
+# Reference SQL (DuckDB dialect) -----------------------------------------------------
+
+DASHBOARD_SCOREBOARD_SQL = """
+SELECT item_id, count(*) AS raters, avg(rating) AS mean_rating
+FROM (SELECT item_id, rating FROM ratings
+      QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, rating DESC) = 1)
+GROUP BY item_id
+"""

@@ -1,212 +1,66 @@
 """Streaming jobs over disk readings arriving in load order.
 
-``streaming_disk_forecast`` keeps every series' forecast current as readings
-arrive, late rows and corrections included.  Per series (grouped into
-hash buckets of series) it keeps, in the state store (RocksDB, checkpointed
-with the query):
-
-* the winning reading (load time, reading id, value) of every collection
-  time, stored in spans of collection days, so a correction or a repeat
-  arriving any number of batches later is recognised, and
-* the running sums of the least-squares fit (count, sums of x, y, x², xy, y²
-  about the series' first point), so a batch costs O(rows in the batch)
-  whatever the length of the history.
-
-A new winner for a collection time replaces the old point's contribution
-in the sums.  After each batch the touched series' forecast rows are written;
-the forecast table is the latest row per series.
+``streaming_disk_forecast`` keeps every disk's forecast current, and
+``stream_exhaustion_alerts`` reports when a disk's zero crossing comes near.  Both
+rest on the sums of each disk's least-squares line (``fleetops.operators.exact_sums``).
+A reading that replaces an older one of the same collection time takes the old one's
+part out of the sums again.  Sums of whole numbers are exact, so nothing of it stays
+behind, however many batches later a correction comes.
+
+The points that have arrived lie in a table by collection day, where a batch looks
+up only the days that it touches.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator
+import datetime as dt
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from fleetops.functions.numeric import decimal_or_zero
+from fleetops.functions.time import MS_PER_DAY
+from fleetops.operators.exact_sums import LINE_SUMS, add_lines, line_changes, line_points
 from fleetops.operators.history import SERIES_KEY
 from fleetops.plans.forecast import FORECAST_COLUMNS
-from fleetops.session import path_exists, run_folder
-from fleetops.streaming.runner import (
-    read_batches, run_available, state_partitions, table_stream, write_batch,
-)
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-MS_PER_DAY = 86_400_000.0
-
-# The per-series processor runs in Python workers: ship this module's code with
-# the task so workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-FORECAST_SCHEMA = ("ci_code string, disk_logic_name string, n_points bigint, slope_per_day double, "
-                   "r2 double, rmse double, trend string, exhaustion_ms double")
-
-
-def forecast_from_sums(n: int, x0: int, y0: float, sx: float, sy: float, sxx: float,
-                       sxy: float, syy: float) -> tuple:
-    """(n, slope_per_day, r2, rmse, trend, exhaustion_ms) from sums about (x0, y0)."""
-    cxx = sxx - sx * sx / n
-    if n < 2 or cxx <= 0:
-        return n, None, None, None, "unfit", None
-    cxy = sxy - sx * sy / n
-    cyy = max(syy - sy * sy / n, 0.0)
-    slope = cxy / cxx
-    intercept = (sy / n + y0) - slope * (sx / n + x0)
-    sse = max(cyy - slope * cxy, 0.0)
-    r2 = 1.0 if cyy == 0 else 1.0 - sse / cyy
-    rmse = math.sqrt(sse / n)
-    trend = "depleting" if slope < 0 else "growing" if slope > 0 else "flat"
-    exhaustion = -intercept / slope if slope != 0 else None
-    return n, slope * MS_PER_DAY, r2, rmse, trend, exhaustion
-
-
-US_PER_DAY = 86_400_000_000
-# Points of a series are stored in spans of this many collection days: one
-# state read and write per span a batch touches.
-SPAN_DAYS = 7
-SERIES_BUCKETS = 256
-
-
-class SeriesFit(StatefulProcessor):
-    """Per-series fit state, for the series of one hash bucket.
-
-    Grouping by a bucket of the series key (not by the series itself) pays
-    the per-group cost of the Python state API once per bucket and micro-batch.
-    For each series the state holds the running sums of the fit (map entry
-    keyed by series) and the winning point of every collection time (map
-    entries keyed by series and a span of ``SPAN_DAYS`` collection days, each
-    holding that span's points as arrays).  A micro-batch reads and writes one
-    entry per series and span it touches; late rows and corrections arrive
-    within days of collection, so one or two spans are touched per batch.
-    """
+from fleetops.session import run_folder
+from fleetops.streaming.runner import read_batches, run_available, table_stream, write_batch
+
+SUMS_SCHEMA = "ci_code string, disk_logic_name string, step date, " + ", ".join(
+    f"{name} decimal(38,0)" for name in LINE_SUMS)
+POINTS_SCHEMA = ("ci_code string, disk_logic_name string, collectiontime timestamp, version "
+                 "struct<loaded_at:timestamp,reading_id:bigint,y:decimal(38,0)>, step date, collection_day date")
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.days = handle.getMapState(
-            "days", "ci_code string, disk_logic_name string, day long",
-            "cts array<long>, loaded array<long>, rids array<long>, ys array<double>")
-        self.sums = handle.getMapState(
-            "sums", "ci_code string, disk_logic_name string",
-            "x0 long, y0 double, n long, sx double, sy double, sxx double, sxy double, syy double")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        # Chunks are applied one at a time, so memory stays at one Arrow batch:
-        # a point replaces a stored one only if its (loaded_at, reading_id) is
-        # greater, which makes the result independent of chunk order.
-        latest: dict[tuple[str, str], tuple] = {}
-        for chunk in rows:
-            chunk = chunk.sort_values(["ci_code", "disk_logic_name", "ct_us", "loaded_us", "reading_id"])
-            chunk = chunk.drop_duplicates(["ci_code", "disk_logic_name", "ct_us"], keep="last")
-            for (ci, disk), series in chunk.groupby(["ci_code", "disk_logic_name"], sort=False):
-                latest[(ci, disk)] = self._update(ci, disk, series)
-        yield pd.DataFrame([k + v for k, v in latest.items()], columns=FORECAST_COLUMNS)
-
-    def _update(self, ci: str, disk: str, series: pd.DataFrame) -> tuple:
-        stored_sums = self.sums.getValue((ci, disk))
-        known = stored_sums is not None
-        if known:
-            x0, y0, n, sx, sy, sxx, sxy, syy = stored_sums
-        else:
-            x0, y0 = int(series["x"].iloc[0]), float(series["y"].iloc[0])
-            n, sx, sy, sxx, sxy, syy = 0, 0.0, 0.0, 0.0, 0.0, 0.0
-        ct_all = series["ct_us"].to_numpy()
-        day_all = ct_all // (US_PER_DAY * SPAN_DAYS)
-        cols = (ct_all, series["loaded_us"].to_numpy(), series["reading_id"].to_numpy(),
-                series["x"].to_numpy(), series["y"].to_numpy())
-        for day in np.unique(day_all):
-            sel = day_all == day
-            stored = self.days.getValue((ci, disk, int(day))) if known else None
-            points = {} if stored is None else {
-                int(c): (int(lo), int(r), float(v)) for c, lo, r, v in zip(*stored)}
-            keep_x, keep_y = [], []
-            for ct, loaded, rid, x, y in zip(*(c[sel] for c in cols)):
-                ct, loaded, rid = int(ct), int(loaded), int(rid)
-                old = points.get(ct)
-                if old is not None:
-                    if (loaded, rid) <= old[:2]:
-                        continue
-                    dx, ody = float(int(x) - x0), old[2] - y0
-                    n, sx, sy = n - 1, sx - dx, sy - ody
-                    sxx, sxy, syy = sxx - dx * dx, sxy - dx * ody, syy - ody * ody
-                points[ct] = (loaded, rid, float(y))
-                keep_x.append(int(x) - x0)
-                keep_y.append(float(y) - y0)
-            if keep_x:
-                dx, dy = np.array(keep_x, dtype=float), np.array(keep_y, dtype=float)
-                n += len(keep_x)
-                sx, sy = sx + float(dx.sum()), sy + float(dy.sum())
-                sxx, sxy, syy = sxx + float(dx @ dx), sxy + float(dx @ dy), syy + float(dy @ dy)
-                cts = sorted(points)
-                self.days.updateValue((ci, disk, int(day)), (
-                    cts, [points[c][0] for c in cts], [points[c][1] for c in cts], [points[c][2] for c in cts]))
-        self.sums.updateValue((ci, disk), (x0, y0, n, sx, sy, sxx, sxy, syy))
-        return forecast_from_sums(n, x0, y0, sx, sy, sxx, sxy, syy)
-
-    def close(self) -> None:
-        pass
-
-
-def fit_inputs(readings: DataFrame, buckets: int = SERIES_BUCKETS) -> DataFrame:
-    """Timed readings reduced to what the per-series state needs, with the series' bucket."""
-    return readings.where(F.col("collectiontime").isNotNull()).select(
-        F.pmod(F.xxhash64(*SERIES_KEY), F.lit(buckets)).alias("bucket"),
-        *SERIES_KEY,
-        F.unix_micros("collectiontime").alias("ct_us"),
-        F.unix_micros("loaded_at").alias("loaded_us"),
-        "reading_id",
-        (F.unix_seconds("collectiontime") * 1000).alias("x"),
-        decimal_or_zero("disk_space").alias("y"),
-    )
-
-
-def latest_forecast(spark: SparkSession, out: str) -> DataFrame:
-    """The forecast table: the most recent row written for each series."""
-    rows = read_batches(spark, out, FORECAST_SCHEMA)
-    others = [c for c in FORECAST_COLUMNS if c not in SERIES_KEY]
-    newest = F.max(F.struct("batch_id", *others)).alias("r")
-    return rows.groupBy(*SERIES_KEY).agg(newest).select(*SERIES_KEY, *[f"r.{c}" for c in others])
-
-
-def bucket_count(spark: SparkSession, out: str) -> int:
-    """Number of series buckets of a streaming forecast, fixed at its first start.
-
-    Twice the default state partitions (at least ``SERIES_BUCKETS``), so
-    every state partition has work on a large cluster.  It is recorded under
-    ``out`` and reused on restarts: state is keyed by bucket, so the bucketing
-    must never change for an existing checkpoint.
-    """
-    record = f"{out}/_buckets"
-    if path_exists(spark, record):
-        return int(spark.read.json(record).first()["buckets"])
-    buckets = max(SERIES_BUCKETS, 2 * state_partitions(spark))
-    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("error").json(record)
-    return buckets
+
+def earlier_points(points: DataFrame, new: DataFrame) -> DataFrame:
+    """Those of ``points`` that were collected on the days of the new ones."""
+    days = [row[0] for row in new.select("collection_day").distinct().collect()]
+    return points.where(F.col("collection_day").isin(days))
 
 
 def forecast_stream(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Run the streaming forecast over everything available and return the forecast table."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    buckets = bucket_count(spark, out)
-    updates = fit_inputs(readings, buckets).groupBy("bucket").transformWithStateInPandas(
-        SeriesFit(), FORECAST_SCHEMA, "Update", "None")
-    run_available(updates, checkpoint, output_mode="update",
-                  each_batch=lambda batch, batch_id: write_batch(batch, out, batch_id))
-    return latest_forecast(spark, out)
+    """Run the streaming forecast over everything available and return the forecast table.
+
+    Each batch writes how it changes the sums of the disks it touches; their total is the current line.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(line_points(batch), f"{out}/points", batch_id, "collection_day")
+        points = read_batches(spark, f"{out}/points", POINTS_SCHEMA)
+        new = points.where(F.col("batch_id") == batch_id)
+        old = earlier_points(points.where(F.col("batch_id") < batch_id), new)
+        write_batch(line_changes(new, old), f"{out}/sums", batch_id)
+
+    run_available(readings, checkpoint, each_batch=each)
+    sums = read_batches(spark, f"{out}/sums", SUMS_SCHEMA).groupBy(*SERIES_KEY).agg(
+        *(F.sum(name).alias(name) for name in LINE_SUMS))
+    return add_lines(sums).select(*FORECAST_COLUMNS)
 
 
 def streaming_disk_forecast(spark: SparkSession, sf_dir: str, out: str | None = None,
                             checkpoint: str | None = None,
-                            max_bytes_per_trigger: int = 4 * 1024 ** 3) -> DataFrame:
+                            max_bytes_per_trigger: int = 256 * 1024 ** 3) -> DataFrame:
     """The fleet forecast maintained from the disk history read as a stream.
 
-    A backlog is taken in micro-batches of at most ``max_bytes_per_trigger``
-    bytes of files, which bounds the rows a state partition handles per batch.
+    A backlog is taken in micro-batches of at most ``max_bytes_per_trigger`` bytes of files.
     """
     out = out or run_folder(spark, "streaming_disk_forecast")
     checkpoint = checkpoint or run_folder(spark, "streaming_disk_forecast-checkpoint")
@@ -214,6 +68,103 @@ def streaming_disk_forecast(spark: SparkSession, sf_dir: str, out: str | None =
     return forecast_stream(spark, readings, out, checkpoint)
 
 
+# Exhaustion alerts --------------------------------------------------------------------
+
+ALERTS_SCHEMA = "ci_code string, disk_logic_name string, as_of timestamp, alert string, exhaustion_ms double"
+STATE_SCHEMA = "ci_code string, disk_logic_name string, due boolean, " + ", ".join(
+    f"{name} decimal(38,0)" for name in LINE_SUMS)
+
+
+def midnight_states(state: DataFrame, changes: DataFrame, days: list[dt.date], horizon_days: int) -> DataFrame:
+    """Each disk's line and whether it is due, at the midnights where either may have changed.
+
+    ``state`` holds every disk's sums and ``due`` before the first of ``days``, ``changes`` what each day adds to
+    the sums.  Between two changes a disk can only become due, because time passes: that gives
+    two rows at most per change.  A row without a day is the state before.
+    """
+    calendar = F.array(*map(F.lit, days))
+    order = Window.partitionBy(*SERIES_KEY).orderBy("place")
+    sums = (state.withColumn("place", F.lit(0)).unionByName(
+        changes.withColumn("place", F.array_position(calendar, F.col("step")).cast("int")).drop("step"), True)
+        .select(*SERIES_KEY, "due", "place", F.lead("place", 1, len(days) + 1).over(order).alias("next"),
+                *(F.sum(name).over(order).cast("decimal(38,0)").alias(name) for name in LINE_SUMS)))
+    lines = add_lines(sums, *LINE_SUMS, "due", "place", "next")
+    first = F.greatest("place", F.lit(1))
+    ends = F.slice(calendar, first, F.greatest(F.col("next") - first, F.lit(0)))
+    near = F.filter(ends, lambda day: (F.col("trend") == "depleting") & (
+        F.col("exhaustion_ms") <= (F.unix_date(day) + 1 + horizon_days) * float(MS_PER_DAY)))
+    found = F.array_compact(F.array(
+        F.when(F.col("place") == 0, F.struct(F.lit(None).cast("date").alias("day"), "due")),
+        F.when(F.size(ends) > 0, F.struct(F.get(ends, F.lit(0)).alias("day"), (F.size(near) == F.size(ends)).alias("due"))),
+        F.when((F.size(near) > 0) & (F.size(near) < F.size(ends)), F.struct(F.get(near, F.lit(0)).alias("day"), F.lit(True).alias("due")))))
+    return lines.select(*SERIES_KEY, "exhaustion_ms", *LINE_SUMS, F.inline(found))
+
+
+def alerts_of(states: DataFrame) -> DataFrame:
+    """A row wherever a disk becomes due or stops being so."""
+    before = F.lag("due", 1, False).over(Window.partitionBy(*SERIES_KEY).orderBy(F.col("day").asc_nulls_first()))
+    return states.withColumn("before", before).where("day is not null and due != before").select(
+        *SERIES_KEY, F.date_add("day", 1).cast("timestamp").alias("as_of"),
+        F.when(F.col("due"), "enter").otherwise("leave").alias("alert"), "exhaustion_ms")
+
+
+def exhaustion_alerts(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str,
+                      horizon_days: int = 30) -> DataFrame:
+    """Alerts for disks whose forecast zero crossing comes within ``horizon_days`` of a midnight, or leaves.
+
+    The disks are judged at the midnight after every day on which readings were loaded.  A
+    day ends when a reading of a later day arrives: then its alerts are published, once.  The result also has
+    the alerts of the last day as far as it is known; they are published when it has ended.  A reading that
+    arrives after its day has ended counts for the current day.
+    """
+    def load_days(before: int) -> list[dt.date]:
+        rows = read_batches(spark, f"{out}/days", "step date").where(F.col("batch_id") < before)
+        return sorted(row[0] for row in rows.select("step").distinct().collect())
+
+    def judged(days: list[dt.date], batch_id: int) -> DataFrame:
+        """The states at the ends of ``days``, from all that arrived before batch ``batch_id``."""
+        points = read_batches(spark, f"{out}/points", POINTS_SCHEMA).where(F.col("batch_id") < batch_id)
+        new = points.where(F.col("step").between(days[0], days[-1]))
+        snapshots = read_batches(spark, f"{out}/state", STATE_SCHEMA).where(F.col("batch_id") < batch_id)
+        latest = snapshots.agg(F.max("batch_id")).first()[0]
+        state = snapshots.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
+        changes = line_changes(new, earlier_points(points.where(F.col("step") < days[0]), new))
+        return midnight_states(state, changes, days, horizon_days)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        known = load_days(batch_id)
+        step = F.greatest(F.to_date("loaded_at"), F.lit(known[-1] if known else None).cast("date"))
+        write_batch(batch.select(step.alias("step")).distinct(), f"{out}/days", batch_id)
+        write_batch(line_points(batch, step), f"{out}/points", batch_id, "collection_day")
+        days = load_days(batch_id + 1)
+        ended = [day for day in days[:-1] if not known or day >= known[-1]]
+        if not ended:
+            return
+        states = judged(ended, batch_id + 1).persist()
+        try:
+            write_batch(alerts_of(states), f"{out}/alerts", batch_id)
+            last = F.max(F.struct("day", "due", *LINE_SUMS)).alias("last")
+            write_batch(states.groupBy(*SERIES_KEY).agg(last).select(
+                *SERIES_KEY, "last.due", *(f"last.{name}" for name in LINE_SUMS)), f"{out}/state", batch_id)
+        finally:
+            states.unpersist()
+
+    run_available(readings.select(*SERIES_KEY, "collectiontime", "loaded_at", "reading_id", "disk_space"),
+                  checkpoint, each_batch=each)
+    everything = 1 << 62
+    published = read_batches(spark, f"{out}/alerts", ALERTS_SCHEMA).drop("batch_id")
+    days = load_days(everything)
+    return published.unionByName(alerts_of(judged(days[-1:], everything))) if days else published
+
+
+def stream_exhaustion_alerts(spark: SparkSession, sf_dir: str, horizon_days: int = 30, out: str | None = None,
+                             checkpoint: str | None = None) -> DataFrame:
+    """Alerts for the disk history read as a stream, one whenever a disk comes near exhaustion or leaves it."""
+    out = out or run_folder(spark, "stream_exhaustion_alerts")
+    checkpoint = checkpoint or run_folder(spark, "stream_exhaustion_alerts-checkpoint")
+    return exhaustion_alerts(spark, table_stream(spark, sf_dir, "disk_readings"), out, checkpoint, horizon_days)
+
+
 # Low-space alerts -------------------------------------------------------------------
 
 def low_space_alerts(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str,

@@ -29,16 +29,14 @@ def test_lower_median_is_observed(spark):
     assert exact_lower_median(b, "a") == 4.0
 
 
-def test_selection_matches_sorting_on_many_values(spark, monkeypatch):
-    from fleetops.operators import quantiles
-
-    monkeypatch.setattr(quantiles, "FINAL_SET", 500)
+def test_selection_matches_sorting_on_many_values(spark):
     rng = random.Random(7)
-    # Made-up values with many ties so the bracket has to narrow past repeats.
+    # Made-up values with many ties, and two that fill most of the column.
     values = [float(rng.randint(0, 3000)) for _ in range(20000)]
-    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(4)
-    ordered = sorted(values)
-    for k in (1, 777, 10000, 19999, 20000):
+    many = spark.range(200_000).select(F.when(F.col("id") % 2 == 0, 500.0).otherwise(2500.0).alias("v"))
+    df = spark.createDataFrame([(v,) for v in values], "v double").unionByName(many).repartition(4)
+    ordered = sorted(values + [500.0, 2500.0] * 100_000)
+    for k in (1, 777, 10_000, 103_000, 110_000, 219_999, 220_000):
         assert kth_smallest(df, "v", k) == ordered[k - 1]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -109,7 +111,95 @@ def test_scores_are_probabilities(spark, sf_dir):
 def test_tree_description_rows(spark, sf_dir):
     rows = mm.describe_trees(spark, sf_dir).collect()
     assert {r.tree for r in rows} == set(range(20))
-    assert any(r.kind == "predict" for r in rows) and any(r.kind == "if" for r in rows)
+    depths = {(r.tree, r.node): r.depth for r in rows}
+    for r in rows:
+        assert (r.kind == "predict") == (r.feature is None)
+        assert r.depth == (0 if r.parent is None else depths[r.tree, r.parent] + 1) and r.depth <= 5
+        assert r.feature is None or r.feature in mf.FEATURES
+    assert sum(r.parent is None for r in rows) == 20
+
+
+def test_small_tree_is_described_exactly(spark):
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    from fleetops.operators.models import describe_trees
+
+    # Made-up values: the load decides first, then the site among three categories.
+    rows = [(Vectors.dense([load, site]), 10.0 * (load > 1) + (site == 1) * (load > 1)) for load in (1.0, 2.0)
+            for site in (0.0, 1.0, 2.0) for _ in range(3)]
+    from pyspark.ml.feature import VectorIndexer
+
+    table = spark.createDataFrame(rows, ["raw", "label"])
+    indexed = VectorIndexer(inputCol="raw", outputCol="features", maxCategories=3).fit(table).transform(table)
+    found = describe_trees(spark, DecisionTreeRegressor(maxDepth=2).fit(indexed), ["load", "site"]).orderBy("node").collect()
+    assert [(r.node, r.parent, r.depth, r.kind, r.feature, r.left_values, r.prediction) for r in found] == [
+        (0, None, 0, "if", "load", [0.0], pytest.approx(31 / 6)), (1, 0, 1, "predict", None, None, 0.0),
+        (2, 0, 1, "if", "site", [0.0, 2.0], pytest.approx(31 / 3)), (3, 2, 2, "predict", None, None, 10.0),
+        (4, 2, 2, "predict", None, None, 11.0)]
+
+
+def test_reports_are_rows(spark, sf_dir, scratch):
+    predictions = mm.incident_tree_classifier(spark, sf_dir, report=f"{scratch}/tree")
+    right = predictions.where("incident = predicted").count() / predictions.count()
+    figures = {r.figure: r.value for r in spark.read.parquet(f"{scratch}/tree/figures").collect()}
+    assert figures == pytest.approx({"n": predictions.count(), "accuracy": right, "test_error": 1 - right})
+    assert spark.read.parquet(f"{scratch}/tree/trees").where("depth = 0").count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_categorical_tree(spark, request, scratch, folder):
+    sf_dir = request.getfixturevalue(folder)
+    rows = mm.incident_tree_categorical(spark, sf_dir, report=scratch).collect()
+    metrics = mf.complete_rows(mf.host_metrics(spark, sf_dir))
+    assert len(rows) == metrics.count() and {r.predicted for r in rows} <= {r.incident for r in rows}
+    # Week days are codes from 0 on; metrics stay as they are.
+    days = {r.sample_id: r for r in metrics.select("sample_id", F.weekday("sampled_at").alias("day"), "cpu_pct").collect()}
+    assert all(r.indexed[2] == days[r.sample_id].day and r.indexed[3] == days[r.sample_id].cpu_pct for r in rows)
+    answers = {}
+    assert all(answers.setdefault(tuple(r.indexed), r.predicted) == r.predicted for r in rows)
+    train = [r for r in rows if r.side == "train"]
+    incidents = sum(r.incident for r in train)
+    assert sum(r.incident == r.predicted for r in train) >= max(incidents, len(train) - incidents)
+
+
+def test_tree_sends_sets_of_categories_to_one_side(spark, scratch):
+    # Made-up samples: incidents happen on Mondays, Wednesdays and Fridays only.
+    rows = [(at, dt.datetime(2026, 3, 2 + at % 7, 12), int(at % 7 in (0, 2, 4))) for at in range(700)]
+    table = spark.createDataFrame(rows, "sample_id long, sampled_at timestamp, incident int").select(
+        "*", F.lit("x").alias("os"), F.lit("y").alias("datacenter"), *(F.lit(1.0).alias(name) for name in mf.FEATURES))
+    table.write.parquet(f"{scratch}/host_metrics.parquet")
+    found = mm.incident_tree_categorical(spark, scratch, report=f"{scratch}/report")
+    assert found.where("incident != predicted").count() == 0
+    nodes = spark.read.parquet(f"{scratch}/report/trees").orderBy("node").collect()
+    assert len(nodes) == 3 and nodes[0].feature == "weekday" and len(nodes[0].left_values) in (3, 4)
+
+
+def pooled(rows):
+    """Isotonic regression of (load, n, share) rows by pooling neighbours that fall."""
+    pools = []
+    for load, n, share in sorted(rows):
+        pools.append([share * n, n, [load]])
+        while len(pools) > 1 and pools[-2][0] / pools[-2][1] >= pools[-1][0] / pools[-1][1]:
+            total, count, loads = pools.pop()
+            pools[-1] = [pools[-1][0] + total, pools[-1][1] + count, pools[-1][2] + loads]
+    return {load: total / count for total, count, loads in pools for load in loads}
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_risk_curve_matches_plain_pooling(spark, request, folder):
+    sf_dir = request.getfixturevalue(folder)
+    loads = mf.host_metrics(spark, sf_dir).where("not isnan(cpu_pct)").groupBy("cpu_pct").agg(
+        F.count("*").alias("n"), F.avg("incident").alias("share")).collect()
+    want = pooled([tuple(r) for r in loads])
+    got = {r.cpu_pct: r.risk for r in mm.incident_risk_by_cpu(spark, sf_dir).collect()}
+    assert got == pytest.approx(want, abs=1e-9)
+
+
+def test_risk_curve_of_few_rows(spark):
+    rows = spark.createDataFrame([(3.0, 0), (1.0, 1), (1.0, 0), (2.0, 0), (4.0, 1)], "load double, event int")
+    assert {r.load: r.risk for r in mm.risk_curve(rows, "load", "event").collect()} == pytest.approx(
+        {1.0: 0.25, 2.0: 0.25, 3.0: 0.25, 4.0: 1.0})
+    assert mm.risk_curve(rows.limit(0), "load", "event").count() == 0
 
 
 def test_naive_bayes_labels_not_indices(spark, sf_dir):

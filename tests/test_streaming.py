@@ -189,3 +189,61 @@ def test_continuous_query_processes_new_files(spark, scratch):
         query.stop()
     merged = srecords.merge_value_counts(spark.read.parquet(out)).collect()
     assert [(r.value, r.n) for r in merged] == [("v", 2)]
+
+
+def test_new_checkpoint_with_old_output_is_refused(spark, scratch):
+    from pyspark.errors import StreamingQueryException
+
+    src, out = f"{scratch}/msgs", f"{scratch}/out"
+    _drop(spark, [("t", 0, 0, "k", "v", T0)], MESSAGES, src, "b0")
+    for _ in range(2):
+        srecords.value_counts(spark, folder_stream(spark, src, "messages", 1), out, f"{scratch}/ck")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        srecords.value_counts(spark, folder_stream(spark, src, "messages", 1), out, f"{scratch}/ck2")
+
+
+def test_corrected_disk_is_flat_again(spark, scratch):
+    src = f"{scratch}/readings"
+    rows = [_reading(at, "d", 10 * at, "0.3", at) for at in range(50)]
+    _drop(spark, [*rows, _reading(60, "d", 77, "123456789.123", 60)], DISK_READINGS, src, "b0")
+    sreadings.forecast_stream(spark, folder_stream(spark, src, "disk_readings", 1), f"{scratch}/out", f"{scratch}/ck")
+    _drop(spark, [_reading(61, "d", 77, "0.3", 600)], DISK_READINGS, src, "b1")
+    found = sreadings.forecast_stream(
+        spark, folder_stream(spark, src, "disk_readings", 1), f"{scratch}/out", f"{scratch}/ck").first()
+    assert (found["n_points"], found["trend"], found["slope_per_day"], found["rmse"]) == (51, "flat", 0.0, 0.0)
+
+
+def midnight_alerts(spark, rows, horizon_days=30):
+    """Alerts from a full forecast at every midnight."""
+    due, found = {}, []
+    for day in sorted({row[-1].date() for row in rows}):
+        midnight = dt.datetime.combine(day, dt.time(), dt.timezone.utc) + dt.timedelta(1)
+        lines = forecast_exhaustion(spark.createDataFrame([row for row in rows if row[-1] < midnight], DISK_READINGS))
+        for line in lines.collect():
+            limit = (midnight.timestamp() + horizon_days * 86400) * 1000
+            now = line["trend"] == "depleting" and line["exhaustion_ms"] <= limit
+            if now != due.get(line["disk_logic_name"], False):
+                found.append((line["disk_logic_name"], midnight.replace(tzinfo=None), "enter" if now else "leave"))
+            due[line["disk_logic_name"]] = now
+    return sorted(found)
+
+
+@pytest.mark.parametrize("cuts", [[], [4, 5, 11, 18], [2, 3, 6, 9, 12, 15, 17]])
+def test_exhaustion_alerts_for_any_batches_and_restarts(spark, scratch, cuts):
+    day = 60 * 24
+    rows = [_reading(1, "d", 0, 100, 10), _reading(2, "e", 0, 100, 10), _reading(3, "f", 0, 5, 20),
+            _reading(4, "d", day, 99, day), _reading(5, "e", day, 50, day), _reading(5, "e", day, 50, day),
+            _reading(6, "g", day, 60, day + 5), _reading(7, "e", day, 100, 2 * day),        # e is corrected: it leaves
+            _reading(8, "g", 3 * day, 50, 3 * day), _reading(9, "f", 3 * day, 6, 3 * day),
+            _reading(10, "h", day, 1, 60 * day), _reading(11, "g", 5 * day, None, 60 * day),   # d comes near as time passes
+            (12, "h1", "h", None, None, None, T0 + dt.timedelta(days=61)),                     # counts as a loaded day
+            _reading(13, "e", 70 * day, 1, 75 * day), _reading(14, "e", 71 * day, 300, 76 * day),
+            _reading(15, "f", 72 * day, 1, 76 * day), _reading(5, "e", day, 50, day), _reading(16, "f", 80 * day, 1, 90 * day),
+            _reading(17, "f", 91 * day, 0, 91 * day)]
+    src = f"{scratch}/readings"
+    for at, (begin, end) in enumerate(zip([0, *cuts], [*cuts, len(rows)])):
+        _drop(spark, rows[begin:end], DISK_READINGS, src, f"b{at}")
+        if at % 2 or end == len(rows):
+            found = sreadings.exhaustion_alerts(
+                spark, folder_stream(spark, src, "disk_readings", 1), f"{scratch}/out", f"{scratch}/ck")
+            assert sorted((r.disk_logic_name, r.as_of, r.alert) for r in found.collect()) == midnight_alerts(spark, rows[:end])
