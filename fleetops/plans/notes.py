@@ -11,12 +11,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StringIndexer, Tokenizer, Word2Vec
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StringIndexer, Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetops.functions.vectors import as_array
 from fleetops.operators.models import accuracy, split_rows, write_report
+from fleetops.operators.word_vectors import learn_word_vectors, mean_vectors
 from fleetops.plans.metric_features import restore_labels
 from fleetops.session import prepare_session, run_folder
 from fleetops.sources.tables import read_table
@@ -93,19 +94,14 @@ def note_tf_idf(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model.transform(tf).select("note_id", as_array("tfidf_v").alias("tfidf"))
 
 
-def embed_notes(spark: SparkSession, sf_dir: str, size: int = 3, min_count: int = 0,
-                seed: int = 1) -> DataFrame:
+def embed_notes(spark: SparkSession, sf_dir: str, size: int = 3, seed: int = 1) -> DataFrame:
     """Three-dimensional word vectors learnt from all notes, averaged per note.
 
-    Training is spread over the default parallelism (Word2Vec averages the
-    partitions' updates); the per-note average divides by the note's full
-    token count and a note without tokens gets zeros.
+    The average divides by the note's full token count, and a note without
+    tokens gets zeros, as does one whose words never have neighbours.
     """
-    tokens = whitespace_tokens(_notes(spark, sf_dir))
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    model = Word2Vec(vectorSize=size, minCount=min_count, inputCol="tokens", outputCol="vec",
-                     seed=seed, numPartitions=parts).fit(tokens)
-    return model.transform(tokens).select("note_id", as_array("vec").alias("embedding"))
+    tokens = whitespace_tokens(_notes(spark, sf_dir)).select("note_id", "tokens")
+    return mean_vectors(tokens, learn_word_vectors(tokens, size, seed), "note_id", size)
 
 
 def severity_naive_bayes(spark: SparkSession, sf_dir: str, smoothing: float = 1.0,

@@ -1,8 +1,8 @@
 """Jobs over the record stream (topic, partition, offset, key, value, timestamp).
 
-Every job first keeps each record once: a redelivered record has the same
-(topic, partition, offset), and ``dropDuplicatesWithinWatermark`` keeps that
-identity in state only for the watermark delay.  Per-batch results are keyed
+Every job first keeps each record once (``each_record_once``): a redelivered
+record has the same (topic, partition, offset), and the offsets seen so far are
+kept as ranges.  Per-batch results are keyed
 by ``batch_start``, the 10-second event-time interval of the record, so
 they do not depend on how the source happens to be cut into micro-batches:
 each micro-batch writes partial results for the intervals it saw (counts,
@@ -19,7 +19,7 @@ from fleetops.session import run_folder
 from fleetops.sources.documents import publish_records
 from fleetops.sources.tables import read_table
 from fleetops.streaming.runner import (
-    RECORD_ID, batch_start, read_batches, run_available, table_stream, unique_records, write_batch,
+    RECORD_ID, batch_start, each_record_once, read_batches, run_available, table_stream, write_batch,
 )
 
 
@@ -66,7 +66,7 @@ def _run_partials(spark: SparkSession, records: DataFrame, partial, out: str, ch
     def each(batch: DataFrame, batch_id: int) -> None:
         write_batch(partial(batch), out, batch_id)
 
-    run_available(unique_records(records), checkpoint, each_batch=each)
+    run_available(records, checkpoint, each_batch=each_record_once(out, each))
 
 
 def _folders(spark: SparkSession, name: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -129,7 +129,7 @@ def tee_log(spark: SparkSession, records: DataFrame, log_out: str, counts_out: s
         finally:
             batch.unpersist()
 
-    run_available(unique_records(records), checkpoint, each_batch=each)
+    run_available(records, checkpoint, each_batch=each_record_once(log_out, each))
     log_schema = ("batch_start timestamp, topic string, partition int, offset bigint, "
                   "key string, value string")
     return read_batches(spark, log_out, log_schema).select("batch_start", *RECORD_ID, "key", "value")
@@ -163,7 +163,7 @@ def ingest_records(spark: SparkSession, records: DataFrame, index_out: str, log_
         finally:
             batch.unpersist()
 
-    run_available(unique_records(records), checkpoint, each_batch=each)
+    run_available(records, checkpoint, each_batch=each_record_once(index_out, each))
     docs = read_batches(spark, index_out, "doc_id string, name string, body string")
     return docs.groupBy("doc_id").agg(F.max(F.struct("batch_id", "name")).alias("d")).select(
         "doc_id", F.col("d.name").alias("name"))
@@ -183,14 +183,17 @@ def enrich_records(spark: SparkSession, records: DataFrame, hosts: DataFrame, ou
 
     A stream-static left join: the inventory is one row per host code (a
     dimension table; Spark broadcasts it when its size statistics are under
-    the broadcast threshold, otherwise it shuffles).  The Parquet file sink
-    commits each micro-batch exactly once through its own metadata log.
+    the broadcast threshold, otherwise it shuffles).
     """
     dims = host_datacenters(hosts).withColumnRenamed("ci_code", "key")
-    enriched = unique_records(records).join(dims, on="key", how="left").select(
-        *RECORD_ID, "key", "hostname", "datacenter")
-    run_available(enriched, checkpoint, sink_format="parquet", sink_path=out)
-    return spark.read.parquet(out)
+    columns = [*RECORD_ID, "key", "hostname", "datacenter"]
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.join(dims, on="key", how="left").select(*columns), out, batch_id)
+
+    run_available(records, checkpoint, each_batch=each_record_once(out, each))
+    return read_batches(spark, out, "topic string, partition int, offset bigint, key string, hostname string, "
+                                    "datacenter string").select(*columns)
 
 
 def stream_enrich_records(spark: SparkSession, sf_dir: str, out: str | None = None,

@@ -174,13 +174,14 @@ def test_top_keys_counts_each_record_once(spark):
 
 
 def test_continuous_query_processes_new_files(spark, scratch):
-    from fleetops.streaming.runner import start_continuous, unique_records, write_batch
+    from fleetops.streaming.runner import each_record_once, start_continuous, write_batch
 
     src, out = f"{scratch}/msgs", f"{scratch}/out"
     _drop(spark, [("t", 0, 0, "k", "v", T0)], MESSAGES, src, "b0")
-    stream = unique_records(folder_stream(spark, src, "messages", 1))
+    stream = folder_stream(spark, src, "messages", 1)
     query = start_continuous(stream, f"{scratch}/ck", every="1 second",
-                             each_batch=lambda b, i: write_batch(srecords.value_count_partials(b), out, i))
+                             each_batch=each_record_once(
+                                 out, lambda b, i: write_batch(srecords.value_count_partials(b), out, i)))
     try:
         query.processAllAvailable()
         _drop(spark, [("t", 0, 1, "k", "v", T0)], MESSAGES, src, "b1")
@@ -247,3 +248,19 @@ def test_exhaustion_alerts_for_any_batches_and_restarts(spark, scratch, cuts):
             found = sreadings.exhaustion_alerts(
                 spark, folder_stream(spark, src, "disk_readings", 1), f"{scratch}/out", f"{scratch}/ck")
             assert sorted((r.disk_logic_name, r.as_of, r.alert) for r in found.collect()) == midnight_alerts(spark, rows[:end])
+
+
+def test_seen_offsets_are_a_few_ranges(spark, scratch, monkeypatch):
+    from fleetops.streaming import runner
+
+    monkeypatch.setattr(runner, "OFFSET_BLOCK", 10)
+    src, out = f"{scratch}/msgs", f"{scratch}/out"
+    # Made-up records: dense offsets that arrive in pieces, out of order and repeatedly, and one gap.
+    pieces = [range(40, 60), range(0, 25), [*range(20, 40), *range(55, 62), 70], [70, 5, 61, 62]]
+    for at, offsets in enumerate(pieces):
+        rows = [("t", part, offset, "k", "v", T0) for part in (0, 1) for offset in [*offsets, offsets[0]]]
+        _drop(spark, rows, MESSAGES, src, f"b{at}")
+        counts = srecords.value_counts(spark, folder_stream(spark, src, "messages", 1), out, f"{scratch}/ck").collect()
+        assert [r.n for r in counts] == [2 * len(set().union(*pieces[:at + 1]))]
+    seen = spark.read.parquet(f"{out}/_seen/batch_id=3").collect()
+    assert sorted((r.partition, r["first"], r["last"]) for r in seen) == [(0, 0, 62), (0, 70, 70), (1, 0, 62), (1, 70, 70)]

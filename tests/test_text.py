@@ -63,6 +63,32 @@ def test_embeddings_finite(spark, sf_dir):
     assert rows and all(len(r.embedding) == 3 and all(math.isfinite(x) for x in r.embedding) for r in rows)
 
 
+def test_words_with_like_neighbours_get_like_vectors(spark):
+    import random
+
+    import numpy as np
+
+    from fleetops.operators.word_vectors import learn_word_vectors, mean_vectors
+
+    # Made-up notes on three subjects that share a filler word; "full" and "short" stand in for each other.
+    chance = random.Random(2)
+    subjects = [["disk", "space", "volume", "full", "short"], ["cpu", "load", "core", "busy", "hot"], ["net", "link", "port", "slow", "loss"]]
+    rows = [(at, ["the"] + chance.choices(subjects[at % 3], k=6)) for at in range(300)] + [(300, []), (301, ["alone"]), (302, ["the", "new"])]
+    texts = spark.createDataFrame(rows, "id long, tokens array<string>")
+    vectors = {r.word: np.array(r.vector) for r in learn_word_vectors(texts, 2).collect()}
+    assert vectors.keys() == {"the", "new", *sum(subjects, [])}
+    for subject in subjects:
+        centre = np.mean([vectors[word] for word in subject], axis=0)
+        others = [vectors[word] for other in subjects if other is not subject for word in other]
+        assert max(np.linalg.norm(vectors[word] - centre) for word in subject) < min(
+            np.linalg.norm(other - centre) for other in others)
+    learned = learn_word_vectors(texts, 2)
+    means = {r.id: r.embedding for r in mean_vectors(texts, learned, "id", 2).collect()}
+    assert means[300] == means[301] == [0.0, 0.0] and len(means) == 303
+    assert means[0] == pytest.approx(list(np.mean([vectors[word] for word in rows[0][1]], axis=0)))
+    assert learn_word_vectors(texts.limit(0), 2).count() == 0
+
+
 def test_single_space_words(spark):
     df = spark.createDataFrame([("a b  c  ",), ("",), ("   ",), ("\tx y",), (" lead",)], "v string")
     got = [r[0] for r in df.select(single_space_words("v")).collect()]
