@@ -62,12 +62,11 @@ def text_spans(messages: list[Message], template: Template) -> tuple[str, list[t
         after = template(messages[:count])
         if not after.startswith(before):
             return template(messages), None
-        edges = (text[:1], text[-1:])
-        letter = next(x for x in "abc" if x not in edges)
-        probe = template([*messages[:count - 1], (role, letter)])
-        start = len(os.path.commonprefix([after, probe]))
-        tail = len(probe) - start - 1
-        spans.append((start, len(after) - tail) if text else (start, start))
+        # Two short texts differ from each other where the text begins, whatever the template trims.
+        one, other = (template([*messages[:count - 1], (role, letter)]) for letter in "ab")
+        start = len(os.path.commonprefix([one, other]))
+        tail = len(one) - start - 1
+        spans.append((start, max(start, len(after) - tail)))
         before = after
     return before, spans
 

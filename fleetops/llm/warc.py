@@ -112,9 +112,14 @@ def read_records(content: bytes) -> Iterator[bytes]:
 
 def train_dictionary(pages: DataFrame, html: str = "html", sample_pages: int = 500,
                      dictionary_bytes: int = 1 << 16) -> bytes:
-    """A dictionary from ``sample_pages`` pages (in hash order); empty when they are too few."""
-    rows = (pages.where(F.length(html) > 0).select(F.xxhash64(html).alias("rank"), F.substring(html, 1, 4096).alias("page"))
-            .orderBy("rank", "page").limit(sample_pages).collect())
+    """A dictionary from ``sample_pages`` different pages (in hash order); empty when they are too few.
+
+    Tasks send hashes to find the pages, and only these pages' openings follow.
+    """
+    ranked = pages.where(F.length(html) > 0).select(F.xxhash64(html).alias("rank"), F.substring(html, 1, 4096).alias("page"))
+    ranks = [row["rank"] for row in ranked.select("rank").distinct().orderBy("rank").limit(sample_pages).collect()]
+    rows = (ranked.where(F.col("rank") <= F.lit(ranks[-1] if ranks else None)).groupBy("rank")
+            .agg(F.min("page").alias("page")).orderBy("rank").collect())
     try:
         return zstandard.train_dictionary(dictionary_bytes, [row["page"].encode() for row in rows]).as_bytes()
     except zstandard.ZstdError:

@@ -154,3 +154,12 @@ def test_control_strings_are_one_token_as_the_tokenizer_has_it():
         for _ in range(2):
             got = tokenizer.encode(pa.array([text.encode() for text in texts], pa.binary()))
             assert [ids.tolist() for ids in got] == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+@pytest.mark.parametrize("text", [" apple pie", "a", "b ", " a b ", "", "  ", "abba", "x" * 5000])
+def test_spans_of_templates_that_trim_texts(text):
+    def trimmed(messages):
+        return "".join(f"<{role}>{said.strip()}</{role}>" for role, said in messages)
+
+    formatted, spans = chat.text_spans([("a", "b"), ("user", text), ("a", text)], trimmed)
+    assert [formatted[start:end] for start, end in spans] == ["b", text.strip(), text.strip()]
