@@ -374,7 +374,9 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame) -> DataFrame:
     rows, key = with_row_keys(spark, documents)
     numbered = rows.select(F.col(key).alias("doc_id"), "text")
     kept = near_duplicates(spark, numbered).select(F.col("doc_id").alias(key), "component_id")
+    # Only the copies are looked up among the whole texts: they are fewer than the rows that stay.
+    members = written_keys(spark, rows.select(key, "doc_id").join(kept, key))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key))
-    chosen = (rows.select(key, "doc_id").join(kept, key).groupBy("component_id").agg(first.alias("first"))
-              .select(F.col(f"first.{key}").alias(key)))
-    return rows.join(written_keys(spark, chosen), key, "left_semi").select(documents.columns)
+    groups = members.groupBy("component_id").agg(first.alias("first"), F.count("*").alias("members")).where("members > 1")
+    copies = members.join(groups, "component_id").where(F.col(key) != F.col(f"first.{key}")).select(key)
+    return rows.join(written_keys(spark, copies), key, "left_anti").select(documents.columns)

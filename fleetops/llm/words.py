@@ -102,7 +102,7 @@ def with_row_keys(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, str]
 
 
 def written_keys(spark: SparkSession, keys: DataFrame) -> DataFrame:
-    """Row numbers in a table of their own, so that Spark knows its size before it plans a join with whole texts."""
+    """Row numbers (and narrow columns) in a table of their own, so that Spark knows its size before it plans a join with whole texts."""
     folder = run_folder(spark, "chosen-rows")
     keys.write.parquet(folder)
     return spark.read.parquet(folder)
