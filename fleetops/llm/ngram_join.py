@@ -49,6 +49,8 @@ PIVOTS = 8
 #: Marks regions that hold a pair of blocks; they are not cut again.
 PAIR = "pair"
 MEMBER_BITS = 26
+#: Pairs of texts, and n-grams that they share, counted at once; a row that has more is counted alone.
+BLOCK_CELLS, BLOCK_STEPS = 500_000, 1_000_000
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                         0x85EBCA77C2B2AE63], np.uint64)
 
@@ -212,8 +214,8 @@ def shared_ngrams(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
     first = 0
     while first < count:
         last = first + 1
-        while last < count and (last - first) * count < 2_000_000 and (
-                work[row_starts[last + 1]] - work[row_starts[first]] < 4_000_000):
+        while last < count and (last - first) * count < BLOCK_CELLS and (
+                work[row_starts[last + 1]] - work[row_starts[first]] < BLOCK_STEPS):
             last += 1
         chosen = slice(row_starts[first], row_starts[last])
         repeats = sizes[groups[chosen]]
