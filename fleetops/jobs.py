@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetops.plans import (
-    documents, forecast, logs, metric_features, metric_models, notes, ratings, readings, reviews,
-    roster,
+    documents, forecast, incidents, logs, metric_documents, metric_features, metric_models, notes, ratings,
+    readings, reviews, roster,
 )
 from fleetops.streaming import documents as stream_documents
 from fleetops.streaming import lines as stream_lines
@@ -23,7 +23,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = [
     forecast, readings, roster, metric_features, metric_models, notes, documents, logs, ratings, reviews,
-    stream_records, stream_lines, stream_readings, stream_documents,
+    incidents, metric_documents, stream_records, stream_lines, stream_readings, stream_documents,
 ]
 
 # Public functions of the job modules that take (spark, tables folder) and are jobs.
@@ -49,7 +49,7 @@ JOB_NAMES = [
     "normalize_metrics", "pca_metrics", "keyed_split", "kmeans_assign", "kmeans_summary",
     "incident_tree_classifier", "latency_tree_regressor", "latency_forest_regressor", "describe_trees",
     "latency_linear_fit", "latency_ridge_fit", "latency_lasso_fit", "score_incident_risk",
-    "staged_model_fit", "incident_tree_categorical", "incident_risk_by_cpu",
+    "staged_model_fit", "incident_tree_categorical", "incident_risk_by_cpu", "latency_model_comparison",
     # alert notes
     "tokenize_notes", "regex_tokenize_notes", "note_token_counts", "hashed_note_terms", "note_tf_idf",
     "embed_notes", "severity_naive_bayes",
@@ -57,9 +57,9 @@ JOB_NAMES = [
     "index_documents", "search_documents_page", "search_documents_term", "search_documents_range",
     "flatten_web_cells", "latest_web_cells", "sign_api_requests", "split_log_words", "total_line_length",
     "dashboard_als_evaluate", "dashboard_recommendations", "recommender_error_by_dashboard", "dashboard_scoreboard",
-    "dashboard_affinity_rules",
-    # daily reviews of hosts
-    "host_daily_review", "note_incident_agreement",
+    "dashboard_affinity_rules", "index_field_types", "metric_documents_load",
+    # daily reviews of hosts, and their incidents
+    "host_daily_review", "note_incident_agreement", "low_space_episodes", "incident_training_table",
     # streams
     "stream_value_count", "stream_offset_ranges", "stream_concat_by_key", "stream_tee_log",
     "record_stream_ingest", "stream_enrich_records", "mirror_topic_records", "top_message_keys_approx",

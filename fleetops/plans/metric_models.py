@@ -189,9 +189,13 @@ def _regression_holdout(spark: SparkSession, sf_dir: str, estimator, name: str,
 
 def latency_tree_regressor(spark: SparkSession, sf_dir: str, report: str | None = None) -> DataFrame:
     """Hold-out predictions of a depth-5 variance regression tree for latency; its error goes to ``report``."""
-    est = DecisionTreeRegressor(labelCol="latency_ms", featuresCol="features", maxDepth=5,
-                                maxBins=32, impurity="variance", seed=SPLIT_SEED)
-    return _regression_holdout(spark, sf_dir, est, "latency_tree", report)
+    return _regression_holdout(spark, sf_dir, latency_tree(), "latency_tree", report)
+
+
+def latency_tree() -> DecisionTreeRegressor:
+    """A depth-5 variance tree for latency."""
+    return DecisionTreeRegressor(labelCol="latency_ms", featuresCol="features", maxDepth=5,
+                                 maxBins=32, impurity="variance", seed=SPLIT_SEED)
 
 
 def latency_forest() -> RandomForestRegressor:
@@ -241,8 +245,7 @@ def _coefficients(spark: SparkSession, model, with_intercept: bool) -> DataFrame
 def latency_linear_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ordinary least squares of latency on F with intercept (normal equations)."""
     vectors = _vectors(spark, sf_dir)
-    model = LinearRegression(labelCol="latency_ms", featuresCol="features", regParam=0.0,
-                             solver="normal", fitIntercept=True, standardization=False).fit(vectors)
+    model = linear().fit(vectors)
     log.info("linear fit: %d iterations, objective history %s",
              model.summary.totalIterations, model.summary.objectiveHistory)
     return _coefficients(spark, model, True)
@@ -255,20 +258,64 @@ def latency_ridge_fit(spark: SparkSession, sf_dir: str, lam: float = 0.01) -> Da
     deviation, so the regularisation passed in is lam times that deviation.
     """
     vectors = _vectors(spark, sf_dir)
-    y_std = vectors.agg(F.stddev_pop("latency_ms")).first()[0] or 1.0
-    model = LinearRegression(labelCol="latency_ms", featuresCol="features", regParam=lam * y_std,
-                             elasticNetParam=0.0, solver="normal", fitIntercept=False,
-                             standardization=False).fit(vectors)
+    y_std = latency_spread(vectors)
+    model = ridge(lam * y_std).fit(vectors)
     return _coefficients(spark, model, False)
 
 
 def latency_lasso_fit(spark: SparkSession, sf_dir: str, lam: float = 0.01) -> DataFrame:
     """Minimise (1/2n)|y - Fw|^2 + lam * |w|_1 without intercept, features unscaled."""
     vectors = _vectors(spark, sf_dir)
-    model = LinearRegression(labelCol="latency_ms", featuresCol="features", regParam=lam,
-                             elasticNetParam=1.0, fitIntercept=False, standardization=False,
-                             maxIter=2000, tol=1e-12).fit(vectors)
-    return _coefficients(spark, model, False)
+    return _coefficients(spark, lasso(lam).fit(vectors), False)
+
+
+def latency_spread(vectors: DataFrame) -> float:
+    """The population standard deviation of the latency, 1 if there is none."""
+    return vectors.agg(F.stddev_pop("latency_ms")).first()[0] or 1.0
+
+
+def linear() -> LinearRegression:
+    """Ordinary least squares with intercept."""
+    return LinearRegression(labelCol="latency_ms", featuresCol="features", regParam=0.0, solver="normal",
+                            fitIntercept=True, standardization=False)
+
+
+def ridge(penalty: float) -> LinearRegression:
+    """Least squares with a squared penalty, without intercept."""
+    return LinearRegression(labelCol="latency_ms", featuresCol="features", regParam=penalty, elasticNetParam=0.0,
+                            solver="normal", fitIntercept=False, standardization=False)
+
+
+def lasso(penalty: float) -> LinearRegression:
+    """Least squares with an absolute penalty, without intercept."""
+    return LinearRegression(labelCol="latency_ms", featuresCol="features", regParam=penalty, elasticNetParam=1.0,
+                            fitIntercept=False, standardization=False, maxIter=2000, tol=1e-12)
+
+
+def latency_model_comparison(spark: SparkSession, sf_dir: str, folds: int = 5, lam: float = 0.01) -> DataFrame:
+    """The error of five latency models on samples that they have not seen, beside that of the mean latency.
+
+    Samples fall into folds by their id.  Every model learns from all other folds and predicts the samples of one.
+    A fold without others to learn from has null errors.
+    """
+    vectors = _vectors(spark, sf_dir).select(
+        F.pmod("sample_id", F.lit(folds)).cast("int").alias("fold"), "latency_ms", "features").persist()
+    used = [row["fold"] for row in vectors.select("fold").distinct().orderBy("fold").collect()]
+    errors = []
+    for fold in used:
+        known, scored = vectors.where(F.col("fold") != fold), vectors.where(F.col("fold") == fold)
+        mean = known.agg(F.avg("latency_ms")).first()[0]
+        models = {"linear": linear(), "ridge": ridge(lam * latency_spread(known)), "lasso": lasso(lam),
+                  "tree": latency_tree(), "forest": latency_forest()}
+        for name, model in models.items():
+            scored = (scored.withColumn(name, F.lit(None).cast("double")) if mean is None
+                      else model.setPredictionCol(name).fit(known).transform(scored))
+        predictions = F.explode(F.array(*(F.struct(F.lit(name).alias("model"), F.col(name).alias("predicted")) for name in models)))
+        errors += (scored.select("fold", "latency_ms", predictions.alias("one")).groupBy("one.model", "fold").agg(
+            F.count("*").alias("n"), F.sqrt(F.avg((F.col("latency_ms") - F.col("one.predicted")) ** 2)).alias("rmse"),
+            F.sqrt(F.avg((F.col("latency_ms") - F.lit(mean)) ** 2)).alias("baseline_rmse")).collect())
+    vectors.unpersist()
+    return spark.createDataFrame(errors, "model string, fold int, n bigint, rmse double, baseline_rmse double")
 
 
 # A staged pipeline ----------------------------------------------------------------

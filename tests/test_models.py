@@ -246,3 +246,23 @@ def test_join_predictions_scores_each_rating_once(spark):
     preds = spark.createDataFrame([(0, 1.0), (1, 1.0)], "row_id long, prediction double")
     assert sorted(tuple(r) for r in align_predictions(preds, labels, "row_id").collect()) == [
         (0, 1.0, 1.0), (1, 1.0, 0.0)]
+
+
+def test_latency_models_are_compared_on_unseen_samples(spark, sf_dir):
+    rows = mm.latency_model_comparison(spark, sf_dir).collect()
+    samples = [(row["sample_id"], row["latency_ms"], *row["features"].toArray())
+               for row in mm._vectors(spark, sf_dir).select("sample_id", "latency_ms", "features").collect()]
+    table = np.array(samples, dtype=float)
+    fold, latency, inputs = table[:, 0] % 5, table[:, 1], np.column_stack([table[:, 2:], np.ones(len(table))])
+    found = {(row["model"], row["fold"]): row for row in rows}
+    assert set(found) == {(model, at) for model in ("linear", "ridge", "lasso", "tree", "forest") for at in range(5)}
+    for at in range(5):
+        known = fold != at
+        weights = np.linalg.lstsq(inputs[known], latency[known], rcond=None)[0]
+        row = found["linear", at]
+        assert row["n"] == (~known).sum()
+        assert row["rmse"] == pytest.approx(np.sqrt(np.mean((inputs[~known] @ weights - latency[~known]) ** 2)), rel=1e-6)
+        baseline = np.sqrt(np.mean((latency[~known] - latency[known].mean()) ** 2))
+        for model in ("linear", "tree", "forest"):
+            assert found[model, at]["baseline_rmse"] == pytest.approx(baseline)
+            assert found[model, at]["rmse"] < baseline
