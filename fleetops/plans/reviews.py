@@ -77,10 +77,10 @@ def host_daily_review(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 NOTE_INCIDENT_AGREEMENT_SQL = """
 WITH labels AS (
-  SELECT host_id, CAST(sampled_at AS DATE) AS day, bool_or(incident = 1) AS incident FROM host_metrics GROUP BY ALL
+  SELECT host_id, CAST(timezone('UTC', sampled_at) AS DATE) AS day, bool_or(incident = 1) AS incident FROM host_metrics GROUP BY ALL
 ), days AS (
   SELECT incident, EXISTS (SELECT 1 FROM alert_notes n WHERE n.severity = 'critical' AND n.host_id = l.host_id
-                           AND CAST(n.created_at AS DATE) = l.day) AS flagged
+                           AND CAST(timezone('UTC', n.created_at) AS DATE) = l.day) AS flagged
   FROM labels l
 )
 SELECT count(*) AS host_days, count(*) FILTER (flagged AND incident) AS hits,
@@ -94,15 +94,15 @@ WITH counted AS (
   SELECT * FROM disk_readings WHERE collectiontime IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY ci_code, disk_logic_name, collectiontime ORDER BY loaded_at DESC, reading_id DESC) = 1
 ), disks AS (
-  SELECT h.host_id, CAST(collectiontime AS DATE) AS day,
+  SELECT h.host_id, CAST(timezone('UTC', collectiontime) AS DATE) AS day,
          count(DISTINCT CASE WHEN disk_space_per >= 0 AND disk_space_per < 10 THEN disk_logic_name END) AS low_disks
   FROM counted JOIN hosts h USING (ci_code) GROUP BY ALL
 ), load AS (
-  SELECT host_id, CAST(sampled_at AS DATE) AS day, count(*) AS samples,
+  SELECT host_id, CAST(timezone('UTC', sampled_at) AS DATE) AS day, count(*) AS samples,
          avg(cpu_pct) FILTER (NOT isnan(cpu_pct)) AS mean_cpu, count(*) FILTER (incident = 1) AS incidents
   FROM host_metrics GROUP BY ALL
 ), notes AS (
-  SELECT host_id, CAST(created_at AS DATE) AS day, count(*) FILTER (severity = 'critical') AS critical_notes
+  SELECT host_id, CAST(timezone('UTC', created_at) AS DATE) AS day, count(*) FILTER (severity = 'critical') AS critical_notes
   FROM alert_notes GROUP BY ALL
 )
 SELECT host_id, day, h.hostname, coalesce(samples, 0) AS samples, mean_cpu, coalesce(incidents, 0) AS incidents,
