@@ -5,8 +5,9 @@ texts.  The join uses two kinds of pivots:
 
 1. Single n-grams.  A text is at distance 1 from the n-grams it lacks, so only
    those it holds can be near.  Ordered from rare to common, two texts within
-   the radius share one of their first n-grams; each text visits those cells.
-   Texts that meet, with sizes within the radius, belong to one region.
+   the radius share several of their first n-grams; each text visits those cells.
+   Texts that meet in a large cell, or often enough in small ones, with sizes
+   within the radius, belong to one region.
 2. Texts.  A region too large for one task is cut into the Voronoi cells of some
    of its texts.  By the triangle inequality a text can have neighbours in
    another cell only if that pivot is at most twice the radius farther than its
@@ -14,7 +15,8 @@ texts.  The join uses two kinds of pivots:
    fit; what pivots cannot separate is compared in pairs of blocks.
 
 Within a region every pair that shares n-grams is compared exactly.  The links
-make up components.  N-grams are known by 48 and texts by 64 hash bits.
+make up components.  Whole sets take more room than the texts, so they are read
+from the texts whenever they are needed and only those in regions are stored.  N-grams are known by 48 and texts by 64 hash bits.
 
 Defined results: texts with equal n-gram sets are one node, whatever their
 number.  A text shorter than n words is one n-gram.  Null and empty texts have
@@ -23,7 +25,8 @@ none and stand alone.  Repeated documents each get a row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +44,10 @@ PERCENT = 80
 RADIUS = 1 - PERCENT / 100
 #: N-grams whose frequency the tasks know; the rest count as rare.
 COMMON_LIMIT = 1 << 20
-#: Frequencies are counted over this lower part of the hash range, which holds the first n-grams.
+#: The lowest part of the hash range, which holds the first n-grams of most texts.
 COUNTED = int(0.3 * (1 << 48))
+#: In cells of at most so many texts, every pair's meetings are counted.
+SMALL_CELL = 8
 #: N-grams that a task compares at once.
 REGION_GRAMS = 5_000_000
 PIVOTS = 8
@@ -80,80 +85,137 @@ def unpacked(data: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
-def write_sets(documents: DataFrame, folder: str) -> None:
-    """Per document its set's size and node; the set itself at its first place in a task."""
+def text_sets(texts: pa.Array, seen: set[int]) -> Iterator[tuple[int, int | None, np.ndarray | None]]:
+    """Each text's set size and node, and the set itself where its node is new to ``seen``."""
+    for raw in texts:
+        grams = ngram_set(raw.as_py())
+        node = xxhash.xxh3_64_intdigest(packed(grams)) - (1 << 63) if len(grams) else None
+        yield len(grams), node, None if node is None or node in seen else grams
+        seen.add(node)
 
-    @frees_memory
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            sizes, nodes, sets = [], [], []
-            for raw in batch["text"]:
-                grams = ngram_set(raw.as_py())
-                data = packed(grams)
-                node = xxhash.xxh3_64_intdigest(data) - (1 << 63) if data else None
-                sizes.append(len(grams))
-                nodes.append(node)
-                sets.append(None if node is None or node in seen else data)
-                seen.add(node)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
-                                   "node": pa.array(nodes, pa.int64()), "grams": pa.array(sets, pa.binary())})
-
-    (documents.select(F.col("doc_id").cast("long").alias("doc_id"), raw_text().alias("text"))
-     .mapInArrow(read, "doc_id long, n_shingles long, node long, grams binary")
-     .write.option("compression", "none").parquet(folder))
 
-
-def common_ngrams(spark: SparkSession, sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams of more than two texts with their frequencies, sorted; at most ``COMMON_LIMIT``."""
+def frequent_ngrams(spark: SparkSession, texts: DataFrame, chosen: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+    """``gram, n`` of the chosen n-grams of each set, if more than two texts have them; at most ``COMMON_LIMIT``."""
 
     @frees_memory
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            found = [unpacked(data) for data in batch["grams"].to_pylist()]
-            low = np.concatenate([grams[:np.searchsorted(grams, COUNTED)] for grams in found] or [np.empty(0)])
-            yield pa.record_batch({"gram": low.astype(np.int64)})
+            found = [chosen(grams) for _, _, grams in text_sets(batch["text"], seen) if grams is not None]
+            yield pa.record_batch({"gram": np.concatenate(found or [np.empty(0)]).astype(np.int64)})
 
     folder = run_folder(spark, "ngram-counts")
-    (sets.select("grams").mapInArrow(explode, "gram long").groupBy("gram").agg(F.count("*").alias("n"))
+    (texts.select("text").mapInArrow(explode, "gram long").groupBy("gram").agg(F.count("*").alias("n"))
      .where("n > 2").write.parquet(folder))
-    rows = most_frequent(spark.read.parquet(folder), COMMON_LIMIT).sort_by("gram")
-    return rows["gram"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
+    return most_frequent(spark.read.parquet(folder), COMMON_LIMIT)
+
+
+def common_ngrams(spark: SparkSession, texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Common n-grams with their frequencies, sorted.
+
+    Most texts have enough rare n-grams in the lowest part of the hash range.
+    Only for the others the next part is counted.
+    """
+
+    def columns(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        rows = rows.sort_by("gram")
+        return rows["gram"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
+
+    lowest = frequent_ngrams(spark, texts, lambda grams: grams[:np.searchsorted(grams, COUNTED)])
+    common, frequency = columns(lowest)
+
+    def next_part(grams: np.ndarray) -> np.ndarray:
+        first, last = np.searchsorted(grams, np.array([COUNTED, 2 * COUNTED], np.uint64))
+        rare = int((frequencies(grams[:first], common, frequency) == 0).sum())
+        return grams[first:last] if rare < first_count(len(grams)) else grams[:0]
+
+    return columns(pa.concat_tables([lowest, frequent_ngrams(spark, texts, next_part)]))
+
+
+def frequencies(grams: np.ndarray, common: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    """How many texts have each n-gram; 0 for rare ones."""
+    if not len(common):
+        return np.zeros(len(grams), np.int64)
+    at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
+    return np.where(common[at] == grams, frequency[at], 0)
+
+
+def least_shared(size: int) -> int:
+    """How many of their first n-grams two linked texts share at least, if the smaller set has this size."""
+    return min(-(-PERCENT * size // 100), 3 + size // 64)
+
+
+def first_count(size: int) -> int:
+    """So many first n-grams that a set within the radius has ``least_shared`` of them among its own."""
+    return size - -(-PERCENT * size // 100) + least_shared(size)
 
 
 def first_ngrams(grams: np.ndarray, common: np.ndarray, frequency: np.ndarray) -> np.ndarray:
-    """The rarest n-grams of a set, as many as a set within the radius cannot all lack."""
-    count = len(grams) - -(-PERCENT * len(grams) // 100) + 1
-    if len(common):
-        at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
-        known = common[at] == grams
-        if known.any():
-            grams = grams[np.lexsort((grams, np.where(known, frequency[at], 0)))]
-    return grams[:count]
+    """The rarest n-grams of a set, ``first_count`` of them."""
+    # Those outside the counted range may be the most frequent ones, so they come last.
+    often = np.where(grams < 2 * COUNTED, frequencies(grams, common, frequency), np.iinfo(np.int64).max)
+    return grams[np.lexsort((grams, often))[:first_count(len(grams))]]
+
 
+def write_first_ngrams(spark: SparkSession, texts: DataFrame, folder: str) -> None:
+    """Per document its set's size and node; the set's first n-grams at its first place in a task."""
+    common, frequency = common_ngrams(spark, texts)
 
-def find_regions(spark: SparkSession, sets: DataFrame) -> DataFrame:
+    @frees_memory
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            sizes, nodes, sets = [], [], []
+            for size, node, grams in text_sets(batch["text"], seen):
+                sizes.append(size)
+                nodes.append(node)
+                sets.append(None if grams is None else packed(first_ngrams(grams, common, frequency)))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
+                                   "node": pa.array(nodes, pa.int64()), "first": pa.array(sets, pa.binary())})
+
+    (texts.mapInArrow(read, "doc_id long, n_shingles long, node long, first binary")
+     .write.option("compression", "none").parquet(folder))
+
+
+def find_regions(spark: SparkSession, listed: DataFrame) -> DataFrame:
     """``node, region`` of the texts that may have neighbours; linked texts share a region."""
-    common, frequency = common_ngrams(spark, sets)
 
     @frees_memory
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = [first_ngrams(unpacked(data), common, frequency) for data in batch["grams"].to_pylist()]
+            cells = [unpacked(data) for data in batch["first"].to_pylist()]
             lengths = [len(found) for found in cells]
+            sizes = batch["n_shingles"].to_pylist()
             yield pa.record_batch({
                 "gram": np.concatenate(cells or [np.empty(0)]).astype(np.int64),
-                "size": np.repeat(batch["n_shingles"].to_numpy(), lengths).astype(np.int32),
+                "size": np.repeat(np.array(sizes, np.int32), lengths),
+                "least": np.repeat(np.array([*map(least_shared, sizes)], np.int32), lengths),
                 "node": np.repeat(batch["node"].to_numpy(), lengths)})
 
     cell = Window.partitionBy("gram").orderBy("size", "node")
-    # In order of size, texts within the radius are joined by steps within the radius.
-    edges = (
-        sets.select("n_shingles", "node", "grams").mapInArrow(visit, "gram long, size int, node long")
-        .select("node", "size", F.lag("node").over(cell).alias("last"), F.lag("size").over(cell).alias("last_size"))
-        .where((F.col("node") != F.col("last")) & (100 * F.col("last_size") >= PERCENT * F.col("size"))))
-    return connected_components(edges.select(F.col("node").alias("a"), F.col("last").alias("b"))).withColumnRenamed(
-        "root", "region")
+    whole = cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    visits = (
+        listed.where("first is not null").select("n_shingles", "node", "first")
+        .mapInArrow(visit, "gram long, size int, least int, node long")
+        # Copies read by other tasks stand side by side.
+        .withColumn("copy", F.lag("node").over(cell)).where("copy is null or copy != node"))
+    met = F.struct("node", "size", "least")
+    near = 100 * F.col("last.size") >= PERCENT * F.col("size")
+    meetings = visits.select(
+        "node", "size", F.count("*").over(whole).alias("members"),
+        F.array(*(F.lag(met, back).over(cell) for back in range(1, SMALL_CELL))).alias("before")).where("before[0] is not null")
+    # In a large cell, in order of size, texts within the radius are joined by steps within the radius.
+    # In small ones all pairs meet, and those that meet too seldom are no neighbours.
+    pairs = (
+        meetings.withColumn("large", F.col("members") > SMALL_CELL)
+        .select("node", "size", "large", F.explode(F.when(F.col("large"), F.slice("before", 1, 1)).otherwise(
+            F.filter("before", lambda last: last.isNotNull()))).alias("last"))
+        .where(near).groupBy(F.col("node").alias("a"), F.col("last.node").alias("b"))
+        .agg(F.count("*").alias("shared"), F.max("last.least").alias("least"), F.max("large").alias("large"))
+        .where("large or shared >= least").select("a", "b"))
+    folder = run_folder(spark, "ngram-meetings")
+    pairs.write.parquet(folder)
+    return connected_components(spark.read.parquet(folder)).withColumnRenamed("root", "region")
 
 
 def membership(nodes: DataFrame) -> np.ndarray:
@@ -176,17 +238,21 @@ def in_bitmap(bitmap: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     return (bitmap[bucket * 4096 + position // 8] >> (position % 8).astype(np.uint8)) & 1 == 1
 
 
-def region_texts(sets: DataFrame, regions: DataFrame) -> DataFrame:
+def region_texts(texts: DataFrame, regions: DataFrame) -> DataFrame:
     """The sets of all texts in regions: ``region string, home, node, grams``, each set once."""
     bitmap = membership(regions)
 
     @frees_memory
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            yield batch.filter(pa.array(in_bitmap(bitmap, batch["node"].to_numpy())))
+            found = [(node, grams) for _, node, grams in text_sets(batch["text"], seen) if grams is not None]
+            nodes = np.array([node for node, _ in found], np.int64)
+            kept = np.flatnonzero(in_bitmap(bitmap, nodes))
+            yield pa.record_batch({"node": nodes[kept], "grams": pa.array([packed(found[at][1]) for at in kept], pa.binary())})
 
     return (
-        sets.select("node", "grams").mapInArrow(keep, "node long, grams binary")
+        texts.select("text").mapInArrow(keep, "node long, grams binary")
         .join(regions, "node").dropDuplicates(["node"])
         .select(F.col("region").cast("string").alias("region"), F.lit(True).alias("home"), "node", "grams"))
 
@@ -278,6 +344,7 @@ def split_regions(spark: SparkSession, texts: DataFrame) -> DataFrame:
     """Cut regions that exceed ``REGION_GRAMS`` by pivots, until all fit."""
     total = F.sum(F.length("grams") / 6)
     last: dict[str, float] = {}
+    fitting: list[DataFrame] = []
     while True:
         folder = run_folder(spark, "ngram-regions")
         texts.write.option("compression", "none").parquet(folder)
@@ -286,19 +353,16 @@ def split_regions(spark: SparkSession, texts: DataFrame) -> DataFrame:
                  texts.where(~F.col("region").contains(PAIR)).groupBy("region")
                  .agg(total.alias("total"), F.count("*").alias("texts"))
                  .where((F.col("total") > REGION_GRAMS) & (F.col("texts") > 2)).collect()}
+        fitting.append(texts.where(~F.col("region").isin(list(large))) if large else texts)
         if not large:
-            return texts
+            return reduce(DataFrame.unionByName, fitting)
         # A cell with most of its parent's texts shows that pivots do not separate them.
         tight = [name for name, size in large.items() if size > 0.7 * last.get(name.rpartition("/")[0], np.inf)]
         loose = [name for name in large if name not in tight]
-        parts = [texts.where(~F.col("region").isin(list(large)))]
-        if loose:
-            parts.append(voronoi_cells(texts.where(F.col("region").isin(loose))))
+        parts = [voronoi_cells(texts.where(F.col("region").isin(loose)))] if loose else []
         for name in tight:
             parts.append(block_pairs(texts.where(F.col("region") == name), int(3 * large[name] // REGION_GRAMS) + 1))
-        texts, last = parts[0], large
-        for part in parts[1:]:
-            texts = texts.unionByName(part)
+        texts, last = reduce(DataFrame.unionByName, parts), large
 
 
 def voronoi_cells(texts: DataFrame) -> DataFrame:
@@ -347,11 +411,11 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     ``component_id`` is the smallest doc_id reachable through links.  ``n_links``
     counts the different n-gram sets within the radius.
     """
-    folder = run_folder(spark, "ngram-sets")
-    write_sets(documents, folder)
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), raw_text().alias("text"))
+    folder = run_folder(spark, "first-ngrams")
+    write_first_ngrams(spark, texts, folder)
     listed = spark.read.parquet(folder)
-    sets = listed.where("grams is not null")
-    found = join_regions(split_regions(spark, region_texts(sets, find_regions(spark, sets))))
+    found = join_regions(split_regions(spark, region_texts(texts, find_regions(spark, listed))))
     target = run_folder(spark, "ngram-links")
     found.write.parquet(target)
     found = spark.read.parquet(target)

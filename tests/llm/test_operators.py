@@ -54,6 +54,24 @@ def test_links_within_blocks_are_counted_once(spark, monkeypatch):
     assert found == links
 
 
+def test_texts_with_common_lines_are_not_compared(spark, monkeypatch):
+    chance = random.Random(5)
+    lines = [" ".join(f"line{line}word{at}" for at in range(12)) for line in range(6)]
+    texts = [" ".join([*chance.sample(lines, 3), *(f"own{at}x{place}" for place in range(60))]) for at in range(200)]
+    documents = spark.createDataFrame(list(enumerate([*texts, texts[7] + " end"])), "doc_id long, text string")
+    compared, split = [], ngram_join.split_regions
+
+    def counted(spark, found):
+        compared.append(found.count())
+        return split(spark, found)
+
+    monkeypatch.setattr(ngram_join, "split_regions", counted)
+    found = {row["doc_id"]: (row["component_id"], row["n_links"]) for row in
+             ngram_join.near_duplicates(spark, documents).collect()}
+    assert found == {at: (at, 0) for at in range(200)} | {7: (7, 1), 200: (7, 1)}
+    assert compared == [2]
+
+
 def test_one_of_each_group_stays(spark, documents):
     kept = ngram_join.keep_one_of_each(spark, documents)
     assert kept.columns == documents.columns
