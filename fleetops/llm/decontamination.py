@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetops.llm.words import alnum_words, raw_text, read_table, with_row_keys, written_keys
+from fleetops.llm.words import alnum_words, frees_memory, free_name, raw_text, read_table, without_keys, written_keys
 from fleetops.session import run_folder
 
 WINDOW = 10
@@ -50,25 +50,34 @@ def hashed_words(raw: bytes | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def index_shard(name: str, ids: list[int], words: list[np.ndarray]) -> pa.RecordBatch:
+    """The postings of documents with these word hashes.  ``words`` is emptied, as memory holds them only once."""
+    # One place is left free between documents, so that no window spans two.
+    lengths = [len(found) for found in words]
+    starts = np.cumsum([0] + [length + 1 for length in lengths])
+    hashes = np.concatenate(words)
+    words.clear()
+    order = np.argsort(hashes, kind="stable").astype(np.int32)
+    hashes = hashes[order]
+    first = np.flatnonzero(np.append(len(hashes) > 0, hashes[1:] != hashes[:-1]))
+    terms, term_starts = hashes[first].tobytes(), np.append(first, len(hashes)).astype(np.int64).tobytes()
+    del hashes, first
+    places = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    places += np.arange(len(places), dtype=np.int32)
+    return pa.record_batch({
+        "shard": [name],
+        "doc_ids": pa.array([ids], pa.list_(pa.int64())),
+        "doc_starts": pa.array([starts.tolist()], pa.list_(pa.int64())),
+        "terms": [terms],
+        "term_starts": [term_starts],
+        "places": [places[order].tobytes()],
+    })
+
+
 def build_index(documents: DataFrame, folder: str) -> None:
     """Write the index of ``doc_id, text`` to ``folder``, one row per shard."""
 
-    def shard(name: str, ids: list[int], words: list[np.ndarray]) -> pa.RecordBatch:
-        # One place is left free between documents, so that no window spans two.
-        starts = np.cumsum([0] + [len(found) + 1 for found in words])
-        hashes = np.concatenate(words) if words else np.empty(0, np.uint64)
-        places = np.arange(len(hashes)) + np.repeat(np.arange(len(words)), [len(found) for found in words])
-        order = np.argsort(hashes, kind="stable")
-        terms, first = np.unique(hashes[order], return_index=True)
-        return pa.record_batch({
-            "shard": [name],
-            "doc_ids": pa.array([ids], pa.list_(pa.int64())),
-            "doc_starts": pa.array([starts.tolist()], pa.list_(pa.int64())),
-            "terms": [terms.tobytes()],
-            "term_starts": [np.append(first, len(hashes)).astype(np.int64).tobytes()],
-            "places": [places[order].astype(np.int32).tobytes()],
-        })
-
+    @frees_memory
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, count = TaskContext.get().partitionId(), 0
         ids, words, size = [], [], 0
@@ -78,11 +87,11 @@ def build_index(documents: DataFrame, folder: str) -> None:
                 words.append(hashed_words(raw.as_py()))
                 size += len(words[-1]) + 1
                 if size >= SHARD_WORDS:
-                    yield shard(f"{task}-{count}", ids, words)
+                    yield index_shard(f"{task}-{count}", ids, words)
                     count += 1
                     ids, words, size = [], [], 0
         if ids:
-            yield shard(f"{task}-{count}", ids, words)
+            yield index_shard(f"{task}-{count}", ids, words)
 
     (documents.select(F.col("doc_id").cast("long").alias("doc_id"), raw_text().alias("text"))
      .mapInArrow(write, SHARD_SCHEMA).write.parquet(folder))
@@ -193,6 +202,7 @@ def search_index(spark: SparkSession, folder: str, benchmark: DataFrame) -> Data
     """All documents of an index with the places and items of their matches."""
 
     def searched(items: list[tuple[str | None, np.ndarray]]) -> DataFrame:
+        @frees_memory
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at in range(batch.num_rows):
@@ -237,8 +247,9 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_contaminated(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark window; the others are rejected."""
-    rows, key = with_row_keys(spark, documents)
+    """The documents without any benchmark window; the others are rejected.  Texts are known by 64-bit hashes."""
+    key = free_name(documents, "text_key")
+    rows = documents.withColumn(key, F.xxhash64(raw_text()))
     found = contaminated_documents(spark, rows.select(F.col(key).alias("doc_id"), "text"), benchmark)
-    hit = found.where(F.size("hits") > 0).select(F.col("doc_id").alias(key))
-    return rows.join(written_keys(spark, hit), key, "left_anti").select(documents.columns)
+    hit = found.where(F.size("hits") > 0).select(F.col("doc_id").alias(key)).distinct()
+    return without_keys(rows, key, written_keys(spark, hit)).select(documents.columns)

@@ -35,7 +35,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetops.llm.components import connected_components
-from fleetops.llm.words import frees_memory, most_frequent, raw_text, read_table, spaced_words, with_row_keys, written_keys
+from fleetops.llm.words import (
+    frees_memory, most_frequent, raw_text, read_table, spaced_words, with_row_keys, without_keys, written_keys)
 from fleetops.session import run_folder
 
 WORDS = 5
@@ -445,4 +446,4 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key))
     groups = members.groupBy("component_id").agg(first.alias("first"), F.count("*").alias("members")).where("members > 1")
     copies = members.join(groups, "component_id").where(F.col(key) != F.col(f"first.{key}")).select(key)
-    return rows.join(written_keys(spark, copies), key, "left_anti").select(documents.columns)
+    return without_keys(rows, key, written_keys(spark, copies)).select(documents.columns)

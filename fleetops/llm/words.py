@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator
-from functools import wraps
+from functools import reduce, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from fleetops.session import run_folder
 
+#: Keys that every task knows at once while rows are dropped.
+KNOWN_KEYS = 1 << 20
 _ALNUM = bytes(
     byte + 32 if 65 <= byte <= 90 else byte if 48 <= byte <= 57 or 97 <= byte <= 122 or byte > 127 else 32
     for byte in range(256))
@@ -88,26 +90,47 @@ def id_bucket(column: str, buckets: int) -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % buckets
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """The name with as many underscores before it as a new column needs."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_row_keys(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, str]:
     """The rows with a number of their own each, and the name of that new column.
 
     They are written to a table, so that the numbers stay the same.
     """
-    taken, key = {name.lower() for name in rows.columns}, "row_key"
-    while key in taken:
-        key = f"_{key}"
-    folder = run_folder(spark, "keyed-rows")
+    key, folder = free_name(rows, "row_key"), run_folder(spark, "keyed-rows")
     rows.withColumn(key, F.monotonically_increasing_id()).write.parquet(folder)
     return spark.read.parquet(folder), key
 
 
 def written_keys(spark: SparkSession, keys: DataFrame) -> DataFrame:
-    """Row numbers (and narrow columns) in a table of their own, so that Spark knows its size before it plans a join with whole texts."""
+    """Row numbers (and narrow columns) in a table of their own, so that they are found only once."""
     folder = run_folder(spark, "chosen-rows")
     keys.write.parquet(folder)
     return spark.read.parquet(folder)
 
 
+def without_keys(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """The rows whose number ``key`` is not in the written table ``dropped``.
+
+    Whole texts are never shuffled: tasks know the dropped keys.  If these are
+    more than ``KNOWN_KEYS``, rows are read by ranges of their keys.
+    """
+    parts = -(-dropped.count() // KNOWN_KEYS)
+    cuts = sorted({int(cut) for cut in dropped.approxQuantile(key, [at / parts for at in range(1, parts)], 0.1 / parts)}) if parts > 1 else []
+    kept = []
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        part = F.lit(True) if low is None else F.col(key) >= low
+        part = part if high is None else part & (F.col(key) < high)
+        kept.append(rows.where(part).join(F.broadcast(dropped.where(part)), key, "left_anti"))
+    return reduce(DataFrame.unionByName, kept)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

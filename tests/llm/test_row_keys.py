@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from fleetops.llm.decontamination import remove_contaminated
+import tracemalloc
+
+import numpy as np
+import pytest
+
+from fleetops.llm import words
+from fleetops.llm.decontamination import index_shard, remove_contaminated
 from fleetops.llm.ngram_join import keep_one_of_each
 
 
@@ -14,3 +20,37 @@ def test_columns_with_the_name_of_the_row_number_stay(spark):
     assert sorted(map(tuple, kept.collect())) == [(1, "one two three four five six", "x", 7), (3, "other", "z", 9)]
     assert [tuple(row) for row in remove_contaminated(spark, kept, passage).collect()] == [
         (1, "one two three four five six", "x", 7)]
+
+
+@pytest.mark.parametrize("known", [words.KNOWN_KEYS, 3])
+def test_filters_never_shuffle_whole_texts(spark, monkeypatch, known):
+    monkeypatch.setattr(words, "KNOWN_KEYS", known)
+    texts = [f"text {at} has some words of its own{at} and more{at}" for at in range(20)]
+    rows = spark.createDataFrame([(at, text, copy) for copy in "xy" for at, text in enumerate(texts)],
+                                 "doc_id long, text string, source string").repartition(4)
+    passages = spark.createDataFrame([(at, texts[at]) for at in range(10)], "item_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Many copies take more room than a join sends to every task by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = keep_one_of_each(spark, rows)
+        clean = remove_contaminated(spark, spark.createDataFrame(kept.collect(), kept.schema), passages)
+        for result in (kept, clean):
+            assert "Exchange hashpartitioning" not in result._jdf.queryExecution().executedPlan().toString()
+        assert sorted(row["doc_id"] for row in kept.collect()) == list(range(20))
+        assert sorted(row["doc_id"] for row in clean.collect()) == list(range(10, 20))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_an_index_shard_takes_little_memory():
+    chance = np.random.default_rng(1)
+    found = [chance.integers(0, 50_000, 1000).astype(np.uint64) for _ in range(500)]
+    tracemalloc.start()
+    try:
+        shard = index_shard("a", list(range(500)), found)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert shard.num_rows == 1
+    assert peak < 30 * 500_000
