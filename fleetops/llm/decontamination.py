@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetops.llm.words import alnum_words, frees_memory, free_name, raw_text, read_table, without_keys, written_keys
+from fleetops.llm.words import alnum_words, frees_memory, free_name, raw_text, read_table, small_batches, without_keys, written_keys
 from fleetops.session import run_folder
 
 WINDOW = 10
@@ -229,6 +229,7 @@ def search_index(spark: SparkSession, folder: str, benchmark: DataFrame) -> Data
 
 def contaminated_documents(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Index ``doc_id, text`` in a new shared folder and search it for the benchmark."""
+    small_batches(spark)
     folder = run_folder(spark, "word-positions")
     build_index(documents, folder)
     return search_index(spark, folder, benchmark)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from fleetops.llm.words import id_bucket, raw_text, read_table
+from fleetops.llm.words import frees_memory, id_bucket, raw_text, read_table, small_batches
 
 UNDETERMINED = "und"
 #: Texts are encoded in pieces of this many bytes, so that a long text cannot
@@ -66,6 +66,7 @@ def language_of(dictionaries: dict[str, bytes]) -> Callable[[Column], Column]:
     """A column function from text bytes to ``struct<lang, margin>``."""
 
     @pandas_udf("lang string, margin double")
+    @frees_memory
     def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         compressors = {}
         for name, content in dictionaries.items():
@@ -110,6 +111,7 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_identified(documents: DataFrame) -> DataFrame:
     """The documents whose language is clear; the others are rejected."""
+    small_batches(documents.sparkSession)
     classify = language_of(fit_dictionaries(documents))
     found = classify(raw_text())
     return documents.where((found["lang"] != UNDETERMINED) & (found["margin"] >= MIN_MARGIN))

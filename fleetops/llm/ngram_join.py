@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from fleetops.llm.components import connected_components
 from fleetops.llm.words import (
-    frees_memory, most_frequent, raw_text, read_table, spaced_words, with_row_keys, without_keys, written_keys)
+    frees_memory, most_frequent, raw_text, read_table, small_batches, spaced_words, with_row_keys, without_keys, written_keys)
 from fleetops.session import run_folder
 
 WORDS = 5
@@ -412,6 +412,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     ``component_id`` is the smallest doc_id reachable through links.  ``n_links``
     counts the different n-gram sets within the radius.
     """
+    small_batches(spark)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), raw_text().alias("text"))
     folder = run_folder(spark, "first-ngrams")
     write_first_ngrams(spark, texts, folder)

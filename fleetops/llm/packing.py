@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetops.llm.words import coded_words, frees_memory, hashed, raw_text, read_table, text_runs
+from fleetops.llm.words import coded_words, frees_memory, hashed, raw_text, read_table, small_batches, text_runs
 from fleetops.session import run_folder
 
 LENGTH = 4096
@@ -252,6 +252,7 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame, capacity: int = LENGTH)
 
 def pack_documents(spark: SparkSession, documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Tokenise documents and place their pieces in sequences of at most ``LENGTH`` tokens."""
+    small_batches(spark)
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     folder = run_folder(spark, "token-pieces")
     cut_pieces(documents, path).write.parquet(folder)

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from fleetops.llm.words import id_bucket, raw_text, read_table
+from fleetops.llm.words import frees_memory, id_bucket, raw_text, read_table, small_batches
 
 GRAM = 5
 WORD = re.compile(r"[^\W\d_]+")
@@ -145,6 +145,7 @@ def toxicity_of(index: ExampleIndex, k: int = 15, doubt: float = 0.25) -> Callab
     """
 
     @pandas_udf("score double, evidence long")
+    @frees_memory
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             scores, evidence = np.full(len(batch), index.prior), [None] * len(batch)
@@ -172,5 +173,6 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_civil(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below one half; the others are rejected."""
+    small_batches(documents.sparkSession)
     score = toxicity_of(fit_examples(documents, labels))
     return documents.where(score(raw_text())["score"] < 0.5)

@@ -21,6 +21,8 @@ from fleetops.session import run_folder
 
 #: Keys that every task knows at once while rows are dropped.
 KNOWN_KEYS = 1 << 20
+#: Of texts that reach a Python process at once.
+BATCH_BYTES = 4 << 20
 _ALNUM = bytes(
     byte + 32 if 65 <= byte <= 90 else byte if 48 <= byte <= 57 or 97 <= byte <= 122 or byte > 127 else 32
     for byte in range(256))
@@ -43,22 +45,36 @@ def coded_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), starts - starts[0]
 
 
+def free_memory() -> None:
+    """Give unused memory of this process back."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def frees_memory(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
-    """A generator for Spark tasks that gives unused memory back at its end: Python processes outlive their tasks."""
+    """A generator for Spark tasks that gives unused memory back: Python processes outlive their tasks.
+
+    What a task's function held itself is free only when the next one begins.
+    """
 
     @wraps(work)
     def run(batches: Iterator) -> Iterator:
+        free_memory()
         try:
             yield from work(batches)
         finally:
-            pa.default_memory_pool().release_unused()
-            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-            if trim:
-                trim(0)
+            free_memory()
 
     return run
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let whole texts reach Python a few megabytes at a time: the executor and its Python process both hold a batch."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def hashed(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of every word."""
     return (np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) ^ np.uint64(1 << 63)).view(np.int64)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fleetops.llm import words
 from fleetops.llm.decontamination import index_shard, remove_contaminated
@@ -46,6 +48,8 @@ def test_filters_never_shuffle_whole_texts(spark, monkeypatch, known):
 def test_an_index_shard_takes_little_memory():
     chance = np.random.default_rng(1)
     found = [chance.integers(0, 50_000, 1000).astype(np.uint64) for _ in range(500)]
+    # Modules that the first call loads do not count.
+    index_shard("first", [0], [found[0]])
     tracemalloc.start()
     try:
         shard = index_shard("a", list(range(500)), found)
@@ -54,3 +58,17 @@ def test_an_index_shard_takes_little_memory():
         tracemalloc.stop()
     assert shard.num_rows == 1
     assert peak < 30 * 500_000
+
+
+def test_whole_texts_reach_python_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    texts = spark.range(24, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 200_000).alias("text"))
+    remove_contaminated(spark, texts, spark.createDataFrame([(1, "other")], "item_id long, text string"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    found = [row["size"] for row in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 24_000_000
+    assert max(found) < 2 * words.BATCH_BYTES
