@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fleetops.llm import (
-    chat, decontamination, fingerprints, language_id, licenses, lm_scoring, ngram_join, packing, toxicity, warc,
+    attention, chat, decontamination, fingerprints, language_id, licenses, lm_scoring, ngram_join, packing, toxicity, warc,
 )
 from fleetops.llm.words import raw_text
 
+TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 LONG = " ".join(f"word{at % 977}x{at % 89}" for at in range(6000))
 SCHEMA = "doc_id long, text string, lang string, source string, score double"
 
@@ -144,6 +147,17 @@ def test_token_pairs_behind_long_openings_are_learnt(spark):
     assert found[100] > found[101] + 1
 
 
+def test_attention_alone_gives_the_class_of_the_next_token(spark):
+    texts = spark.createDataFrame([("the amber violin and the copper cactus of the north",)] * 5, "text string")
+    model, _ = lm_scoring.fit_model(texts.select(raw_text().alias("text")), TOKENIZER)
+    last = int(model.ranks.argmin())
+    chances = np.exp(model.score([np.array([last, token], np.int32) for token in range(lm_scoring.VOCABULARY)])[0])
+    classes = np.arange(attention.CLASSES)[:, None]
+    expected = np.exp(attention.class_log_probabilities(model.weights, np.full_like(classes, model.ranks[last]), classes))
+    known = np.isin(classes.ravel(), model.classes)
+    assert np.bincount(model.classes, chances, attention.CLASSES)[known] == pytest.approx(expected.ravel()[known], rel=1e-3)
+
+
 def test_joined_token_pairs_score_like_listed_ones(spark, documents, monkeypatch):
     def scores() -> list[float]:
         rows = lm_scoring.score_texts(spark, documents, F.col("doc_id") != 24).collect()
