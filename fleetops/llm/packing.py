@@ -47,7 +47,8 @@ REMEMBERED_WORDS = 1_000_000
 ENCODED_WORDS = 2000
 #: How control strings begin.
 CONTROL = "<|"
-MARK = (r"([A-Za-z])([.,])([ \n])", r"\1 \2\3")
+#: How the vocabulary ends the last token of a word.
+WORD_END = "</w>"
 
 Packing = list[list[int]]
 
@@ -66,19 +67,36 @@ class WordTokenizer:
         # Spark runs a task on every core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closing[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
         self.codes, self.starts, self.sizes = np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
         self.ids = np.empty(0, np.uint32)
 
-    def word_ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def encode_words(self, words: list[bytes]) -> list[np.ndarray]:
+        """The ids of each word.  Words of ASCII letters are one text, which takes half the time of as many texts."""
+        found, plain = [np.empty(0, np.uint32)] * len(words), [at for at, word in enumerate(words) if word.isalpha()]
+        if plain:
+            text = b" ".join([words[at] for at in plain]).decode()
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self.closing[ids]) + 1
+            if len(ends) == len(plain):
+                for at, begin, end in zip(plain, [0, *ends[:-1].tolist()], ends.tolist()):
+                    found[at] = ids[begin:end]
+            else:
+                plain = []
+        others = sorted(set(range(len(words))).difference(plain))
+        listed = self.tokenizer.encode_batch_fast([words[at].decode("utf-8", "replace") for at in others], add_special_tokens=False)
+        for at, one in zip(others, listed):
+            found[at] = np.array(one.ids, np.uint32)
+        return found
+
+    def word_ids(self, words: list[bytes], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """An array of ids, and where in it each word's ids start and how many they are."""
-        codes = hashed(words)
         at = np.minimum(np.searchsorted(self.codes, codes), max(len(self.codes) - 1, 0))
         known = self.codes[at] == codes if len(self.codes) else np.zeros(len(words), bool)
         new, found = np.flatnonzero(~known), []
         for first in range(0, len(new), ENCODED_WORDS):
-            listed = self.tokenizer.encode_batch_fast(
-                [words[one].decode("utf-8", "replace") for one in new[first:first + ENCODED_WORDS]], add_special_tokens=False)
-            found += [np.array(one.ids, np.uint32) for one in listed]
+            found += self.encode_words([words[one] for one in new[first:first + ENCODED_WORDS]])
         ids = np.concatenate([self.ids, *found])
         starts, sizes = np.empty(len(words), np.int32), np.empty(len(words), np.int32)
         if len(self.codes):
@@ -96,20 +114,23 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text of a column of UTF-8 bytes; null is empty."""
         for run in text_runs(texts):
-            whole = pc.fill_null(pc.match_substring(run, CONTROL), False).to_pylist()
-            # A lone full stop or comma behind a letter is a token apart, so it can stand apart.
-            words, numbers, starts = coded_words(pc.replace_substring_regex(run, *MARK))
-            table, first, sizes = self.word_ids(words)
-            counts = sizes[numbers]
-            ends = np.append(0, np.cumsum(counts, dtype=np.int64))
-            ids = table[np.repeat(first[numbers] - ends[:-1], counts) + np.arange(ends[-1])]
-            borders = ends[starts]
-            for at, (begin, end) in enumerate(zip(borders[:-1], borders[1:])):
-                if whole[at]:
-                    text = run[at].as_py().decode("utf-8", "replace")
-                    yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-                else:
-                    yield ids[begin:end]
+            words, numbers, starts = coded_words(run)
+            yield from self.encode_coded(run, words, hashed(words), numbers, starts)
+
+    def encode_coded(self, texts: pa.Array, words: list[bytes], codes: np.ndarray, numbers: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """The ids of each text, from its ``coded_words`` and their hashes."""
+        whole = pc.fill_null(pc.match_substring(texts, CONTROL), False).to_pylist()
+        table, first, sizes = self.word_ids(words, codes)
+        counts = sizes[numbers]
+        ends = np.append(0, np.cumsum(counts, dtype=np.int64))
+        ids = table[np.repeat(first[numbers] - ends[:-1], counts) + np.arange(ends[-1])]
+        borders = ends[starts]
+        for at, (begin, end) in enumerate(zip(borders[:-1], borders[1:])):
+            if whole[at]:
+                text = texts[at].as_py().decode("utf-8", "replace")
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            else:
+                yield ids[begin:end]
 
 
 @cache

@@ -168,6 +168,16 @@ def test_joined_token_pairs_score_like_listed_ones(spark, documents, monkeypatch
     assert scores() == pytest.approx(listed, rel=1e-4)
 
 
+def test_texts_are_tokenized_once(spark, monkeypatch):
+    def again(*_) -> None:
+        raise AssertionError("the texts have tokens already")
+
+    monkeypatch.setattr(lm_scoring, "write_ids", again)
+    monkeypatch.setattr(lm_scoring, "ROUNDS", 1)
+    documents = spark.createDataFrame([(1, "one text"), (2, None)], "doc_id long, text string")
+    assert lm_scoring.score_texts(spark, documents, F.lit(True)).count() == 2
+
+
 def test_weights_of_several_shards_are_averaged(spark, documents, monkeypatch):
     monkeypatch.setattr(lm_scoring, "SHARD_WINDOWS", 20)
     monkeypatch.setattr(lm_scoring, "PIECE_WINDOWS", 4)
