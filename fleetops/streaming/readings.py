@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetops.functions.time import MS_PER_DAY
@@ -121,26 +121,33 @@ def exhaustion_alerts(spark: SparkSession, readings: DataFrame, out: str, checkp
         rows = read_batches(spark, f"{out}/days", "step date").where(F.col("batch_id") < before)
         return sorted(row[0] for row in rows.select("step").distinct().collect())
 
-    def judged(days: list[dt.date], batch_id: int) -> DataFrame:
-        """The states at the ends of ``days``, from all that arrived before batch ``batch_id``."""
+    def judged(days: list[dt.date], batch_id: int, first_day: dt.date) -> DataFrame:
+        """The states at the ends of ``days``, from all that arrived before batch ``batch_id``.
+
+        Nothing was loaded before ``first_day``.
+        """
         points = read_batches(spark, f"{out}/points", POINTS_SCHEMA).where(F.col("batch_id") < batch_id)
         new = points.where(F.col("step").between(days[0], days[-1]))
+        old = earlier_points(points.where(F.col("step") < days[0]), new) if first_day < days[0] else points.limit(0)
         snapshots = read_batches(spark, f"{out}/state", STATE_SCHEMA).where(F.col("batch_id") < batch_id)
         latest = snapshots.agg(F.max("batch_id")).first()[0]
         state = snapshots.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
-        changes = line_changes(new, earlier_points(points.where(F.col("step") < days[0]), new))
-        return midnight_states(state, changes, days, horizon_days)
+        return midnight_states(state, line_changes(new, old), days, horizon_days)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         known = load_days(batch_id)
         step = F.greatest(F.to_date("loaded_at"), F.lit(known[-1] if known else None).cast("date"))
-        write_batch(batch.select(step.alias("step")).distinct(), f"{out}/days", batch_id)
-        write_batch(line_points(batch, step), f"{out}/points", batch_id, "collection_day")
-        days = load_days(batch_id + 1)
+        # Readings without a collection time are no points, but their load days count: one pass finds both.
+        seen = Observation()
+        rows = batch.observe(seen, F.collect_set(step).alias("days"))
+        write_batch(line_points(rows, step), f"{out}/points", batch_id, "collection_day")
+        arrived = seen.get["days"]
+        write_batch(spark.createDataFrame([(day,) for day in arrived], "step date").coalesce(1), f"{out}/days", batch_id)
+        days = sorted({*known, *arrived})
         ended = [day for day in days[:-1] if not known or day >= known[-1]]
         if not ended:
             return
-        states = judged(ended, batch_id + 1).persist()
+        states = judged(ended, batch_id + 1, days[0]).persist()
         try:
             write_batch(alerts_of(states), f"{out}/alerts", batch_id)
             last = F.max(F.struct("day", "due", *LINE_SUMS)).alias("last")
@@ -154,7 +161,7 @@ def exhaustion_alerts(spark: SparkSession, readings: DataFrame, out: str, checkp
     everything = 1 << 62
     published = read_batches(spark, f"{out}/alerts", ALERTS_SCHEMA).drop("batch_id")
     days = load_days(everything)
-    return published.unionByName(alerts_of(judged(days[-1:], everything))) if days else published
+    return published.unionByName(alerts_of(judged(days[-1:], everything, days[0]))) if days else published
 
 
 def stream_exhaustion_alerts(spark: SparkSession, sf_dir: str, horizon_days: int = 30, out: str | None = None,

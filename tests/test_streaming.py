@@ -250,6 +250,21 @@ def test_exhaustion_alerts_for_any_batches_and_restarts(spark, scratch, cuts):
             assert sorted((r.disk_logic_name, r.as_of, r.alert) for r in found.collect()) == midnight_alerts(spark, rows[:end])
 
 
+def test_exhaustion_alerts_read_every_reading_once(spark, scratch, monkeypatch):
+    day, runs, looked_up = 60 * 24, [], []
+    run_available, earlier_points = sreadings.run_available, sreadings.earlier_points
+    monkeypatch.setattr(sreadings, "run_available", lambda *given, **named: runs.append(run_available(*given, **named)))
+    monkeypatch.setattr(sreadings, "earlier_points", lambda *given: looked_up.append(1) or earlier_points(*given))
+    rows = [_reading(1, "d", 0, 100, 10), _reading(2, "d", day, 50, day), _reading(2, "d", day, 50, day),
+            (3, None, None, None, None, None, T0 + dt.timedelta(days=2)), (4, None, "d", T0, None, None, T0)]
+    _drop(spark, rows, DISK_READINGS, f"{scratch}/readings", "b0")
+    found = sreadings.exhaustion_alerts(
+        spark, folder_stream(spark, f"{scratch}/readings", "disk_readings", 1), f"{scratch}/out", f"{scratch}/ck")
+    assert [(r.disk_logic_name, r.as_of.day, r.alert) for r in found.collect()] == [("d", 3, "enter")]
+    assert sum(batch["numInputRows"] for batch in runs[0].recentProgress) == len(rows)
+    assert len(looked_up) == 1  # for the last day only: nothing is older than the first one
+
+
 def test_seen_offsets_are_a_few_ranges(spark, scratch, monkeypatch):
     from fleetops.streaming import runner
 
