Compare texts with common terms by matrix products (op9_toxicity, pipeline)

Symptom: Toxicity scoring spent nearly all of its CPU in Python, walking the example lists of every term of every text.
Evidence: A text of the sample has about 275 known terms and 115,000 list entries; terms that stand in more than 500 of 4,735 examples give 71 % of them. On 0.10 GB the job took 1212 CPU seconds a GB, 1077 of them in Python.
Fix: The 512 most common terms also lie in a matrix that compares 64 texts at once. Examples within its rounding of the best ones get exact cosines, so scores and evidence stay the same. Texts reach Python a few megabytes at a time.
Effect: at 0.6 GB of input CPU 863 -> 506 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 62 -> 36 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 9466 -> 4092 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 222 -> 91 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 694 -> 355 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 56 -> 24 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -6,7 +6,8 @@ of its log-likelihood ratio); by TF-IDF alone, the many ordinary words of a text
 outweigh a few insults.  An inverted index holds the examples of every term, so
 the cosines are exact.  The votes of the k nearest, weighted by closeness and by
 how many labelled rows each example stands for, give the score; the nearest
-toxic example is the evidence.
+toxic example is the evidence.  The few terms that most examples have make up most
+of the work, so a matrix product takes them for many texts at once.
 
 The classifier learns from a bounded sample (``per_label`` rows a label),
 whatever the table's size; every text is scored whole.  Defined results: a text
@@ -19,8 +20,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,12 @@ from fleetops.llm.words import frees_memory, id_bucket, raw_text, read_table, sm
 
 GRAM = 5
 WORD = re.compile(r"[^\W\d_]+")
+#: The terms of the most examples, whose values also lie in a matrix.
+COMMON_TERMS = 512
+#: Texts that are compared with the examples at once.
+TEXTS = 64
+#: More than twice the error of a single-precision sum over the common terms.
+ROUNDING = 1e-4
 
 
 @dataclass
@@ -50,21 +58,59 @@ class ExampleIndex:
     ids: np.ndarray
     prior: float  # toxic share of the labelled rows
 
-    def nearest(self, text: str, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples with the largest cosines, ties to the lower position."""
-        found = [(self.terms[gram], n) for gram, n in grams(text).items() if gram in self.terms]
-        if not found:
-            return np.empty(0, np.int64), np.empty(0)
-        used, counts = np.array(found).T
-        query = (1 + np.log(counts)) * self.weights[used]
-        query /= max(np.linalg.norm(query), 1e-9)
-        sizes = self.starts[used + 1] - self.starts[used]
-        at = np.arange(sizes.sum()) + np.repeat(self.starts[used] - np.cumsum(sizes) + sizes, sizes)
-        cosines = np.bincount(self.examples[at], self.values[at] * np.repeat(query, sizes), len(self.ids))
-        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
-        near = np.flatnonzero((cosines >= least) & (cosines > 0))
-        near = near[np.argsort(-cosines[near], kind="stable")][:k]
-        return near, cosines[near]
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each common term, -1 for others, and the matrix of these rows: a term's value in every example."""
+        most = np.argsort(-np.diff(self.starts), kind="stable")[:COMMON_TERMS]
+        rows = np.full(len(self.starts) - 1, -1)
+        rows[most] = np.arange(len(most))
+        values = np.zeros((len(most), len(self.ids)), np.float32)
+        for row, term in enumerate(most):
+            listed = slice(self.starts[term], self.starts[term + 1])
+            values[row, self.examples[listed]] = self.values[listed]
+        return rows, values
+
+    def query(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The known terms of a text and their part of its unit vector."""
+        found = grams(text)
+        terms = np.array([self.terms.get(gram, -1) for gram in found], np.int64)
+        counts = np.fromiter(found.values(), np.int64, len(found))[terms >= 0]
+        terms = terms[terms >= 0]
+        weights = (1 + np.log(counts)) * self.weights[terms]
+        return terms, weights / max(np.linalg.norm(weights), 1e-9)
+
+    def nearest(self, texts: Iterable[str], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, the k examples with the largest cosines, ties to the lower position.
+
+        Most of a text are common terms, so a matrix product finds their part of all cosines, in single
+        precision.  Examples that can be among the best k in spite of its rounding get exact cosines.
+        """
+        rows, values = self.common
+        queries = [self.query(text) for text in texts]
+        weights = np.zeros((len(queries), len(values)), np.float32)
+        for at, (terms, query) in enumerate(queries):
+            is_common = rows[terms] >= 0
+            weights[at, rows[terms[is_common]]] = query[is_common]
+        for (terms, query), rough in zip(queries, weights @ values):
+            is_common = rows[terms] >= 0
+            rare = np.flatnonzero(~is_common)
+            first, last = self.starts[terms[rare]], self.starts[terms[rare] + 1]
+            sizes = last - first
+            listed = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+            owner, examples = np.repeat(rare, sizes), self.examples[listed]
+            parts = self.values[listed] * query[owner]
+            rough = rough + np.bincount(examples, parts, len(rough))
+            least = np.partition(rough, -k)[-k] - ROUNDING if len(rough) > k else 0
+            near = np.flatnonzero((rough >= least) & (rough > 0))
+            exact = np.zeros((len(terms), len(near)))
+            exact[is_common] = values[np.ix_(rows[terms[is_common]], near)] * query[is_common, None]
+            column = np.full(len(rough), -1)
+            column[near] = np.arange(len(near))
+            chosen = np.flatnonzero(column[examples] >= 0)
+            exact[owner[chosen], column[examples[chosen]]] = parts[chosen]
+            cosines = exact.sum(0)
+            best = np.argsort(-cosines, kind="stable")[:k]
+            yield near[best], cosines[best]
 
 
 def grams(text: str) -> Counter[str]:
@@ -149,8 +195,9 @@ def toxicity_of(index: ExampleIndex, k: int = 15, doubt: float = 0.25) -> Callab
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             scores, evidence = np.full(len(batch), index.prior), [None] * len(batch)
-            for row, raw in enumerate(batch):
-                near, cosines = index.nearest(raw.decode("utf-8", "replace") if raw else "", k)
+            found = (one for first in range(0, len(batch), TEXTS) for one in index.nearest(
+                (raw.decode("utf-8", "replace") if raw else "" for raw in batch.iloc[first:first + TEXTS]), k))
+            for row, (near, cosines) in enumerate(found):
                 votes = cosines / (1.0001 - np.minimum(cosines, 1)) ** 0.5 * index.rows[near]
                 scores[row] = ((votes * index.toxic[near]).sum() + doubt * index.prior) / (votes.sum() + doubt)
                 bad = near[index.toxic[near] > 0]
@@ -162,6 +209,7 @@ def toxicity_of(index: ExampleIndex, k: int = 15, doubt: float = 0.25) -> Callab
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learnt from four fifths of the labels."""
+    small_batches(spark)
     documents = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels")
     score = toxicity_of(fit_examples(documents, labels.where(id_bucket("doc_id", 5) != 0)))

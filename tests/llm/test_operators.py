@@ -219,6 +219,28 @@ def test_rare_toxic_words_are_learnt_from_few_labels(spark):
     assert all((found[at] >= 0.5) == (at % 7 == 0) for at in range(35, 70))
 
 
+@pytest.mark.parametrize("common_terms", [0, 8, 512])
+def test_nearest_examples_equal_all_cosines(spark, monkeypatch, common_terms):
+    monkeypatch.setattr(toxicity, "COMMON_TERMS", common_terms)
+    chance, words = random.Random(3), [chr(97 + at % 26) * (1 + at // 26) for at in range(78)]
+    texts = [" ".join(chance.choices(words, range(78, 0, -1), k=30)) for _ in range(80)]
+    rows = [*enumerate(texts), *((100 + at, text) for at, text in enumerate(texts[:30])), (200, None), (201, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(row[0], row[0] % 2) for row in rows], "doc_id long, toxic int")
+    index = toxicity.fit_examples(documents, labels)
+    asked = [*texts[:40], "", "1 2 _", "unseen", "a", *(" ".join(chance.choices(words, k=9)) for _ in range(40))]
+    for text, (near, cosines) in zip(asked, index.nearest(asked, 7), strict=True):
+        found = {index.terms[gram]: n for gram, n in toxicity.grams(text).items() if gram in index.terms}
+        query = (1 + np.log(np.array([*found.values()]))) * index.weights[[*found]] if found else np.empty(0)
+        want = np.zeros(len(index.ids))
+        for term, weight in zip(found, query / max(np.linalg.norm(query), 1e-9)):
+            listed = slice(index.starts[term], index.starts[term + 1])
+            want[index.examples[listed]] += index.values[listed] * weight
+        best = np.argsort(-want, kind="stable")[:7]
+        assert near.tolist() == best[want[best] > 0].tolist()  # of copies, the first
+        assert cosines == pytest.approx(want[near], abs=1e-12)
+
+
 def test_fingerprints_and_similar_pairs(spark):
     text = " ".join(f"the noun{at} verb{at} and" for at in range(40))
     rows = [(1, text), (2, text), (3, text + " the last words"), (4, "unlike the other ones of all"), (5, None), (6, "")]
