Look up the days of a load only if earlier loads exist (readings_ingest)

Symptom: Every load of readings went through its validated rows three times, although a first load has no earlier readings to skip.
Evidence: On 0.05 GB of readings the plans had 3 scans of the kept rows, 6 exchanges and 8 hash aggregates.
Fix: The distinct days are collected only if the clean table or the quarantine exists already.
Effect: at 1 GB of input CPU 837 -> 689 s, shuffle 2.43 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 4.42 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2835 -> 1980 s, shuffle 14.55 -> 14.55 GB, spill 0.00 -> 0.00 GB, read 35.59 -> 26.69 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 789 -> 579 s, shuffle 2.40 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 4.23 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -178,7 +178,8 @@ def ingest_readings(spark: SparkSession, source: DataFrame, target: str, quarant
     partitioned by the collection day (bad rows without a time go to the
     null-day partition), and only the days present in this load are read
     from them, so a load costs its own size plus the days it touches, not the
-    whole history.  The validated rows are computed once (one scan, one
+    whole history.  A first load has nothing to skip, so its days are not
+    looked up.  The validated rows are computed once (one scan, one
     shuffle on the reading id) and kept for the two appends.  Before each
     write the rows are rebalanced by day, so AQE cuts each day into files of
     the advisory size instead of every task writing a small file per day.
@@ -188,11 +189,12 @@ def ingest_readings(spark: SparkSession, source: DataFrame, target: str, quarant
     tagged = one_per_reading(source).withColumn("reason", rejection_reason()).withColumn(
         "day", utc_day("collectiontime")).persist()
     try:
-        days = [r["day"] for r in tagged.select("day").distinct().collect()]
+        loaded = [table for table in (target, quarantine) if path_exists(spark, table)]
+        days = [r["day"] for r in tagged.select("day").distinct().collect()] if loaded else []
         good = tagged.where(F.col("reason").isNull()).drop("reason")
         bad = tagged.where(F.col("reason").isNotNull())
-        good = _skip_loaded(spark, good, target, days)
-        bad = _skip_loaded(spark, bad, quarantine, days)
+        good = _skip_loaded(spark, good, target, days) if target in loaded else good
+        bad = _skip_loaded(spark, bad, quarantine, days) if quarantine in loaded else bad
         good.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(target)
         bad.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(quarantine)
     finally:
@@ -201,8 +203,6 @@ def ingest_readings(spark: SparkSession, source: DataFrame, target: str, quarant
 
 def _skip_loaded(spark: SparkSession, rows: DataFrame, table: str, days: list) -> DataFrame:
     """``rows`` minus the readings ``table`` already holds, reading only the given days."""
-    if not path_exists(spark, table):
-        return rows
     known = [d for d in days if d is not None]
     touched = F.col("day").isin(known) if known else F.lit(False)
     if any(d is None for d in days):

@@ -109,6 +109,19 @@ def test_ingest_quarantines_and_is_idempotent(spark, scratch):
     assert days == {dt.date(2026, 1, 1)}
 
 
+def test_only_later_loads_look_up_their_days(spark, scratch, monkeypatch):
+    first = [_row(1, "/", 1, 10, 50, 2), _row(1, "/", 1, 10, 50, 2), _row(2, None, None, None, None, 2)]
+    later = [_row(1, "/", 1, 10, 50, 2), _row(3, None, 30, None, None, 31), _row(2, None, None, None, None, 2)]
+    looked_up, kind = [], type(spark.range(1))
+    collect = kind.collect
+    monkeypatch.setattr(kind, "collect", lambda rows: looked_up.append(rows.columns) or collect(rows))
+    for load, lookups in ((first, []), (later, [["day"]])):
+        rd.ingest_readings(spark, spark.createDataFrame(load, DISK_READINGS), f"{scratch}/clean", f"{scratch}/bad")
+        assert looked_up == lookups
+    assert sorted(r.reading_id for r in spark.read.parquet(f"{scratch}/clean").collect()) == [1, 3]
+    assert [r.reading_id for r in spark.read.parquet(f"{scratch}/bad").collect()] == [2]
+
+
 def test_upsert_order_and_restart(spark, scratch):
     day0 = [_row(1, "/", 1, 10, 50, 2), _row(2, "/", 2, 20, 50, 3)]
     day1 = [_row(3, "/", 1, 11, 50, 30), _row(2, "/", 2, 20, 50, 3), _row(4, "/", 50, 7, 50, 31)]
